@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
+from probescope.operators.probes import PROBE_ROWS_CTE
 
 # Relative standard error of the distinct-count estimates, as the live
 # dashboard counters use it.
@@ -235,3 +236,55 @@ def capture_span(packets: DataFrame) -> DataFrame:
     span_us = F.unix_micros("last_ts") - F.unix_micros("first_ts")
     return span.select("first_ts", "last_ts", span_us.alias("span_us"),
                        (span_us / F.lit(3_600_000_000.0)).alias("hours"))
+
+
+# DuckDB statements of the exact totals over the probe rows (see probes.PROBE_ROWS_CTE).
+
+_SUMMARY_COUNTS = f"""WITH {PROBE_ROWS_CTE}, c AS (
+    SELECT count(DISTINCT mac_x) AS devices,
+           count(DISTINCT CASE WHEN kind = 'directed' THEN mac_x END) AS pnls,
+           count(*) FILTER (WHERE kind = 'directed') AS directed,
+           count(*) FILTER (WHERE kind = 'broadcast') AS broadcast,
+           count(DISTINCT CASE WHEN kind = 'directed' THEN ssid_x END) AS ssids
+    FROM probes_x)"""
+
+COUNT_PROBES_SQL = f"{_SUMMARY_COUNTS} SELECT CAST(directed + broadcast AS BIGINT) AS n FROM c"
+COUNT_DIRECTED_SQL = f"{_SUMMARY_COUNTS} SELECT CAST(directed AS BIGINT) AS n FROM c"
+COUNT_BROADCAST_SQL = f"{_SUMMARY_COUNTS} SELECT CAST(broadcast AS BIGINT) AS n FROM c"
+COUNT_DEVICES_SQL = f"{_SUMMARY_COUNTS} SELECT CAST(devices AS BIGINT) AS n FROM c"
+COUNT_EXPOSING_DEVICES_SQL = f"{_SUMMARY_COUNTS} SELECT CAST(pnls AS BIGINT) AS n FROM c"
+COUNT_SSIDS_SQL = f"{_SUMMARY_COUNTS} SELECT CAST(ssids AS BIGINT) AS n FROM c"
+
+DATASET_SUMMARY_SQL = f"""{_SUMMARY_COUNTS}
+SELECT 'all' AS dataset, CAST(devices AS BIGINT) AS devices, CAST(pnls AS BIGINT) AS pnls,
+       CASE WHEN devices > 0 THEN 100.0::DOUBLE * pnls / devices END AS pnl_pct,
+       CAST(directed + broadcast AS BIGINT) AS probes, CAST(directed AS BIGINT) AS directed,
+       CASE WHEN directed + broadcast > 0 THEN 100.0::DOUBLE * directed / (directed + broadcast) END AS directed_pct,
+       CAST(broadcast AS BIGINT) AS broadcast,
+       CASE WHEN directed + broadcast > 0 THEN 100.0::DOUBLE * broadcast / (directed + broadcast) END AS broadcast_pct,
+       CAST(ssids AS BIGINT) AS ssids
+FROM c"""
+
+GRAPH_STATS_SQL = f"""WITH {PROBE_ROWS_CTE}, e AS (
+    SELECT DISTINCT mac_x, ssid_x FROM probes_x WHERE kind = 'directed' AND mac_x IS NOT NULL
+), g AS (
+    SELECT (SELECT count(DISTINCT mac_x) FROM probes_x) AS v1,
+           (SELECT count(DISTINCT ssid_x) FROM probes_x WHERE kind = 'directed') AS v2,
+           (SELECT count(*) FROM e) AS e,
+           (SELECT count(DISTINCT mac_x) FROM e) AS x
+)
+SELECT 'all' AS dataset, CAST(v1 AS BIGINT) AS v1, CAST(v2 AS BIGINT) AS v2, CAST(e AS BIGINT) AS e,
+       round_even(CASE WHEN x > 0 THEN e / x END, 2) AS d1,
+       round_even(CASE WHEN v1 > 0 THEN e / v1 END, 2) AS d2,
+       round_even(CASE WHEN v2 > 0 THEN e / v2 END, 2) AS mean_ssid_degree
+FROM g"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS n
+FROM (SELECT unnest(string_split(text, ' ')) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY word"""
+
+CAPTURE_SPAN_SQL = """
+SELECT min(ts) AS first_ts, max(ts) AS last_ts, epoch_us(max(ts)) - epoch_us(min(ts)) AS span_us,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 3600000000.0 AS hours
+FROM capture_packets"""

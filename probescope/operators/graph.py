@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
+from probescope.operators.probes import PROBE_ROWS_CTE
 
 DEFAULT_THRESHOLD = 0.3
 # Edges of one name handled per join sub-key in the pair joins.
@@ -195,3 +196,41 @@ def link_report_rows(links: DataFrame) -> DataFrame:
         F.to_json(pops).alias("ssids_popularity"),
         C.fixed_decimals(F.col("score"), 3).alias("adamic_adar_index"),
     )
+
+
+# DuckDB statements of the graph results over the probe rows.
+_EDGES = f"""WITH {PROBE_ROWS_CTE}, e AS (
+    SELECT DISTINCT mac_x, ssid_x FROM probes_x WHERE kind = 'directed' AND mac_x IS NOT NULL
+), pop AS (SELECT ssid_x, count(*) AS popularity FROM e GROUP BY ssid_x)"""
+
+DEVICE_SSID_EDGES_SQL = f"""{_EDGES}
+SELECT try(decode(mac_x::BLOB)) AS mac, try(decode(ssid_x::BLOB)) AS ssid FROM e"""
+
+SSID_POPULARITY_SQL = f"""{_EDGES}
+SELECT try(decode(ssid_x::BLOB)) AS ssid, popularity AS devices FROM pop"""
+
+PNL_LENGTH_SQL = f"""{_EDGES}
+SELECT try(decode(mac_x::BLOB)) AS mac, count(*) AS length FROM e GROUP BY mac_x"""
+
+POPULARITY_HISTOGRAM_SQL = f"""{_EDGES}
+SELECT popularity AS devices, count(*) AS ssids FROM pop GROUP BY popularity"""
+
+PNL_LENGTH_HISTOGRAM_SQL = f"""{_EDGES}
+SELECT length, count(*) AS devices FROM (SELECT mac_x, count(*) AS length FROM e GROUP BY mac_x) GROUP BY length"""
+
+WEIGHTED_EDGES_SQL = f"""{_EDGES}
+SELECT try(decode(e.mac_x::BLOB)) AS mac, try(decode(e.ssid_x::BLOB)) AS ssid, popularity
+FROM e JOIN pop USING (ssid_x)"""
+
+_LINK_PAIRS = f"""{_EDGES}, w AS (SELECT e.mac_x, e.ssid_x, popularity FROM e JOIN pop USING (ssid_x))"""
+
+COUNT_LINKS_SQL = f"""{_LINK_PAIRS}
+SELECT count(*) AS n FROM (
+    SELECT a.mac_x, b.mac_x FROM w a JOIN w b ON a.ssid_x = b.ssid_x AND a.mac_x::BLOB < b.mac_x::BLOB
+    WHERE a.popularity >= 2
+    GROUP BY a.mac_x, b.mac_x
+    HAVING sum(1.0 / log2(a.popularity)) >= 0.3)"""
+
+SHARED_SSID_PAIR_COUNT_SQL = f"""{_LINK_PAIRS}
+SELECT count(*) AS n FROM (
+    SELECT DISTINCT a.mac_x, b.mac_x FROM w a JOIN w b ON a.ssid_x = b.ssid_x AND a.mac_x::BLOB < b.mac_x::BLOB)"""

@@ -155,3 +155,88 @@ def probe_gaps(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
             .withColumn("_prev", F.coalesce("_prev", "_before")))
     return gaps.select(*RECORD_KEY, "ts",
                        (F.unix_micros("ts") - F.unix_micros("_prev")).alias("gap_us"))
+
+
+# DuckDB statement of the probe rows, used to test the parser and the queries
+# built on it.  DuckDB shows a BLOB as text with every byte outside printable
+# ASCII (and the backslash) escaped as \xHH, which keeps commas and is
+# one-to-one, so fields can be cut on that text and decoded back to bytes.
+PROBE_ROWS_CTE = r"""
+probe_text AS (
+    SELECT topic, kafka_partition, kafka_offset, value::VARCHAR AS s
+    FROM probe_messages
+    WHERE topic IN ('probe-lines', 'probe-lines-legacy', 'probe-lines-keyed') AND value IS NOT NULL
+), probe_fields AS (
+    SELECT topic, kafka_partition, kafka_offset,
+           split_part(s, ',', 1) AS f1,
+           CASE WHEN length(s) - length(replace(s, ',', '')) >= 1 THEN split_part(s, ',', 2) END AS mac_x,
+           CASE WHEN length(s) - length(replace(s, ',', '')) >= 2 THEN split_part(s, ',', 3) END AS ssid_x,
+           CASE WHEN length(s) - length(replace(s, ',', '')) >= 3 THEN split_part(s, ',', 4) END AS vendor_x
+    FROM probe_text
+), probes_x AS (
+    SELECT topic, kafka_partition, kafka_offset,
+           CASE WHEN regexp_full_match(f1, '[0-9]+(\.[0-9]{1,6})?')
+                THEN make_timestamp(TRY_CAST(split_part(f1, '.', 1) AS BIGINT) * 1000000
+                     + CAST(rpad(CASE WHEN split_part(f1, '.', 2) = '' THEN '0' ELSE split_part(f1, '.', 2) END,
+                                 6, '0') AS BIGINT)) END AS ts,
+           mac_x, ssid_x, vendor_x,
+           CASE WHEN ssid_x IS NULL OR ssid_x = 'None' THEN 'missing'
+                WHEN ssid_x = 'BROADCAST' OR regexp_full_match(ssid_x, '( |\\x09|\\x0A|\\x0B|\\x0C|\\x0D)*')
+                     THEN 'broadcast'
+                ELSE 'directed' END AS kind
+    FROM probe_fields
+)"""
+
+PARSE_PROBE_LINES_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT topic, kafka_partition, kafka_offset, ts,
+       try(decode(mac_x::BLOB)) AS mac, try(decode(ssid_x::BLOB)) AS ssid, try(decode(vendor_x::BLOB)) AS vendor, kind
+FROM probes_x"""
+
+DIRECTED_PROBES_SQL = f"SELECT * FROM ({PARSE_PROBE_LINES_SQL}) WHERE kind = 'directed'"
+BROADCAST_PROBES_SQL = f"SELECT * FROM ({PARSE_PROBE_LINES_SQL}) WHERE kind = 'broadcast'"
+VALID_PROBES_SQL = f"SELECT * FROM ({PARSE_PROBE_LINES_SQL}) WHERE kind <> 'missing'"
+
+MALFORMED_PROBE_LINES_SQL = r"""
+SELECT topic, kafka_partition, kafka_offset, value,
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN length(value::VARCHAR) - length(replace(value::VARCHAR, ',', '')) < 2 THEN 'fields'
+            WHEN NOT regexp_full_match(split_part(value::VARCHAR, ',', 1), '[0-9]+(\.[0-9]{1,6})?') THEN 'ts'
+            WHEN NOT regexp_full_match(split_part(value::VARCHAR, ',', 2), '[0-9a-f]{12}') THEN 'mac'
+       END AS reason
+FROM probe_messages
+WHERE topic IN ('probe-lines', 'probe-lines-legacy', 'probe-lines-keyed')
+  AND (value IS NULL
+       OR length(value::VARCHAR) - length(replace(value::VARCHAR, ',', '')) < 2
+       OR NOT regexp_full_match(split_part(value::VARCHAR, ',', 1), '[0-9]+(\.[0-9]{1,6})?')
+       OR NOT regexp_full_match(split_part(value::VARCHAR, ',', 2), '[0-9a-f]{12}'))"""
+
+SUBSCRIBE_TOPICS_SQL = """
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, key, value
+FROM probe_messages WHERE regexp_full_match(topic, 'probe-lines.*')"""
+
+PROBE_MULTIPLICITY_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT ts, try(decode(mac_x::BLOB)) AS mac, try(decode(ssid_x::BLOB)) AS ssid, count(*) AS n
+FROM probes_x GROUP BY ts, mac_x, ssid_x"""
+
+PROBES_PER_DEVICE_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT try(decode(mac_x::BLOB)) AS mac, count(*) AS n FROM probes_x GROUP BY mac_x"""
+
+DISTINCT_DEVICES_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT DISTINCT try(decode(mac_x::BLOB)) AS mac FROM probes_x WHERE mac_x IS NOT NULL"""
+
+FIRST_PROBES_SQL = f"""SELECT * FROM (
+    SELECT *, row_number() OVER (ORDER BY ts, topic, kafka_partition, kafka_offset) AS rank
+    FROM ({PARSE_PROBE_LINES_SQL}) WHERE ts IS NOT NULL) WHERE rank <= 20"""
+
+PROBE_GAPS_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT topic, kafka_partition, kafka_offset, ts,
+       epoch_us(ts) - epoch_us(lag(ts) OVER (ORDER BY ts, topic, kafka_partition, kafka_offset)) AS gap_us
+FROM probes_x WHERE ts IS NOT NULL"""
+
+ENCODE_PROBE_LINES_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT topic, kafka_partition, kafka_offset,
+       (coalesce(printf('%d.%06d', epoch_us(ts) // 1000000, epoch_us(ts) % 1000000), '') || ',' ||
+        coalesce(mac_x, '') || ',' ||
+        CASE kind WHEN 'missing' THEN 'None' WHEN 'broadcast' THEN 'BROADCAST' ELSE ssid_x END || ',' ||
+        coalesce(vendor_x, ''))::BLOB AS value
+FROM probes_x"""

@@ -139,3 +139,50 @@ def recent_telemetry(series: DataFrame, as_of=None, days: int = 30, limit: int =
 def select_series(series: DataFrame, entities: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Points of the listed entities and keys, matched exactly."""
     return series.where(F.col("entity").isin(list(entities)) & F.col("key").isin(list(keys)))
+
+
+def select_series_matching(series: DataFrame, entity_pattern: str, keys: Sequence[str]) -> DataFrame:
+    """Points of the listed keys for every entity whose whole name matches ``entity_pattern``."""
+    return series.where(F.col("entity").rlike(f"^(?:{entity_pattern})$") & F.col("key").isin(list(keys)))
+
+
+# DuckDB statements of the telemetry reads.
+TELEMETRY_SERIES_SQL = r"""
+SELECT m.entity, m.ts, CAST(m.msg_id AS BIGINT) AS seq, j.key,
+       CASE WHEN j.type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(j.value AS DOUBLE)
+            WHEN j.type = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(j.value, '$'),
+                                       '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                 THEN CAST(trim(json_extract_string(j.value, '$')) AS DOUBLE) END AS value
+FROM telemetry_messages m, json_each(m.payload) j
+WHERE m.payload IS NOT NULL AND json_valid(m.payload) AND json_type(m.payload) = 'OBJECT'"""
+
+LATEST_TELEMETRY_SQL = f"""WITH s AS ({TELEMETRY_SERIES_SQL}), l AS (
+    SELECT entity, key, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY entity, key ORDER BY ts DESC, seq DESC) AS r
+        FROM s WHERE key IN ('dispositivosTabela', 'pnlsTabela', 'probestotalTabela', 'probesdiretoTabela',
+                             'probesbroadTabela', 'numSSIDsTabela')) WHERE r = 1)
+SELECT entity,
+       max(CASE WHEN key = 'dispositivosTabela' THEN value END) AS dispositivosTabela,
+       max(CASE WHEN key = 'pnlsTabela' THEN value END) AS pnlsTabela,
+       max(CASE WHEN key = 'probestotalTabela' THEN value END) AS probestotalTabela,
+       max(CASE WHEN key = 'probesdiretoTabela' THEN value END) AS probesdiretoTabela,
+       max(CASE WHEN key = 'probesbroadTabela' THEN value END) AS probesbroadTabela,
+       max(CASE WHEN key = 'numSSIDsTabela' THEN value END) AS numSSIDsTabela
+FROM l GROUP BY entity"""
+
+TELEMETRY_AVERAGES_SQL = f"""WITH s AS ({TELEMETRY_SERIES_SQL})
+SELECT entity, key, make_timestamp(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) * 1000000) AS bucket,
+       avg(value) AS avg
+FROM s WHERE value IS NOT NULL GROUP BY entity, key, bucket"""
+
+RECENT_TELEMETRY_SQL = f"""WITH s AS ({TELEMETRY_SERIES_SQL}), b AS (SELECT max(ts) AS as_of FROM s)
+SELECT entity, key, rank, ts, seq, value FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY entity, key ORDER BY ts DESC, seq DESC) AS rank
+    FROM s, b WHERE s.ts <= b.as_of AND s.ts > b.as_of - INTERVAL 30 DAY)
+WHERE rank <= 200"""
+
+SELECT_SERIES_SQL = f"""SELECT * FROM ({TELEMETRY_SERIES_SQL})
+WHERE regexp_full_match(entity, 'board-.*-counters')
+  AND key IN ('dispositivosTabela', 'pnlsTabela', 'probestotalTabela', 'probesdiretoTabela',
+              'probesbroadTabela', 'numSSIDsTabela')"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
-from probescope.operators.probes import vendor_or_unknown
+from probescope.operators.probes import PROBE_ROWS_CTE, vendor_or_unknown
 
 # Largest registry that is broadcast to every task.  The OUI space is 2^24
 # values, and real registries hold tens of thousands of lines; a registry
@@ -79,3 +79,30 @@ def vendor_exposure(probes: DataFrame) -> DataFrame:
 def probes_per_vendor(probes: DataFrame) -> DataFrame:
     """Probe records per vendor, every kind and repeat included."""
     return probes.groupBy(vendor_or_unknown().alias("vendor")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# DuckDB statements of the per-vendor results over the probe rows.
+_VENDOR_ROWS = f"""WITH {PROBE_ROWS_CTE}, v AS (
+    SELECT coalesce(vendor_x, 'Unknown') AS vendor_x, mac_x, kind FROM probes_x)"""
+
+DEVICES_PER_VENDOR_SQL = f"""{_VENDOR_ROWS}
+SELECT try(decode(vendor_x::BLOB)) AS vendor, count(DISTINCT mac_x) AS devices FROM v GROUP BY vendor_x"""
+
+EXPOSING_PER_VENDOR_SQL = f"""{_VENDOR_ROWS}
+SELECT try(decode(vendor_x::BLOB)) AS vendor, count(DISTINCT mac_x) AS exposed
+FROM v WHERE kind = 'directed' GROUP BY vendor_x"""
+
+VENDOR_EXPOSURE_SQL = f"""{_VENDOR_ROWS}, c AS (
+    SELECT vendor_x, count(DISTINCT CASE WHEN kind = 'directed' THEN mac_x END) AS exposed,
+           count(DISTINCT mac_x) AS devices
+    FROM v GROUP BY vendor_x)
+SELECT try(decode(vendor_x::BLOB)) AS vendor, exposed, devices,
+       CAST(round_even(100.0::DOUBLE * exposed / devices, 0) AS BIGINT) AS pct
+FROM c"""
+
+VENDOR_EXPOSURE_REPORT_SQL = f"""SELECT vendor AS vendors, exposed AS exposeds, devices AS number_of_devices,
+       CAST(pct AS VARCHAR) || '%' AS percent
+FROM ({VENDOR_EXPOSURE_SQL})"""
+
+PROBES_PER_VENDOR_SQL = f"""{_VENDOR_ROWS}
+SELECT try(decode(vendor_x::BLOB)) AS vendor, count(*) AS n FROM v GROUP BY vendor_x"""

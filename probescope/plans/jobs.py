@@ -30,9 +30,9 @@ from probescope.sources.broker import PROBE_TOPIC, subscribe_topics
 from probescope.sources.registry import read_vendor_table
 from probescope.streaming import live
 
-# Dashboard boards whose series ``select_series`` picks by default: the
-# counter board of each capture site, with the six counter keys.
-DEFAULT_SITES = ("north_mall", "south_mall", "transit_hall", "campus_lab")
+# Dashboard boards whose series ``select_series_job`` picks: every counter
+# board (``board-<site>-counters``), with the six counter keys.
+COUNTER_BOARDS = r"board-.*-counters"
 
 
 # Inputs.
@@ -334,10 +334,9 @@ def recent_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_series_job(spark: SparkSession, root: str) -> DataFrame:
-    """The six counter series of each site's counter board."""
-    entities = [f"board-{site}-counters" for site in DEFAULT_SITES]
+    """The six counter series of every site's counter board."""
     keys = [key for key, _ in telemetry.COUNTER_KEYS]
-    return telemetry.select_series(_series(spark, root), entities, keys)
+    return telemetry.select_series_matching(_series(spark, root), COUNTER_BOARDS, keys)
 
 
 # Captures.

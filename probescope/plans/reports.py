@@ -73,3 +73,16 @@ def write_pnl_length_report(histogram: DataFrame, path: str) -> None:
 def write_link_report(report_rows: DataFrame, path: str) -> None:
     """The link report, written by every task in parallel (it grows with the pairs)."""
     write_report(report_rows, path, LINK_HEADER, single_file=False)
+
+
+def _share_sql(count: str, pct: str) -> str:
+    return (f"CAST({count} AS VARCHAR) || ' (' || coalesce(printf('%.1f', round_even({pct}, 1)), 'n/a') "
+            f"|| '%)'")
+
+
+def summary_report_sql(summary_sql: str) -> str:
+    """DuckDB statement of the statistics table from a statement of the summary row."""
+    return f"""SELECT dataset, devices, {_share_sql('pnls', 'pnl_pct')} AS pnls_pct, probes AS total_probes,
+       {_share_sql('directed', 'directed_pct')} AS directed_probes_pct,
+       {_share_sql('broadcast', 'broadcast_pct')} AS broadcast_probes_pct, ssids
+FROM ({summary_sql})"""

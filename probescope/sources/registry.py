@@ -29,3 +29,9 @@ def read_vendor_text(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path)
     return read_vendor_table(text.select(F.monotonically_increasing_id().alias("line_no"),
                                          F.col("value").alias("line")))
+
+
+# DuckDB statement of the vendor table.
+READ_VENDOR_TABLE_SQL = """
+SELECT split_part(line, '=', 1) AS oui, arg_max(split_part(line, '=', 2), line_no) AS vendor
+FROM oui_registry_lines WHERE strpos(line, '=') > 0 GROUP BY split_part(line, '=', 1)"""
