@@ -125,9 +125,12 @@ def round_half_even(value: Column, digits: int) -> Column:
 
 
 def fixed_decimals(value: Column, digits: int) -> Column:
-    """Half-even rounded number written with exactly ``digits`` decimals, no grouping."""
+    """Half-even rounded number written with exactly ``digits`` decimals, no grouping; null stays null.
+
+    ``format_string`` alone would turn a null into the text ``n``.
+    """
     rounded = F.bround(value.cast("double"), digits)
-    return F.format_string(f"%.{digits}f", rounded)
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{digits}f", rounded))
 
 
 def inverse_log2(n: Column) -> Column:

@@ -19,9 +19,9 @@ LINK_HEADER = ("Combination", "Common_SSIDs", "SSIDs_Popularity", "Adamic-Adar_I
 
 
 def count_with_share(count: Column, pct: Column) -> Column:
-    """``3691 (39.6%)``: a count with its share to one decimal, ``n/a`` for no share."""
-    share = F.coalesce(C.fixed_decimals(pct, 1), F.lit("n/a"))
-    return F.concat(count.cast("string"), F.lit(" ("), share, F.lit("%)"))
+    """``3691 (39.6%)``: a count with its share to one decimal; ``0 (n/a)`` when there is no share."""
+    share = F.coalesce(F.concat(C.fixed_decimals(pct, 1), F.lit("%")), F.lit("n/a"))
+    return F.concat(count.cast("string"), F.lit(" ("), share, F.lit(")"))
 
 
 def summary_report_rows(summary: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def write_link_report(report_rows: DataFrame, path: str) -> None:
 
 
 def _share_sql(count: str, pct: str) -> str:
-    return (f"CAST({count} AS VARCHAR) || ' (' || coalesce(printf('%.1f', round_even({pct}, 1)), 'n/a') "
-            f"|| '%)'")
+    return (f"CAST({count} AS VARCHAR) || ' (' "
+            f"|| coalesce(printf('%.1f', round_even({pct}, 1)) || '%', 'n/a') || ')'")
 
 
 def summary_report_sql(summary_sql: str) -> str:
