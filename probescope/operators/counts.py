@@ -68,15 +68,23 @@ def count_ssids(probes: DataFrame) -> DataFrame:
     return _one(names, F.count("ssid"))
 
 
-def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join per-group aggregates; null group keys match each other."""
-    if not keys:
-        return left.crossJoin(right)
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "left").drop(*[right[k] for k in keys])
+def _device_and_name_sets(probes: DataFrame, keys: list[str]) -> DataFrame:
+    """The (mac, directed name) rows grouped two ways at once: by device and by name.
+
+    Grouping sets expand each pre-aggregated row into one copy per set, so
+    device totals and distinct names come from a single scan and one
+    shuffle, with no join between the two.  ``_by_device`` marks the device
+    rows; ``degree`` is a device's number of distinct names.
+    """
+    rows = _device_network_rows_by(probes, keys)
+    grouped = rows.groupingSets([[*keys, "mac"], [*keys, "dssid"]], *keys, "mac", "dssid")
+    return grouped.agg(
+        (F.grouping("dssid") == 1).alias("_by_device"),
+        F.max(F.col("dssid").isNotNull()).alias("exposing"),
+        F.count("dssid").alias("degree"),
+        F.sum("n_directed").alias("n_directed"),
+        F.sum("n_broadcast").alias("n_broadcast"),
+    )
 
 
 def summary_by(probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -86,32 +94,26 @@ def summary_by(probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
     for empty input).  Null group keys form their own group.
     """
     keys = list(keys or [])
-    rows = _device_network_rows_by(probes, keys)
-    per_device = (rows.groupBy(*keys, "mac")
-                  .agg(F.max(F.col("dssid").isNotNull()).alias("exposing"),
-                       F.sum("n_directed").alias("n_directed"),
-                       F.sum("n_broadcast").alias("n_broadcast")))
-    by_device = per_device.groupBy(*keys).agg(
-        F.count("mac").alias("devices"),
-        F.count_if(F.col("mac").isNotNull() & F.col("exposing")).alias("pnls"),
-        F.coalesce(F.sum("n_directed"), F.lit(0)).alias("directed"),
-        F.coalesce(F.sum("n_broadcast"), F.lit(0)).alias("broadcast"),
+    sets = _device_and_name_sets(probes, keys)
+    device = F.col("_by_device")
+    name = ~F.col("_by_device")
+    s = sets.groupBy(*keys).agg(
+        F.count_if(device & F.col("mac").isNotNull()).cast("bigint").alias("devices"),
+        F.count_if(device & F.col("mac").isNotNull() & F.col("exposing")).cast("bigint").alias("pnls"),
+        F.coalesce(F.sum(F.when(device, F.col("n_directed"))), F.lit(0)).cast("bigint").alias("directed"),
+        F.coalesce(F.sum(F.when(device, F.col("n_broadcast"))), F.lit(0)).cast("bigint").alias("broadcast"),
+        F.count_if(name & F.col("dssid").isNotNull()).cast("bigint").alias("ssids"),
     )
-    names = (rows.where(F.col("dssid").isNotNull()).select(*keys, "dssid").distinct()
-             .groupBy(*keys).agg(F.count("dssid").alias("ssids")))
-    s = _join_groups(by_device, names, keys)
     probes_total = F.col("directed") + F.col("broadcast")
     return s.select(
-        *keys,
-        F.col("devices").cast("bigint").alias("devices"),
-        F.col("pnls").cast("bigint").alias("pnls"),
+        *keys, "devices", "pnls",
         C.share(F.col("pnls"), F.col("devices")).alias("pnl_pct"),
-        probes_total.cast("bigint").alias("probes"),
-        F.col("directed").cast("bigint").alias("directed"),
+        probes_total.alias("probes"),
+        "directed",
         C.share(F.col("directed"), probes_total).alias("directed_pct"),
-        F.col("broadcast").cast("bigint").alias("broadcast"),
+        "broadcast",
         C.share(F.col("broadcast"), probes_total).alias("broadcast_pct"),
-        F.coalesce(F.col("ssids"), F.lit(0)).cast("bigint").alias("ssids"),
+        "ssids",
     )
 
 
@@ -127,26 +129,19 @@ def dataset_summary(probes: DataFrame, label: str = "all") -> DataFrame:
 def graph_stats_by(probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Graph size and mean degrees per group of ``keys`` (see ``graph_stats``)."""
     keys = list(keys or [])
-    rows = _device_network_rows_by(probes, keys).where(F.col("mac").isNotNull())
-    per_device = rows.groupBy(*keys, "mac").agg(F.count("dssid").alias("degree"))
-    devices = per_device.groupBy(*keys).agg(
-        F.count("mac").alias("v1"),
-        F.coalesce(F.sum("degree"), F.lit(0)).alias("e"),
-        F.count_if(F.col("degree") > 0).alias("exposing"),
+    sets = _device_and_name_sets(probes, keys)
+    device = F.col("_by_device") & F.col("mac").isNotNull()
+    g = sets.groupBy(*keys).agg(
+        F.count_if(device).cast("bigint").alias("v1"),
+        F.count_if(~F.col("_by_device") & F.col("dssid").isNotNull()).cast("bigint").alias("v2"),
+        F.coalesce(F.sum(F.when(device, F.col("degree"))), F.lit(0)).cast("bigint").alias("e"),
+        F.count_if(device & (F.col("degree") > 0)).alias("exposing"),
     )
-    names = (_device_network_rows_by(probes, keys).where(F.col("dssid").isNotNull())
-             .select(*keys, "dssid").distinct()
-             .groupBy(*keys).agg(F.count("dssid").alias("v2")))
-    g = _join_groups(devices, names, keys)
-    v2 = F.coalesce(F.col("v2"), F.lit(0))
     return g.select(
-        *keys,
-        F.col("v1").cast("bigint").alias("v1"),
-        v2.cast("bigint").alias("v2"),
-        F.col("e").cast("bigint").alias("e"),
+        *keys, "v1", "v2", "e",
         C.round_half_even(C.ratio(F.col("e"), F.col("exposing")), 2).alias("d1"),
         C.round_half_even(C.ratio(F.col("e"), F.col("v1")), 2).alias("d2"),
-        C.round_half_even(C.ratio(F.col("e"), v2), 2).alias("mean_ssid_degree"),
+        C.round_half_even(C.ratio(F.col("e"), F.col("v2")), 2).alias("mean_ssid_degree"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
 from probescope.operators.probes import PROBE_ROWS_CTE
+from probescope.session import stored
 
 DEFAULT_THRESHOLD = 0.3
 # Edges of one name handled per join sub-key in the pair joins.
@@ -69,11 +70,21 @@ def popularity_histogram(probes: DataFrame) -> DataFrame:
     return popularity_histogram_of(ssid_popularity(probes))
 
 
+def _ascending(histogram: DataFrame, bucket: str) -> DataFrame:
+    """Sort a histogram by bucket in one task.
+
+    A histogram of distinct-count values is small by construction: ``k``
+    distinct buckets need at least ``k(k+1)/2`` edges, so ``k`` is at most
+    ``sqrt(2 * edges)``.  One task sorts it without the sampling pass of a
+    global ``orderBy``.
+    """
+    return histogram.repartition(1).sortWithinPartitions(bucket)
+
+
 def popularity_histogram_of(popularity: DataFrame) -> DataFrame:
     """Histogram of an (ssid, devices) table."""
-    return (popularity.groupBy(F.col("devices").cast("bigint").alias("devices"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("ssids"))
-            .orderBy("devices"))
+    return _ascending(popularity.groupBy(F.col("devices").cast("bigint").alias("devices"))
+                      .agg(F.count(F.lit(1)).cast("bigint").alias("ssids")), "devices")
 
 
 def pnl_length_histogram(probes: DataFrame) -> DataFrame:
@@ -83,10 +94,9 @@ def pnl_length_histogram(probes: DataFrame) -> DataFrame:
 
 def pnl_length_histogram_of(lengths: DataFrame) -> DataFrame:
     """Histogram of a (mac, length) table, lengths above 0 only."""
-    return (lengths.where(F.col("length") > 0)
-            .groupBy(F.col("length").cast("bigint").alias("length"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
-            .orderBy("length"))
+    return _ascending(lengths.where(F.col("length") > 0)
+                      .groupBy(F.col("length").cast("bigint").alias("length"))
+                      .agg(F.count(F.lit(1)).cast("bigint").alias("devices")), "length")
 
 
 def weighted_edges_of(edges: DataFrame) -> DataFrame:
@@ -150,11 +160,15 @@ def social_links_of(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     sides, and each candidate is scored on its full common list.  Edges to
     very popular names weigh little and sit last, so they are pruned, which
     removes the quadratic blow-up of popular networks without losing a link.
+
+    The weighted edges are written once under the checkpoint folder (an
+    eager step) because the candidate search and both scoring sides read them.
     """
     if not threshold > 0:
         raise ValueError("threshold must be positive")
-    weighted = (weighted_edges_of(edges).where(F.col("popularity") >= 2)
-                .withColumn("_w", C.inverse_log2(F.col("popularity"))))
+    # Read three times below: stored once so the edges are not derived again.
+    weighted = stored(weighted_edges_of(edges).where(F.col("popularity") >= 2)
+                      .withColumn("_w", C.inverse_log2(F.col("popularity"))), "weighted_edges")
     later_first = Window.partitionBy("mac").orderBy(F.desc("popularity"), F.desc("ssid")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kept = (weighted.withColumn("_rest", F.sum("_w").over(later_first))

@@ -145,12 +145,14 @@ def probe_gaps(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     timed = (probes.where(F.col("ts").isNotNull())
              .select(*RECORD_KEY, "ts")
              .withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_us)).cast("bigint")))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    timed = timed.withColumn("_prev", F.lag("ts").over(within))
-    # One row per non-empty bucket: the latest ts of the bucket before it.
+    # One row per non-empty bucket: the latest ts of the bucket before it.  This
+    # branch reads only the timestamps and aggregates them map-side, so its
+    # shuffle carries one row per bucket and task.
     bounds = (timed.groupBy("_bucket").agg(F.max("ts").alias("_last"))
               .withColumn("_before", F.lag("_last").over(Window.orderBy("_bucket")))
               .select("_bucket", "_before"))
+    within = Window.partitionBy("_bucket").orderBy(*order)
+    timed = timed.withColumn("_prev", F.lag("ts").over(within))
     gaps = (timed.join(bounds, "_bucket")
             .withColumn("_prev", F.coalesce("_prev", "_before")))
     return gaps.select(*RECORD_KEY, "ts",

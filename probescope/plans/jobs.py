@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from probescope.operators import counts, frames, graph, probes, telemetry, vendors
 from probescope.plans import captures, reports
-from probescope.session import run_folder
+from probescope.session import run_folder, stored
 from probescope.sinks import changelog
 from probescope.sinks.telemetry import post_payloads
 from probescope.sources import tables
@@ -67,9 +67,7 @@ def _capture_probes(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in a fresh run folder and read it back (a lineage cut)."""
-    path = f"{run_folder(spark, name)}/table"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(df, name)
 
 
 # Broker records and parsing.

@@ -59,3 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of job ``name``."""
     return f"{checkpoint_dir(spark)}/probescope/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet in a fresh folder under the checkpoint folder and read it back.
+
+    Cuts the lineage of a result that later steps read several times: they
+    read the written files instead of recomputing the plan, and a lost
+    executor costs a re-read rather than a recomputation from the source.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
