@@ -343,6 +343,11 @@ def decode_frames_job(spark: SparkSession, root: str) -> DataFrame:
     return frames.decode_frames(_packets(spark, root))
 
 
+def undecodable_packets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Packets that fail decoding, with file, packet number and reason."""
+    return frames.undecodable_packets(_packets(spark, root))
+
+
 def probe_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return frames.probe_requests(_packets(spark, root))
 

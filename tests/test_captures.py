@@ -94,6 +94,8 @@ def test_decode_frames_flags_errors(spark, packets):
     errors = {names[k] for k, r in rows.items() if r["error"] is not None}
     assert errors == {"cut_element", "bad_radiotap", "short", "short_mgmt"}
     assert rows[names.index("data")]["ies"] is None
+    quarantined = {names[r["packet_no"]]: r["reason"] for r in frames.undecodable_packets(packets).collect()}
+    assert set(quarantined) == errors and all(quarantined.values())
     assert rows[names.index("named")]["ies"][0]["info"] == bytearray(b"home")
 
 
