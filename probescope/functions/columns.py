@@ -57,8 +57,7 @@ def epoch_text_to_timestamp(text: Column) -> Column:
     spaces) gives null, as does a value beyond the timestamp range.
     """
     whole = F.substring_index(text, ".", 1)
-    has_frac = F.instr(text, ".") > 0
-    frac = F.when(has_frac, F.rpad(F.substring_index(text, ".", -1), 6, "0")).otherwise(F.lit("000000"))
+    frac = F.rpad(F.substring(text, F.octet_length(whole) + 2, 6), 6, "0")
     seconds = whole.try_cast("bigint")
     micros = F.try_add(F.try_multiply(seconds, F.lit(_MICROS_PER_SECOND)), frac.try_cast("bigint"))
     return F.when(text.rlike(_EPOCH_TEXT), F.timestamp_micros(micros))

@@ -26,24 +26,40 @@ RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
 _MAC_TEXT = "^[0-9a-f]{12}$"
 
 
+def _line_fields(records: DataFrame, *keep: str) -> DataFrame:
+    """Cut the first four comma-separated fields of ``value``, byte-exact.
+
+    ``substring_index(line, ',', k)`` is the prefix up to the k-th comma; a
+    field exists when the prefix before it is shorter than the whole line.
+    The work is split into projections that Catalyst keeps apart (each
+    intermediate is used several times), so every prefix is computed once
+    per row instead of once per use inside conditional branches.
+    """
+    line = F.col("value").cast("string")
+    staged = records.select(*keep, line.alias("_line"))
+    staged = staged.select(*keep, "_line", F.octet_length("_line").alias("_len"),
+                           *[F.substring_index("_line", ",", k).alias(f"_p{k}") for k in (1, 2, 3, 4)])
+
+    def after(k: int):
+        return F.when(F.octet_length(f"_p{k - 1}") < F.col("_len"), F.substring_index(f"_p{k}", ",", -1))
+
+    return staged.select(*keep, F.col("_p1").alias("_f1"), after(2).alias("mac"), after(3).alias("ssid"),
+                         after(4).alias("vendor"), F.col("_line").isNull().alias("_tombstone"))
+
+
 def parse_probe_lines(records: DataFrame) -> DataFrame:
     """Typed, classified probe rows from probe-topic records, one per record.
 
     Records of other topics and tombstones (null value) are skipped;
     redelivered records stay, since every record is a probe as received.
     """
-    line = F.col("value").cast("string")
-    ssid = C.field(line, 3)
-    return (probe_records(records)
-            .where(F.col("value").isNotNull())
-            .select(
-                "topic", "kafka_partition", "kafka_offset",
-                C.epoch_text_to_timestamp(C.field(line, 1)).alias("ts"),
-                C.field(line, 2).alias("mac"),
-                ssid.alias("ssid"),
-                C.field(line, 4).alias("vendor"),
-                C.line_probe_kind(ssid).alias("kind"),
-            ))
+    fields = _line_fields(probe_records(records).where(F.col("value").isNotNull()), *RECORD_KEY)
+    return fields.select(
+        *RECORD_KEY,
+        C.epoch_text_to_timestamp(F.col("_f1")).alias("ts"),
+        "mac", "ssid", "vendor",
+        C.line_probe_kind(F.col("ssid")).alias("kind"),
+    )
 
 
 def malformed_probe_lines(records: DataFrame) -> DataFrame:
@@ -53,13 +69,12 @@ def malformed_probe_lines(records: DataFrame) -> DataFrame:
     fields), ``ts`` (field 1 is not epoch seconds), ``mac`` (field 2 is not 12
     lower-case hex digits).  Passing records are not listed.
     """
-    line = F.col("value").cast("string")
-    reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
-              .when(C.field_count(line) < 3, F.lit("fields"))
-              .when(C.epoch_text_to_timestamp(C.field(line, 1)).isNull(), F.lit("ts"))
-              .when(~C.field(line, 2).rlike(_MAC_TEXT), F.lit("mac")))
-    return (probe_records(records)
-            .select("topic", "kafka_partition", "kafka_offset", "value", reason.alias("reason"))
+    fields = _line_fields(probe_records(records), *RECORD_KEY, "value")
+    reason = (F.when(F.col("_tombstone"), F.lit("tombstone"))
+              .when(F.col("ssid").isNull(), F.lit("fields"))
+              .when(C.epoch_text_to_timestamp(F.col("_f1")).isNull(), F.lit("ts"))
+              .when(~F.col("mac").rlike(_MAC_TEXT), F.lit("mac")))
+    return (fields.select(*RECORD_KEY, "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -16,9 +16,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``root``.
+
+    A Parquet row group is the smallest unit a scan task reads, so a small
+    table written as one row group is scanned by one task however many
+    cores there are.  With ``spread``, a table with fewer scan splits than
+    the cluster's default parallelism is dealt round-robin over that many
+    partitions before any per-row work; a large table, with at least as many
+    splits as cores, is read as it is and never shuffled here.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
