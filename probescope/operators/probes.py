@@ -78,6 +78,11 @@ def malformed_probe_lines(records: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def classify_probes(df: DataFrame, ssid: str = "ssid") -> DataFrame:
+    """Add ``kind`` to rows whose name column uses the wire markers (``None``, ``BROADCAST``, blanks)."""
+    return df.withColumn("kind", C.line_probe_kind(F.col(ssid)))
+
+
 def directed_probes(probes: DataFrame) -> DataFrame:
     """Probes that named a network."""
     return probes.where(F.col("kind") == C.DIRECTED)
@@ -99,23 +104,36 @@ def vendor_or_unknown(vendor: Column | str = "vendor") -> Column:
     return F.coalesce(col, F.lit(C.UNKNOWN_VENDOR))
 
 
-def encode_probe_lines(probes: DataFrame) -> DataFrame:
-    """Four-field wire lines ``ts,mac,name,vendor``, the inverse of parsing.
+def encode_probe_lines(probes: DataFrame, fields: int = 4) -> DataFrame:
+    """Wire lines ``ts,mac,name,vendor``, the inverse of parsing.
 
     ``ts`` is written with six decimals; the name is ``None`` for a missing
     probe, ``BROADCAST`` for a broadcast one, else the name's bytes.  A null
     field is written empty.  ``concat_ws`` would skip nulls and drop a comma,
-    so every field is coalesced first.
+    so every field is coalesced first.  ``fields=3`` writes the older
+    ``ts,mac,name`` lines (a blank name stays blank); ``fields=5`` adds the
+    MAC and name joined together.
     """
+    if fields not in (3, 4, 5):
+        raise ValueError("fields must be 3, 4 or 5")
+    blank = F.lit("") if fields == 3 else F.lit(C.BROADCAST_MARKER)
     name = (F.when(F.col("kind") == C.MISSING, F.lit(C.MISSING_MARKER))
-            .when(F.col("kind") == C.BROADCAST, F.lit(C.BROADCAST_MARKER))
+            .when(F.col("kind") == C.BROADCAST, F.col("ssid") if fields == 3 else blank)
             .otherwise(F.col("ssid")))
-    value = F.concat_ws(",",
-                        F.coalesce(C.timestamp_to_epoch_text(F.col("ts")), F.lit("")),
-                        F.coalesce(F.col("mac"), F.lit("")),
-                        F.coalesce(name, F.lit("")),
-                        F.coalesce(F.col("vendor"), F.lit("")))
-    return probes.select(*RECORD_KEY, value.cast("binary").alias("value"))
+    parts = [F.coalesce(C.timestamp_to_epoch_text(F.col("ts")), F.lit("")),
+             F.coalesce(F.col("mac"), F.lit("")),
+             F.coalesce(name, F.lit(""))]
+    if fields >= 4:
+        parts.append(F.coalesce(F.col("vendor"), F.lit("")))
+    if fields == 5:
+        parts.append(F.concat(F.coalesce(F.col("mac"), F.lit("")), F.coalesce(name, F.lit(""))))
+    return probes.select(*RECORD_KEY, F.concat_ws(",", *parts).cast("binary").alias("value"))
+
+
+def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` (batch or stream) as temporary view ``name`` and run ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
 
 
 def probe_multiplicity(probes: DataFrame) -> DataFrame:

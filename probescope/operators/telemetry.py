@@ -124,8 +124,9 @@ def recent_telemetry(series: DataFrame, as_of=None, days: int = 30, limit: int =
     of all points sends at most ``limit`` rows per task.
     """
     if as_of is None:
-        bound = series.agg(F.max("ts").alias("_as_of"))
-        rows = series.crossJoin(F.broadcast(bound))
+        # A one-row aggregate, joined to every row on a constant key.
+        bound = series.agg(F.max("ts").alias("_as_of")).withColumn("_one", F.lit(1))
+        rows = series.withColumn("_one", F.lit(1)).join(F.broadcast(bound), "_one").drop("_one")
     else:
         rows = series.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
     rows = rows.where((F.col("ts") <= F.col("_as_of"))

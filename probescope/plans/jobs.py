@@ -151,21 +151,22 @@ def count_ssids_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """The headline row, also written as a one-row report."""
-    summary = counts.dataset_summary(_probes(spark, root)).cache()
+    summary = _stored(spark, counts.dataset_summary(_probes(spark, root)), "dataset_summary")
     reports.write_report(summary, f"{run_folder(spark, 'dataset_summary')}/report")
     return summary
 
 
 def summary_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The published statistics table, written as CSV."""
-    rows = reports.summary_report_rows(counts.dataset_summary(_probes(spark, root))).cache()
+    rows = _stored(spark, reports.summary_report_rows(counts.dataset_summary(_probes(spark, root))),
+                   "summary_report")
     reports.write_summary_report(rows, f"{run_folder(spark, 'summary_report')}/report")
     return rows
 
 
 def graph_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Graph size and degrees, also written as the published graph table."""
-    stats = counts.graph_stats(_probes(spark, root)).cache()
+    stats = _stored(spark, counts.graph_stats(_probes(spark, root)), "graph_stats")
     reports.write_graph_report(stats, f"{run_folder(spark, 'graph_stats')}/report")
     return stats
 
@@ -221,7 +222,8 @@ def vendor_exposure_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_exposure_report_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = reports.vendor_exposure_report_rows(vendors.vendor_exposure(_probes(spark, root))).cache()
+    rows = _stored(spark, reports.vendor_exposure_report_rows(vendors.vendor_exposure(_probes(spark, root))),
+                   "vendor_exposure_report")
     reports.write_vendor_exposure_report(rows, f"{run_folder(spark, 'vendor_exposure_report')}/report")
     return rows
 
@@ -254,13 +256,13 @@ def pnl_length_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_histogram_job(spark: SparkSession, root: str) -> DataFrame:
-    hist = graph.popularity_histogram(_probes(spark, root)).cache()
+    hist = _stored(spark, graph.popularity_histogram(_probes(spark, root)), "popularity_histogram")
     reports.write_popularity_report(hist, f"{run_folder(spark, 'popularity_histogram')}/report")
     return hist
 
 
 def pnl_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
-    hist = graph.pnl_length_histogram(_probes(spark, root)).cache()
+    hist = _stored(spark, graph.pnl_length_histogram(_probes(spark, root)), "pnl_length_histogram")
     reports.write_pnl_length_report(hist, f"{run_folder(spark, 'pnl_length_histogram')}/report")
     return hist
 
@@ -371,7 +373,7 @@ def capture_statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-site statistics, with each site's two histograms written as reports."""
     folder = run_folder(spark, "capture_statistics_report")
     cp = _stored(spark, _capture_probes(spark, root), "capture_probes")
-    stats = captures.statistics_by_dataset(cp).cache()
+    stats = _stored(spark, captures.statistics_by_dataset(cp), "capture_statistics")
     reports.write_summary_report(reports.summary_report_rows(stats), f"{folder}/summary")
     pnl_hist, pop_hist = captures.histograms_by_dataset(cp)
     (pnl_hist.repartition("dataset").sortWithinPartitions("dataset", "length")
@@ -382,21 +384,22 @@ def capture_statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_graph_report_job(spark: SparkSession, root: str) -> DataFrame:
-    stats = captures.graph_stats_by_dataset(_capture_probes(spark, root)).cache()
+    stats = _stored(spark, captures.graph_stats_by_dataset(_capture_probes(spark, root)), "capture_graph_stats")
     reports.write_graph_report(stats, f"{run_folder(spark, 'capture_graph_report')}/report")
     return stats
 
 
 def capture_vendor_report_job(spark: SparkSession, root: str) -> DataFrame:
     with_vendor = vendors.with_vendor(frames.probe_requests(_packets(spark, root)), _registry(spark, root))
-    per_vendor = vendors.devices_per_vendor(with_vendor).cache()
+    per_vendor = _stored(spark, vendors.devices_per_vendor(with_vendor), "capture_vendors")
     reports.write_vendor_report(per_vendor, f"{run_folder(spark, 'capture_vendor_report')}/report")
     return per_vendor
 
 
 def capture_vendor_exposure_report_job(spark: SparkSession, root: str) -> DataFrame:
     with_vendor = vendors.with_vendor(frames.probe_requests(_packets(spark, root)), _registry(spark, root))
-    rows = reports.vendor_exposure_report_rows(vendors.vendor_exposure(with_vendor)).cache()
+    rows = _stored(spark, reports.vendor_exposure_report_rows(vendors.vendor_exposure(with_vendor)),
+                   "capture_vendor_exposure")
     reports.write_vendor_exposure_report(rows, f"{run_folder(spark, 'capture_vendor_exposure_report')}/report")
     return rows
 

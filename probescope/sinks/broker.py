@@ -17,6 +17,13 @@ def as_records(df: DataFrame, key: str | None, value: str) -> DataFrame:
     return df.select(key_col.alias("key"), F.col(value).cast("string").cast("binary").alias("value"))
 
 
+def publish_probes(probes: DataFrame, servers: str | None, topic: str, fields: int = 4) -> None:
+    """Publish probes as unkeyed wire lines (see ``encode_probe_lines``)."""
+    from probescope.operators.probes import encode_probe_lines
+    lines = encode_probe_lines(probes, fields)
+    write_records(lines.select(F.lit(None).cast("binary").alias("key"), "value"), servers, topic)
+
+
 def write_records(records: DataFrame, servers: str | None, topic: str) -> None:
     """Write a batch of records to Kafka topic ``topic``, or append them to folder ``topic``."""
     if servers:

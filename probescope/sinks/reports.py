@@ -38,6 +38,11 @@ def write_report(df: DataFrame, path: str, header: Sequence[str] | None = None,
      .csv(path))
 
 
+def sort_report(df: DataFrame, by: str) -> DataFrame:
+    """Sort report rows by a column numerically (``10`` after ``9``), whatever its type."""
+    return df.orderBy(F.col(by).cast("long"))
+
+
 def write_console(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
     """Print a batch result, as the interactive scripts did."""
     df.show(n, truncate=truncate)

@@ -57,6 +57,11 @@ def subscribe_topics(records: DataFrame, mode: str = "subscribePattern",
     raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
+def decode_records(records: DataFrame) -> DataFrame:
+    """Record key and value as text (bytes kept as they are, invalid UTF-8 included)."""
+    return records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def probe_records(records: DataFrame) -> DataFrame:
     """Records of the three probe topics."""
     return records.where(F.col("topic").isin(list(PROBE_TOPICS)))

@@ -26,6 +26,16 @@ def read_captures(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return files.select("path", "content").mapInArrow(FR.pcap_batches, FR.PACKET_DDL)
 
 
+def union_captures(*packets: DataFrame) -> DataFrame:
+    """Several captures as one dataset, duplicates kept."""
+    if not packets:
+        raise ValueError("give at least one capture")
+    out = packets[0]
+    for more in packets[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def catalogued_packets(packets: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Packets of the files listed in the capture catalogue."""
     names = catalogue.select("capture_file").distinct()

@@ -76,17 +76,22 @@ def counters_frame(probes: DataFrame, rsd: float = counts.DEFAULT_RSD) -> DataFr
     return probes.agg(*counts.live_counter_columns(rsd))
 
 
+def stream_distinct_counts(probes: DataFrame, key: str, member: str, out: str = "n") -> DataFrame:
+    """Exact running count of distinct ``member`` per ``key``: streaming dedup, then one count."""
+    pairs = probes.select(key, member).dropDuplicates([key, member])
+    return pairs.groupBy(key).agg(F.count(member).cast("bigint").alias(out))
+
+
 def vendor_distribution_frame(probes: DataFrame) -> DataFrame:
     """Running distinct devices per vendor (streaming dedup, then one count)."""
-    pairs = probes.select(vendor_or_unknown().alias("vendor"), "mac").dropDuplicates(["vendor", "mac"])
-    return pairs.groupBy("vendor").agg(F.count("mac").cast("bigint").alias("devices"))
+    with_vendor = probes.withColumn("vendor", vendor_or_unknown())
+    return stream_distinct_counts(with_vendor, "vendor", "mac", "devices")
 
 
 def vendor_exposure_frame(probes: DataFrame) -> DataFrame:
     """Running devices with a directed probe per vendor."""
-    directed = probes.where(F.col("kind") == C.DIRECTED)
-    pairs = directed.select(vendor_or_unknown().alias("vendor"), "mac").dropDuplicates(["vendor", "mac"])
-    return pairs.groupBy("vendor").agg(F.count("mac").cast("bigint").alias("exposed"))
+    directed = probes.where(F.col("kind") == C.DIRECTED).withColumn("vendor", vendor_or_unknown())
+    return stream_distinct_counts(directed, "vendor", "mac", "exposed")
 
 
 def _edges(probes: DataFrame) -> DataFrame:
@@ -155,6 +160,29 @@ def live_vendor_exposure(records: DataFrame, out: str, checkpoint: str,
     return _keyed_job(frame, out, checkpoint, payloads, delivery, trigger)
 
 
+def publish_counts(counts: DataFrame, key: str, value: str, topic: str, checkpoint: str,
+                   servers: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Relay a running aggregate's changed rows as text ``(key, value)`` records to a topic."""
+    return _relay_job(counts, key, value, topic, checkpoint, servers, trigger)
+
+
+def console_stream(df: DataFrame, output_mode: str = "complete", trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch's result, for watching a job by hand."""
+    writer = df.writeStream.outputMode(output_mode).format("console").option("truncate", False)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def rows_stream(df: DataFrame, fn, checkpoint: str, output_mode: str = "update",
+                trigger: dict | None = None) -> StreamingQuery:
+    """Call ``fn(row)`` on every output row of every micro-batch, on the executors."""
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreach(fn)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def _relay_job(frame: DataFrame, key: str, value: str, topic: str, checkpoint: str,
                servers: str | None, trigger: dict | None) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
