@@ -9,6 +9,8 @@ taken over that much smaller table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,12 +159,32 @@ def graph_stats(probes: DataFrame, label: str = "all") -> DataFrame:
     return g.select(F.lit(label).alias("dataset"), *g.columns)
 
 
-# Distinct-count estimates.  ``approx_count_distinct`` is HyperLogLog++ and
-# works the same in batch and in streaming aggregations, so a live counter and
-# a batch recount give estimates of the same quality.
+# Distinct-count estimates.  A HyperLogLog sketch (``hll_sketch_agg``) is a
+# mergeable aggregate, so it works the same in batch and in a streaming
+# aggregation's state: a live counter and a batch recount give estimates of
+# the same quality.  Its relative standard error is about 1.04 / sqrt(2^lgK);
+# lgK is chosen from the requested ``rsd`` (0.01 gives lgK 14, 16 Ki buckets).
+# ``approx_count_distinct`` at the same precision is the same kind of sketch
+# but an order of magnitude slower to aggregate.
+
+def sketch_lg_k(rsd: float) -> int:
+    """Smallest sketch size (log2 of buckets) whose relative standard error is at most ``rsd``."""
+    if not 0 < rsd < 1:
+        raise ValueError("rsd must be between 0 and 1")
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
+def approx_distinct(value: Column, rsd: float = DEFAULT_RSD) -> Column:
+    """Estimated number of distinct non-null values; timestamps are counted by their microseconds."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, sketch_lg_k(rsd))).cast("bigint")
+
+
+def _micros(column: str) -> Column:
+    return F.unix_micros(F.col(column))
+
 
 def _approx(df: DataFrame, value: Column, rsd: float) -> DataFrame:
-    return df.agg(F.approx_count_distinct(value, rsd).cast("bigint").alias("n"))
+    return df.agg(approx_distinct(value, rsd).alias("n"))
 
 
 def approx_devices(probes: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -182,17 +204,17 @@ def approx_ssids(probes: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
 
 def approx_probes(probes: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated distinct probe timestamps: simultaneous probes count once."""
-    return _approx(probes, F.col("ts"), rsd)
+    return _approx(probes, _micros("ts"), rsd)
 
 
 def approx_directed(probes: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated distinct timestamps of directed probes."""
-    return _approx(probes.where(_is(C.DIRECTED)), F.col("ts"), rsd)
+    return _approx(probes.where(_is(C.DIRECTED)), _micros("ts"), rsd)
 
 
 def approx_broadcast(probes: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated distinct timestamps of broadcast probes."""
-    return _approx(probes.where(_is(C.BROADCAST)), F.col("ts"), rsd)
+    return _approx(probes.where(_is(C.BROADCAST)), _micros("ts"), rsd)
 
 
 def approx_edges(probes: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -206,12 +228,12 @@ def live_counter_columns(rsd: float = DEFAULT_RSD) -> list[Column]:
     directed = _is(C.DIRECTED)
     broadcast = _is(C.BROADCAST)
     return [
-        F.approx_count_distinct("mac", rsd).cast("bigint").alias("devices"),
-        F.approx_count_distinct(F.when(directed, F.col("mac")), rsd).cast("bigint").alias("pnls"),
-        F.approx_count_distinct("ts", rsd).cast("bigint").alias("probes"),
-        F.approx_count_distinct(F.when(directed, F.col("ts")), rsd).cast("bigint").alias("directed"),
-        F.approx_count_distinct(F.when(broadcast, F.col("ts")), rsd).cast("bigint").alias("broadcast"),
-        F.approx_count_distinct(F.when(directed, F.col("ssid")), rsd).cast("bigint").alias("ssids"),
+        approx_distinct(F.col("mac"), rsd).alias("devices"),
+        approx_distinct(F.when(directed, F.col("mac")), rsd).alias("pnls"),
+        approx_distinct(_micros("ts"), rsd).alias("probes"),
+        approx_distinct(F.when(directed, _micros("ts")), rsd).alias("directed"),
+        approx_distinct(F.when(broadcast, _micros("ts")), rsd).alias("broadcast"),
+        approx_distinct(F.when(directed, F.col("ssid")), rsd).alias("ssids"),
         F.count_if(directed | broadcast).cast("bigint").alias("exact_probes"),
         F.count_if(directed).cast("bigint").alias("exact_directed"),
         F.count_if(broadcast).cast("bigint").alias("exact_broadcast"),
