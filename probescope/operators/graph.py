@@ -5,9 +5,9 @@ probe.  Names may be text (broker lines) or raw bytes (captures); every
 operator here works on either, and sorts compare bytes.
 
 Popular names make pairs quadratically: a name revealed by ``k`` devices
-puts ``k(k-1)/2`` pairs on one join key.  The pair joins therefore salt each
-name's edges into ``ceil(k / salt_rows)`` sub-keys, so one name's pairs are
-spread over many tasks instead of one.
+puts ``k(k-1)/2`` pairs on one join key.  The pair joins therefore split a
+popular name's devices into blocks and join each pair of blocks under its
+own key, so one name's pairs are spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from probescope.operators.probes import PROBE_ROWS_CTE
 from probescope.session import stored
 
 DEFAULT_THRESHOLD = 0.3
-# Edges of one name handled per join sub-key in the pair joins.
-SALT_ROWS = 4096
+# Edges of one name per block in the pair joins: a join task pairs at most
+# about BLOCK_ROWS squared rows of one name.
+BLOCK_ROWS = 1024
 # Slack when pruning link candidates, so rounding in a running sum never drops a link.
 _PRUNE_SLACK = 1e-9
 
@@ -114,41 +115,48 @@ def weighted_edges(probes: DataFrame) -> DataFrame:
     return weighted_edges_of(device_ssid_edges(probes))
 
 
-def _salted_pairs(weighted: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
+def _block_pairs(weighted: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All (mac_a, mac_b, ssid, popularity) with mac_a < mac_b sharing ssid.
 
-    The left side is split by a hash of the MAC into ``ceil(popularity /
-    salt_rows)`` buckets per name and the right side is copied to each bucket,
-    so each pair is produced exactly once and a name's pairs spread over
-    that many tasks.
+    A name named by ``p`` devices is split by a hash of the MAC into ``k =
+    ceil(p / block_rows)`` blocks, and each pair of blocks ``i <= j`` becomes
+    its own join key ``(ssid, i, j)``: an edge of block ``b`` is copied to
+    the keys ``(b, j)`` for ``j >= b`` on the left and ``(i, b)`` for ``i <=
+    b`` on the right.  Every pair of devices meets under exactly one key, a
+    task pairs at most about ``block_rows`` squared rows, and each edge is
+    copied ``k + 1`` times in all, so even a network named by a third of all
+    devices is spread over ``k(k+1)/2`` tasks.
     """
-    salts = F.greatest(F.lit(1), F.ceil(F.col("popularity") / F.lit(salt_rows))).cast("int")
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("popularity") / F.lit(block_rows))).cast("int")
+    block = F.pmod(F.xxhash64("mac"), blocks).cast("int")
     left = weighted.select(
-        F.col("mac").alias("mac_a"), "ssid", "popularity",
-        F.pmod(F.xxhash64("mac"), salts).cast("int").alias("_salt"))
+        F.col("mac").alias("_mac_l"), "ssid", "popularity", block.alias("_i"),
+        F.explode(F.sequence(block, blocks - 1)).alias("_j"))
     right = weighted.select(
-        F.col("mac").alias("mac_b"), F.col("ssid").alias("_ssid_b"),
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt_b"))
-    cond = ((F.col("ssid") == F.col("_ssid_b")) & (F.col("_salt") == F.col("_salt_b"))
-            & (F.col("mac_a") < F.col("mac_b")))
-    return left.join(right, cond).select("mac_a", "mac_b", "ssid", "popularity")
+        F.col("mac").alias("_mac_r"), F.col("ssid").alias("_ssid_r"), block.alias("_j_r"),
+        F.explode(F.sequence(F.lit(0), block)).alias("_i_r"))
+    cond = ((F.col("ssid") == F.col("_ssid_r")) & (F.col("_i") == F.col("_i_r")) & (F.col("_j") == F.col("_j_r"))
+            & ((F.col("_i") < F.col("_j")) | (F.col("_mac_l") < F.col("_mac_r"))))
+    return left.join(right, cond).select(
+        F.least("_mac_l", "_mac_r").alias("mac_a"), F.greatest("_mac_l", "_mac_r").alias("mac_b"),
+        "ssid", "popularity")
 
 
-def shared_ssid_pairs_of(edges: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
+def shared_ssid_pairs_of(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Unordered device pairs sharing at least one name, with the sorted shared names."""
-    pairs = _salted_pairs(weighted_edges_of(edges), salt_rows)
+    pairs = _block_pairs(weighted_edges_of(edges), block_rows)
     return (pairs.groupBy("mac_a", "mac_b")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_common"),
                  F.sort_array(F.collect_list("ssid")).alias("common")))
 
 
-def shared_ssid_pairs(probes: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
+def shared_ssid_pairs(probes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every pair of devices that revealed a common network, with the names they share."""
-    return shared_ssid_pairs_of(device_ssid_edges(probes), salt_rows)
+    return shared_ssid_pairs_of(device_ssid_edges(probes), block_rows)
 
 
 def social_links_of(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                    salt_rows: int = SALT_ROWS) -> DataFrame:
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Adamic-Adar links over (mac, ssid) edges: score = sum of 1 / log2(popularity).
 
     Exact, without enumerating every sharing pair.  Order each device's
@@ -174,7 +182,7 @@ def social_links_of(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     kept = (weighted.withColumn("_rest", F.sum("_w").over(later_first))
             .where(F.col("_rest") >= F.lit(threshold - _PRUNE_SLACK))
             .select("mac", "ssid", "popularity"))
-    candidates = _salted_pairs(kept, salt_rows).select("mac_a", "mac_b").distinct()
+    candidates = _block_pairs(kept, block_rows).select("mac_a", "mac_b").distinct()
     side_a = weighted.select(F.col("mac").alias("mac_a"), "ssid", "popularity", "_w")
     side_b = weighted.select(F.col("mac").alias("mac_b"), "ssid")
     common = (candidates.join(side_a, "mac_a")
@@ -190,9 +198,9 @@ def social_links_of(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD,
 
 
 def social_links(probes: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                 salt_rows: int = SALT_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Adamic-Adar links between devices of a probe table."""
-    return social_links_of(device_ssid_edges(probes), threshold, salt_rows)
+    return social_links_of(device_ssid_edges(probes), threshold, block_rows)
 
 
 def count_links(links: DataFrame) -> DataFrame:

@@ -43,11 +43,11 @@ def real_edges(spark, tables_root):
     return df, rows
 
 
-@pytest.mark.parametrize("salt_rows", [graph.SALT_ROWS, 3])
-def test_links_equal_brute_force(spark, real_edges, salt_rows):
+@pytest.mark.parametrize("block_rows", [graph.BLOCK_ROWS, 3])
+def test_links_equal_brute_force(spark, real_edges, block_rows):
     df, rows = real_edges
     _, want = brute_force(rows, 0.3)
-    got = {(r["mac_a"], r["mac_b"]): r["score"] for r in graph.social_links_of(df, 0.3, salt_rows).collect()}
+    got = {(r["mac_a"], r["mac_b"]): r["score"] for r in graph.social_links_of(df, 0.3, block_rows).collect()}
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-12)
@@ -65,7 +65,7 @@ def test_shared_pairs_equal_brute_force(spark, real_edges):
     df, rows = real_edges
     pairs, _ = brute_force(rows, 0.3)
     got = {(r["mac_a"], r["mac_b"]): (r["n_common"], r["common"])
-           for r in graph.shared_ssid_pairs_of(df, salt_rows=5).collect()}
+           for r in graph.shared_ssid_pairs_of(df, block_rows=5).collect()}
     assert got == {k: (len(v), v) for k, v in pairs.items()}
 
 
