@@ -256,3 +256,29 @@ SELECT count(*) AS n FROM (
 SHARED_SSID_PAIR_COUNT_SQL = f"""{_LINK_PAIRS}
 SELECT count(*) AS n FROM (
     SELECT DISTINCT a.mac_x, b.mac_x FROM w a JOIN w b ON a.ssid_x = b.ssid_x AND a.mac_x::BLOB < b.mac_x::BLOB)"""
+
+PREFERRED_NETWORKS_SQL = f"""WITH {PROBE_ROWS_CTE}
+SELECT try(decode(mac_x::BLOB)) AS mac,
+       list_transform(list_sort(coalesce(list(DISTINCT ssid_x::BLOB) FILTER (WHERE kind = 'directed'),
+                                         []::BLOB[])), lambda x: try(decode(x))) AS ssids
+FROM probes_x WHERE mac_x IS NOT NULL GROUP BY mac_x"""
+
+DEVICES_BY_SSID_SQL = f"""{_EDGES}
+SELECT try(decode(ssid_x::BLOB)) AS ssid, list_transform(list_sort(list(mac_x::BLOB)), lambda x: try(decode(x))) AS macs
+FROM e GROUP BY ssid_x"""
+
+SHARED_SSID_PAIRS_SQL = f"""{_LINK_PAIRS}
+SELECT try(decode(a.mac_x::BLOB)) AS mac_a, try(decode(b.mac_x::BLOB)) AS mac_b, count(*) AS n_common,
+       list_transform(list_sort(list(a.ssid_x::BLOB)), lambda x: try(decode(x))) AS common
+FROM w a JOIN w b ON a.ssid_x = b.ssid_x AND a.mac_x::BLOB < b.mac_x::BLOB
+GROUP BY a.mac_x, b.mac_x"""
+
+SOCIAL_LINKS_SQL = f"""{_LINK_PAIRS}
+SELECT try(decode(a.mac_x::BLOB)) AS mac_a, try(decode(b.mac_x::BLOB)) AS mac_b, count(*) AS n_common,
+       sum(1.0 / log2(a.popularity)) AS score,
+       list_transform(list_sort(list(struct_pack(k := a.ssid_x::BLOB, p := a.popularity))),
+                      lambda x: struct_pack(ssid := try(decode(x.k)), popularity := x.p)) AS common
+FROM w a JOIN w b ON a.ssid_x = b.ssid_x AND a.mac_x::BLOB < b.mac_x::BLOB
+WHERE a.popularity >= 2
+GROUP BY a.mac_x, b.mac_x
+HAVING sum(1.0 / log2(a.popularity)) >= 0.3"""

@@ -57,4 +57,8 @@ TEXT_ORACLE_SQL: dict[str, str] = {
     "ssid_popularity": graph.SSID_POPULARITY_SQL,
     "pnl_length": graph.PNL_LENGTH_SQL,
     "weighted_edges": graph.WEIGHTED_EDGES_SQL,
+    "preferred_networks": graph.PREFERRED_NETWORKS_SQL,
+    "devices_by_ssid": graph.DEVICES_BY_SSID_SQL,
+    "shared_ssid_pairs": graph.SHARED_SSID_PAIRS_SQL,
+    "social_links": graph.SOCIAL_LINKS_SQL,
 }

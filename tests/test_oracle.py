@@ -37,6 +37,8 @@ def norm(v, text=False):
         return None
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, text) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x, text) for x in v.values())
     return v
 
 
