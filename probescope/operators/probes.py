@@ -104,6 +104,34 @@ def vendor_or_unknown(vendor: Column | str = "vendor") -> Column:
     return F.coalesce(col, F.lit(C.UNKNOWN_VENDOR))
 
 
+_QUOTED_SCHEMA = "ts string, mac string, ssid string, vendor string, kind string"
+# Keep names' leading and trailing spaces and tabs (the CSV writer trims them by default).
+_CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "true"}
+
+
+def encode_quoted_probe_lines(probes: DataFrame) -> DataFrame:
+    """CSV-quoted lines ``ts,mac,ssid,vendor,kind`` that keep commas and quotes in names.
+
+    The positional format shifts fields when a name holds a comma; quoting
+    keeps the name whole, and ``kind`` travels with it because a CSV reader
+    reads an empty field as null.  Names pass through Java strings here, so
+    this form is for names that are valid UTF-8.
+    """
+    row = F.struct(C.timestamp_to_epoch_text(F.col("ts")).alias("ts"), "mac", "ssid", "vendor", "kind")
+    return probes.select(*RECORD_KEY, F.to_csv(row, _CSV_OPTIONS).cast("binary").alias("value"))
+
+
+def parse_quoted_probe_lines(records: DataFrame) -> DataFrame:
+    """Probe rows from CSV-quoted lines written by ``encode_quoted_probe_lines``."""
+    parsed = (records.where(F.col("value").isNotNull())
+              .select(*RECORD_KEY, F.from_csv(F.col("value").cast("string"), _QUOTED_SCHEMA,
+                                              _CSV_OPTIONS).alias("r")))
+    ssid = F.when((F.col("r.kind") == C.BROADCAST) & F.col("r.ssid").isNull(), F.lit("")).otherwise(F.col("r.ssid"))
+    return parsed.select(*RECORD_KEY, C.epoch_text_to_timestamp(F.col("r.ts")).alias("ts"),
+                         F.col("r.mac").alias("mac"), ssid.alias("ssid"), F.col("r.vendor").alias("vendor"),
+                         F.col("r.kind").alias("kind"))
+
+
 def encode_probe_lines(probes: DataFrame, fields: int = 4) -> DataFrame:
     """Wire lines ``ts,mac,name,vendor``, the inverse of parsing.
 

@@ -49,3 +49,17 @@ def test_query_view_sort_and_union(spark):
     assert [r["bucket"] for r in sort_report(buckets, "bucket").collect()] == ["9", "10", "100"]
     a = spark.createDataFrame([("f", 1)], "capture_file string, packet_no bigint")
     assert union_captures(a, a).count() == 2
+
+
+def test_quoted_lines_keep_commas(spark):
+    # Made-up names with commas and quotes, which positional lines cannot carry.
+    lines = ['1.5,aabbcc000001,home,Acme', "2,aabbcc000002,,Bolt", "3,aabbcc000003,None,Core",
+             "4,aabbcc000004, \t,Core"]
+    parsed = P.parse_probe_lines(records(spark, lines))
+    tricky = parsed.withColumn("ssid", P.F.when(P.F.col("kind") == "directed", P.F.lit('home,"1"'))
+                               .otherwise(P.F.col("ssid")))
+    encoded = P.encode_quoted_probe_lines(tricky)
+    back = P.parse_quoted_probe_lines(encoded)
+    want = {r["kafka_offset"]: r.asDict() for r in tricky.collect()}
+    got = {r["kafka_offset"]: r.asDict() for r in back.collect()}
+    assert got == want
