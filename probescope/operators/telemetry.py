@@ -118,15 +118,14 @@ def telemetry_averages(series: DataFrame, start=None, end=None, interval: str =
 def recent_telemetry(series: DataFrame, as_of=None, days: int = 30, limit: int = 200) -> DataFrame:
     """The newest ``limit`` points per series in ``(as_of - days, as_of]``, ranked from 1.
 
-    ``as_of`` defaults to the latest ts in the table, joined in as a one-row
-    aggregate.  The ``rank <= limit`` filter over ``row_number`` is planned as
+    ``as_of`` defaults to the latest ts in the table, taken by a scalar
+    subquery.  The ``rank <= limit`` filter over ``row_number`` is planned as
     a per-task group limit before the shuffle, so a series with a large share
     of all points sends at most ``limit`` rows per task.
     """
     if as_of is None:
-        # A one-row aggregate, joined to every row on a constant key.
-        bound = series.agg(F.max("ts").alias("_as_of")).withColumn("_one", F.lit(1))
-        rows = series.withColumn("_one", F.lit(1)).join(F.broadcast(bound), "_one").drop("_one")
+        # A scalar subquery: computed once, no join.
+        rows = series.withColumn("_as_of", series.agg(F.max("ts")).scalar())
     else:
         rows = series.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
     rows = rows.where((F.col("ts") <= F.col("_as_of"))

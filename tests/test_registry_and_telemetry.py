@@ -98,3 +98,25 @@ def test_vendor_pct_rounds_half_even(spark):
     lines += [f"1,bb00000000{i:02d},{'net' if i < 3 else 'BROADCAST'},W" for i in range(8)]
     got = {r["vendor"]: r["pct"] for r in vendors.vendor_exposure(parse_probe_lines(records(spark, lines))).collect()}
     assert got == {"V": 62, "W": 38}
+
+
+def _append_line(folder, url, payload):
+    import os
+    with open(os.path.join(folder, f"{os.getpid()}.txt"), "a", encoding="utf-8") as out:
+        out.write(f"{url}\t{payload}\n")
+
+
+def test_post_payloads_with_injected_sender(spark, tmp_path):
+    import functools
+    import os
+    from probescope.sinks.telemetry import post_payloads, telemetry_url
+    folder = str(tmp_path)
+    payloads = spark.createDataFrame([('{"a":1}',), ('{"b":2}',), (None,)], "payload string").repartition(2)
+    url = telemetry_url("http://dashboard.invalid/", "made-up-token")
+    post_payloads(payloads, url=url, send=functools.partial(_append_line, folder))
+    lines = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            lines += f.read().splitlines()
+    assert sorted(lines) == [f"{url}\t{{\"a\":1}}", f"{url}\t{{\"b\":2}}"]
+    assert url == "http://dashboard.invalid/api/v1/made-up-token/telemetry"
