@@ -28,8 +28,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     """
     df = spark.read.parquet(table_path(root, name))
     if spread:
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
+        try:
+            parallelism = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            return df  # a session without RDD access (Spark Connect): read as it is
+        if splits < parallelism:
             df = df.repartition(parallelism)
     return df
 
