@@ -110,9 +110,20 @@ def weighted_edges_of(edges: DataFrame) -> DataFrame:
     return edges.join(popularity_of_edges(edges), "ssid").select("mac", "ssid", "popularity")
 
 
+def stored_edges(probes: DataFrame) -> DataFrame:
+    """The distinct edges of ``probes``, written once under the checkpoint folder.
+
+    The pair and link steps read the edges more than once (for popularity and
+    for each side of a join); reading a stored copy scans and parses the raw
+    probes a single time.  Edges are one row per distinct (device, name),
+    far fewer than probe rows.
+    """
+    return stored(device_ssid_edges(probes), "edges")
+
+
 def weighted_edges(probes: DataFrame) -> DataFrame:
     """Device-network edges with the popularity of their network."""
-    return weighted_edges_of(device_ssid_edges(probes))
+    return weighted_edges_of(stored_edges(probes))
 
 
 def _block_pairs(weighted: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -152,7 +163,7 @@ def shared_ssid_pairs_of(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
 
 def shared_ssid_pairs(probes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every pair of devices that revealed a common network, with the names they share."""
-    return shared_ssid_pairs_of(device_ssid_edges(probes), block_rows)
+    return shared_ssid_pairs_of(stored_edges(probes), block_rows)
 
 
 def social_links_of(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -200,7 +211,7 @@ def social_links_of(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD,
 def social_links(probes: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Adamic-Adar links between devices of a probe table."""
-    return social_links_of(device_ssid_edges(probes), threshold, block_rows)
+    return social_links_of(stored_edges(probes), threshold, block_rows)
 
 
 def count_links(links: DataFrame) -> DataFrame:

@@ -407,8 +407,7 @@ def capture_vendor_exposure_report_job(spark: SparkSession, root: str) -> DataFr
 def capture_social_links_job(spark: SparkSession, root: str) -> DataFrame:
     """Links between captured devices, with the link report and its total."""
     folder = run_folder(spark, "capture_social_links")
-    edges = graph.device_ssid_edges(frames.probe_requests(_packets(spark, root)))
-    links = _stored(spark, graph.social_links_of(edges), "capture_links")
+    links = _stored(spark, graph.social_links(frames.probe_requests(_packets(spark, root))), "capture_links")
     reports.write_link_report(graph.link_report_rows(links), f"{folder}/report")
     reports.write_report(graph.count_links(links), f"{folder}/total", ["Total_Links"])
     return links
