@@ -33,7 +33,10 @@ BLANK_CHARS = " \t\n\x0b\x0c\r"
 # Hex text of a name made only of the blank bytes above (or of nothing); every
 # alternative is two hex digits, so matches stay aligned on byte boundaries.
 _BLANK_HEX = "^(20|09|0A|0B|0C|0D)*$"
-_EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?$"
+# ``\z`` rather than ``$``: a Java ``$`` also matches before a trailing newline.
+_EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?\z"
+# First microsecond after 9999-12-31 23:59:59.999999, the end of the timestamp range.
+_END_OF_TIME_US = 253_402_300_800_000_000
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -54,13 +57,13 @@ def epoch_text_to_timestamp(text: Column) -> Column:
     """Epoch seconds written as digits with up to six decimals, to a timestamp.
 
     Exact to the microsecond; any other text (empty, ``nan``, signs, letters,
-    spaces) gives null, as does a value beyond the timestamp range.
+    spaces, a trailing newline) gives null, as does a time after the year 9999.
     """
     whole = F.substring_index(text, ".", 1)
     frac = F.rpad(F.substring(text, F.octet_length(whole) + 2, 6), 6, "0")
     seconds = whole.try_cast("bigint")
     micros = F.try_add(F.try_multiply(seconds, F.lit(_MICROS_PER_SECOND)), frac.try_cast("bigint"))
-    return F.when(text.rlike(_EPOCH_TEXT), F.timestamp_micros(micros))
+    return F.when(text.rlike(_EPOCH_TEXT) & (micros < F.lit(_END_OF_TIME_US)), F.timestamp_micros(micros))
 
 
 def timestamp_to_epoch_text(ts: Column) -> Column:

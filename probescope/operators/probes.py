@@ -23,7 +23,7 @@ from probescope.sources.broker import probe_records
 
 PROBE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "ts", "mac", "ssid", "vendor", "kind")
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
-_MAC_TEXT = "^[0-9a-f]{12}$"
+_MAC_TEXT = r"^[0-9a-f]{12}\z"
 
 
 def _line_fields(records: DataFrame, *keep: str) -> DataFrame:
@@ -239,6 +239,7 @@ probe_text AS (
 ), probes_x AS (
     SELECT topic, kafka_partition, kafka_offset,
            CASE WHEN regexp_full_match(f1, '[0-9]+(\.[0-9]{1,6})?')
+                     AND TRY_CAST(split_part(f1, '.', 1) AS BIGINT) < 253402300800
                 THEN make_timestamp(TRY_CAST(split_part(f1, '.', 1) AS BIGINT) * 1000000
                      + CAST(rpad(CASE WHEN split_part(f1, '.', 2) = '' THEN '0' ELSE split_part(f1, '.', 2) END,
                                  6, '0') AS BIGINT)) END AS ts,
@@ -263,7 +264,9 @@ MALFORMED_PROBE_LINES_SQL = r"""
 SELECT topic, kafka_partition, kafka_offset, value,
        CASE WHEN value IS NULL THEN 'tombstone'
             WHEN length(value::VARCHAR) - length(replace(value::VARCHAR, ',', '')) < 2 THEN 'fields'
-            WHEN NOT regexp_full_match(split_part(value::VARCHAR, ',', 1), '[0-9]+(\.[0-9]{1,6})?') THEN 'ts'
+            WHEN NOT regexp_full_match(split_part(value::VARCHAR, ',', 1), '[0-9]+(\.[0-9]{1,6})?')
+                 OR NOT coalesce(TRY_CAST(split_part(split_part(value::VARCHAR, ',', 1), '.', 1) AS BIGINT)
+                                 < 253402300800, false) THEN 'ts'
             WHEN NOT regexp_full_match(split_part(value::VARCHAR, ',', 2), '[0-9a-f]{12}') THEN 'mac'
        END AS reason
 FROM probe_messages
@@ -271,6 +274,8 @@ WHERE topic IN ('probe-lines', 'probe-lines-legacy', 'probe-lines-keyed')
   AND (value IS NULL
        OR length(value::VARCHAR) - length(replace(value::VARCHAR, ',', '')) < 2
        OR NOT regexp_full_match(split_part(value::VARCHAR, ',', 1), '[0-9]+(\.[0-9]{1,6})?')
+       OR NOT coalesce(TRY_CAST(split_part(split_part(value::VARCHAR, ',', 1), '.', 1) AS BIGINT)
+                       < 253402300800, false)
        OR NOT regexp_full_match(split_part(value::VARCHAR, ',', 2), '[0-9a-f]{12}'))"""
 
 SUBSCRIBE_TOPICS_SQL = """

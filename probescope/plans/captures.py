@@ -9,7 +9,7 @@ from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, Struc
                                TimestampType)
 
 from probescope.functions import columns as C
-from probescope.operators import counts, graph, vendors
+from probescope.operators import counts, vendors
 from probescope.operators.frames import probe_requests, probe_requests_and_errors
 
 PROBE_TABLE_COLUMNS = ("capture_file", "packet_no", "dataset", "ts", "mac", "ssid", "kind", "vendor")

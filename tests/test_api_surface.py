@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from probescope.operators import probes as P
 from probescope.sinks.reports import sort_report
 from probescope.sources.broker import decode_records, subscribe_topics
@@ -56,8 +58,8 @@ def test_quoted_lines_keep_commas(spark):
     lines = ['1.5,aabbcc000001,home,Acme', "2,aabbcc000002,,Bolt", "3,aabbcc000003,None,Core",
              "4,aabbcc000004, \t,Core"]
     parsed = P.parse_probe_lines(records(spark, lines))
-    tricky = parsed.withColumn("ssid", P.F.when(P.F.col("kind") == "directed", P.F.lit('home,"1"'))
-                               .otherwise(P.F.col("ssid")))
+    tricky = parsed.withColumn("ssid", F.when(F.col("kind") == "directed", F.lit('home,"1"'))
+                               .otherwise(F.col("ssid")))
     encoded = P.encode_quoted_probe_lines(tricky)
     back = P.parse_quoted_probe_lines(encoded)
     want = {r["kafka_offset"]: r.asDict() for r in tricky.collect()}

@@ -40,13 +40,14 @@ def test_invalid_utf8_name_keeps_its_bytes(spark):
 
 def test_timestamp_rule(spark):
     texts = ["1772873857.123456", "1772873857", "0.5", "1772873857.1", "", "nan", "-", "12a",
-             " 12", "12.", "12.1234567", "-5", "1e9"]
+             " 12", "12.", "12.1234567", "-5", "1e9", "12\n", "253402300800", "99999999999999999999"]
     out = _parse(spark, [f"{t},aabbcc000001,x" for t in texts])
     got = {t: r["ts"] for t, r in zip(texts, out)}
     assert got["1772873857.123456"].microsecond == 123456
     assert got["1772873857.1"].microsecond == 100000
     assert got["0.5"] is not None and got["1772873857"] is not None
-    for bad in ["", "nan", "-", "12a", " 12", "12.", "12.1234567", "-5", "1e9"]:
+    for bad in ["", "nan", "-", "12a", " 12", "12.", "12.1234567", "-5", "1e9", "12\n", "253402300800",
+                "99999999999999999999"]:
         assert got[bad] is None, bad
 
 
