@@ -35,6 +35,7 @@ def write_report(df: DataFrame, path: str, header: Sequence[str] | None = None,
     (out.write.mode("overwrite")
      .option("header", True)
      .option("emptyValue", "")
+     .option("escape", '"')  # double embedded quotes (RFC 4180) instead of backslash-escaping them
      .csv(path))
 
 
