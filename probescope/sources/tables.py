@@ -55,7 +55,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    """Whether ``path`` is a single file, asked of the Hadoop file system the session uses."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    except Exception:
+        import os  # a session without JVM access: local paths only
+        return os.path.isfile(path)
