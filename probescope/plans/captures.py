@@ -106,6 +106,14 @@ def histograms_by_dataset(probes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pnl_hist, pop_hist
 
 
+def write_histograms_by_dataset(histogram: DataFrame, bucket: str, header, path: str) -> None:
+    """One CSV report per site (``dataset=<site>`` folders), rows ascending by bucket, with a header."""
+    columns = [c for c in histogram.columns if c != "dataset"]
+    named = histogram.select("dataset", *[F.col(c).alias(h) for c, h in zip(columns, header)])
+    (named.repartition("dataset").sortWithinPartitions("dataset", header[columns.index(bucket)])
+     .write.mode("overwrite").partitionBy("dataset").option("header", True).csv(path))
+
+
 def replay_lines(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     """Capture probes as wire lines in event-time order, numbered ``seq`` from 1.
 

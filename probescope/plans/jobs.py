@@ -376,10 +376,8 @@ def capture_statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
     stats = _stored(spark, captures.statistics_by_dataset(cp), "capture_statistics")
     reports.write_summary_report(reports.summary_report_rows(stats), f"{folder}/summary")
     pnl_hist, pop_hist = captures.histograms_by_dataset(cp)
-    (pnl_hist.repartition("dataset").sortWithinPartitions("dataset", "length")
-     .write.mode("overwrite").partitionBy("dataset").option("header", True).csv(f"{folder}/pnl_length"))
-    (pop_hist.repartition("dataset").sortWithinPartitions("dataset", "devices")
-     .write.mode("overwrite").partitionBy("dataset").option("header", True).csv(f"{folder}/popularity"))
+    captures.write_histograms_by_dataset(pnl_hist, "length", reports.PNL_LENGTH_HEADER, f"{folder}/pnl_length")
+    captures.write_histograms_by_dataset(pop_hist, "devices", reports.POPULARITY_HEADER, f"{folder}/popularity")
     return stats
 
 

@@ -66,3 +66,24 @@ def test_replay_numbering_matches_a_global_ranking(spark, stored_probes):
     wrong = joined.where((F.substring_index(line, ",", 1) != timestamp_to_epoch_text(F.col("ts")))
                          | (F.substring_index(F.substring_index(line, ",", 2), ",", -1) != F.col("mac")))
     assert wrong.count() == 0
+
+
+def test_site_histogram_reports(spark, stored_probes, tmp_path):
+    import csv
+    import glob
+    from probescope.plans import reports
+    _, _, table = stored_probes
+    pnl, pop = captures.histograms_by_dataset(table)
+    path = str(tmp_path / "pnl")
+    captures.write_histograms_by_dataset(pnl, "length", reports.PNL_LENGTH_HEADER, path)
+    files = glob.glob(f"{path}/dataset=*/*.csv")
+    assert files
+    for name in files:
+        with open(name, newline="") as f:
+            rows = list(csv.reader(f))
+        assert rows[0] == list(reports.PNL_LENGTH_HEADER)
+        buckets = [int(r[0]) for r in rows[1:]]
+        assert buckets == sorted(buckets)
+    total = sum(r["devices"] for r in pnl.collect())
+    exposing = table.where("kind = 'directed'").select("dataset", "mac").distinct().count()
+    assert total == exposing
