@@ -12,10 +12,11 @@ Output goes through ``foreachBatch``:
 * keyed running counts run in update mode and write each batch's changed
   rows to a change log (one folder per batch id, rewritten on replay), from
   which the current state is the latest row per key;
-* histograms are aggregates of an aggregate, which a single streaming query
-  cannot express; the per-key counts run in complete mode and each batch
-  regroups that snapshot into buckets and replaces the previous histogram,
-  so old snapshots are never added up and emptied buckets disappear;
+* histograms are aggregates of an aggregate, which a single streaming
+  aggregation cannot express; a keyed state step turns each batch into the
+  keys whose count changed, with old and new count, and each batch moves
+  those keys between buckets of the previous histogram, so old snapshots
+  are never added up and emptied buckets disappear;
 * dashboard payloads of each batch are posted (or written to an outbox).
 """
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probescope.functions import columns as C
-from probescope.operators import counts, graph, telemetry
+from probescope.operators import counts, telemetry
 from probescope.operators.probes import parse_probe_lines, vendor_or_unknown
 from probescope.operators.vendors import with_vendor
 from probescope.sinks import changelog
@@ -109,6 +110,28 @@ def pnl_length_frame(probes: DataFrame) -> DataFrame:
     return _edges(probes).groupBy("mac").agg(F.count(F.lit(1)).cast("bigint").alias("length"))
 
 
+def _count_changes(key, batches, state):
+    """State step: a key's running count, emitted as (key, old, new) when it grows."""
+    import pandas as pd
+    old = state.get[0] if state.exists else 0
+    new = old + sum(len(batch) for batch in batches)
+    state.update((new,))
+    yield pd.DataFrame({"_key": [key[0]], "old": [old], "new": [new]})
+
+
+def count_changes_frame(pairs: DataFrame, key: str) -> DataFrame:
+    """For distinct ``(key, member)`` pairs, each key whose count changed: ``(_key, old, new)``.
+
+    Keys travel as bytes, so names that are not valid UTF-8 keep their bytes.
+    The state per key is one number; the distinct pairs live in the dedup
+    state before it.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    keyed = pairs.select(F.col(key).cast("binary").alias("_key"))
+    return keyed.groupBy("_key").applyInPandasWithState(
+        _count_changes, "_key binary, old long, new long", "n long", "update", GroupStateTimeout.NoTimeout)
+
+
 # Jobs.
 
 def live_counters(records: DataFrame, out: str, checkpoint: str, delivery: Delivery | None = None,
@@ -211,32 +234,63 @@ def live_pnl_length_relay(records: DataFrame, topic: str, checkpoint: str, serve
     return _relay_job(frame, "mac", "length", topic, checkpoint, servers, trigger)
 
 
-def _histogram_job(frame: DataFrame, to_histogram, to_payloads, out: str, checkpoint: str,
+def _previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The snapshot written by the latest batch before ``batch_id``, or no rows."""
+    try:
+        log = spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    earlier = log.where(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).scalar()
+    return earlier.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def _histogram_job(changes: DataFrame, bucket: str, frequency: str, to_payloads, out: str, checkpoint: str,
                    delivery: Delivery | None, trigger: dict | None) -> StreamingQuery:
+    """Keep a histogram of per-key counts from each batch's (old, new) count changes.
+
+    A key whose count moves from ``old`` to ``new`` takes one from bucket
+    ``old`` and adds one to bucket ``new``; those deltas are added to the
+    previous snapshot, so a batch costs time in proportion to the keys it
+    changed.  Buckets that reach zero are dropped from the snapshot and
+    posted with a zero so that a latest-value dashboard clears them.
+    """
     delivery = delivery or Delivery()
+    schema = f"{bucket} bigint, {frequency} bigint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hist = to_histogram(batch).persist()
-        changelog.write_batch(hist, out, batch_id)
-        delivery.post(to_payloads(hist), batch_id)
-        hist.unpersist()
-
-    return start_stream(frame, process, checkpoint, "complete", trigger)
+        spark = batch.sparkSession
+        moves = batch.select(F.explode(F.array(
+            F.struct(F.col("new").alias("_bucket"), F.lit(1).alias("_delta")),
+            F.struct(F.col("old").alias("_bucket"), F.lit(-1).alias("_delta")))).alias("_m")).select("_m.*")
+        delta = (moves.where(F.col("_bucket") > 0)
+                 .groupBy(F.col("_bucket").alias(bucket)).agg(F.sum("_delta").alias("_delta")))
+        previous = _previous_snapshot(spark, out, batch_id, schema)
+        merged = (previous.join(delta, bucket, "full_outer")
+                  .select(F.col(bucket).cast("bigint").alias(bucket),
+                          (F.coalesce(F.col(frequency), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
+                          .cast("bigint").alias(frequency))
+                  .persist())
+        changelog.write_batch(merged.where(F.col(frequency) > 0).repartition(1), out, batch_id)
+        delivery.post(to_payloads(merged.join(delta.select(bucket), bucket, "left_semi")), batch_id)
+        merged.unpersist()
+
+    return start_stream(changes, process, checkpoint, "update", trigger)
 
 
 def live_popularity_histogram(records: DataFrame, out: str, checkpoint: str,
                               delivery: Delivery | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Popularity histogram kept current: each batch replaces the previous snapshot."""
-    frame = ssid_popularity_frame(parse_probe_lines(records))
-    return _histogram_job(frame, graph.popularity_histogram_of, telemetry.popularity_payloads,
+    """Popularity histogram kept current from each batch's changes in network popularity."""
+    edges = _edges(parse_probe_lines(records))
+    return _histogram_job(count_changes_frame(edges, "ssid"), "devices", "ssids", telemetry.popularity_payloads,
                           out, checkpoint, delivery, trigger)
 
 
 def live_pnl_length_histogram(records: DataFrame, out: str, checkpoint: str,
                               delivery: Delivery | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """PNL-length histogram kept current: each batch replaces the previous snapshot."""
-    frame = pnl_length_frame(parse_probe_lines(records))
-    return _histogram_job(frame, graph.pnl_length_histogram_of, telemetry.pnl_length_payloads,
+    """PNL-length histogram kept current from each batch's changes in list length."""
+    edges = _edges(parse_probe_lines(records))
+    return _histogram_job(count_changes_frame(edges, "mac"), "length", "devices", telemetry.pnl_length_payloads,
                           out, checkpoint, delivery, trigger)
 
 
