@@ -1,4 +1,9 @@
-"""Published report layouts: the statistics table, vendor exposure, graph table and links."""
+"""Published report layouts: the statistics table, vendor exposure, graph table and links.
+
+Reports with a proven small size (one row, one row per site, histogram
+buckets) are written as one CSV file; the vendor and link reports grow with
+the data and are written by all tasks, one CSV part per task with its header.
+"""
 
 from __future__ import annotations
 
@@ -55,11 +60,13 @@ def write_graph_report(stats: DataFrame, path: str) -> None:
 
 
 def write_vendor_report(per_vendor: DataFrame, path: str) -> None:
-    write_report(per_vendor.select("vendor", "devices"), path, VENDOR_HEADER)
+    """Vendor report, written by every task: vendor text comes from the data and its variety is unbounded."""
+    write_report(per_vendor.select("vendor", "devices"), path, VENDOR_HEADER, single_file=False)
 
 
 def write_vendor_exposure_report(rows: DataFrame, path: str) -> None:
-    write_report(rows, path, VENDOR_EXPOSURE_HEADER)
+    """Vendor exposure report, written by every task (see ``write_vendor_report``)."""
+    write_report(rows, path, VENDOR_EXPOSURE_HEADER, single_file=False)
 
 
 def write_popularity_report(histogram: DataFrame, path: str) -> None:

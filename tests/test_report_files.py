@@ -30,9 +30,8 @@ def test_report_header_and_overwrite(spark, tmp_path):
     reports.write_vendor_report(per_vendor, path)
     reports.write_vendor_report(per_vendor.limit(1), path)
     files = read_csv_rows(path)
-    assert len(files) == 1
-    assert files[0][0] == ["Vendors", "Number_of_Devices"]
-    assert len(files[0]) == 2
+    assert all(f[0] == ["Vendors", "Number_of_Devices"] for f in files)
+    assert sum(len(f) - 1 for f in files) == 1
 
 
 def test_histogram_report_is_sorted(spark, tmp_path):
