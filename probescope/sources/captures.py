@@ -26,6 +26,23 @@ def read_captures(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return files.select("path", "content").mapInArrow(FR.pcap_batches, FR.PACKET_DDL)
 
 
+def stream_captures(spark: SparkSession, folder: str, glob: str = "*.pcap",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Packets of capture files as they land in ``folder``, as a stream.
+
+    Each new file is read whole by one task, like the batch reader; a file is
+    picked up once and must be complete when it appears (write it elsewhere
+    and move it in).
+    """
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length bigint, content binary")
+              .option("pathGlobFilter", glob))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(folder)
+    return files.select("path", "content").mapInArrow(FR.pcap_batches, FR.PACKET_DDL)
+
+
 def union_captures(*packets: DataFrame) -> DataFrame:
     """Several captures as one dataset, duplicates kept."""
     if not packets:

@@ -160,3 +160,20 @@ def test_replay_lines_order_and_text(spark):
     assert got[1].endswith(b",aabbcc000002,None,Unknown")
     assert got[2].endswith(b",aabbcc000001,home,Acme")
     assert got[3].endswith(b",caf\xe9,X")
+
+
+def test_stream_captures(spark, scratch):
+    from probescope.sources.captures import stream_captures
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.pcap"), "wb") as f:
+        f.write(_pcap("little", [(1772866800, 1, CASES["named"]), (1772866801, 2, CASES["data"])]))
+    with open(os.path.join(folder, "b.pcap"), "wb") as f:
+        f.write(_pcap("big", [(1772866803, 3, CASES["zero_length"])]))
+    out = os.path.join(scratch, "probes")
+    stream = frames.probe_requests(stream_captures(spark, folder, max_files_per_trigger=1))
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ck"))
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    got = sorted((r["capture_file"], r["packet_no"], r["kind"]) for r in spark.read.parquet(out).collect())
+    assert got == [("a.pcap", 0, "directed"), ("b.pcap", 0, "broadcast")]
