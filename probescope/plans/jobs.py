@@ -88,64 +88,79 @@ def malformed_probe_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def directed_probes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probes that named a network."""
     return probes.directed_probes(_probes(spark, root))
 
 
 def broadcast_probes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probes with a blank name or the BROADCAST marker."""
     return probes.broadcast_probes(_probes(spark, root))
 
 
 def valid_probes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probes that carried a name element (directed and broadcast)."""
     return probes.valid_probes(_probes(spark, root))
 
 
 def encode_probe_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probes written back as four-field wire lines."""
     return probes.encode_probe_lines(_probes(spark, root))
 
 
 def first_probes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 probes in event time, ranked."""
     return probes.first_probes(_probes(spark, root), 20)
 
 
 def probe_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Microseconds between consecutive probes of any device, in event time."""
     return probes.probe_gaps(_probes(spark, root))
 
 
 def probe_multiplicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of each identical (ts, mac, ssid) probe, exposing redeliveries and bursts."""
     return probes.probe_multiplicity(_probes(spark, root))
 
 
 def probes_per_device_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probe records per MAC."""
     return probes.probes_per_device(_probes(spark, root))
 
 
 def distinct_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct devices seen."""
     return probes.distinct_devices(_probes(spark, root))
 
 
 # Totals.
 
 def count_probes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Directed plus broadcast probes."""
     return counts.count_probes(_probes(spark, root))
 
 
 def count_directed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Directed probes."""
     return counts.count_directed(_probes(spark, root))
 
 
 def count_broadcast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Broadcast probes."""
     return counts.count_broadcast(_probes(spark, root))
 
 
 def count_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices of any kind."""
     return counts.count_devices(_probes(spark, root))
 
 
 def count_exposing_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that revealed at least one network."""
     return counts.count_exposing_devices(_probes(spark, root))
 
 
 def count_ssids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct network names revealed."""
     return counts.count_ssids(_probes(spark, root))
 
 
@@ -172,56 +187,69 @@ def graph_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices, as the live counter keeps it."""
     return counts.approx_devices(_probes(spark, root))
 
 
 def approx_exposing_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated devices that revealed a network."""
     return counts.approx_exposing_devices(_probes(spark, root))
 
 
 def approx_ssids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct revealed names."""
     return counts.approx_ssids(_probes(spark, root))
 
 
 def approx_probes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct probe timestamps, the live probe counter."""
     return counts.approx_probes(_probes(spark, root))
 
 
 def approx_directed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct timestamps of directed probes."""
     return counts.approx_directed(_probes(spark, root))
 
 
 def approx_broadcast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct timestamps of broadcast probes."""
     return counts.approx_broadcast(_probes(spark, root))
 
 
 def approx_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct device-network pairs."""
     return counts.approx_edges(_probes(spark, root))
 
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the documents' text split on single spaces, with counts."""
     return counts.word_count(tables.read_table(spark, root, tables.DOCUMENTS))
 
 
 # Vendors.
 
 def read_vendor_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor registry as one vendor per OUI."""
     return _registry(spark, root)
 
 
 def devices_per_vendor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices per vendor, Unknown included."""
     return vendors.devices_per_vendor(_probes(spark, root))
 
 
 def exposing_per_vendor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per vendor that revealed a network."""
     return vendors.exposing_per_vendor(_probes(spark, root))
 
 
 def vendor_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor: exposing devices, devices and the whole-number share."""
     return vendors.vendor_exposure(_probes(spark, root))
 
 
 def vendor_exposure_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor exposure report with percent signs, written as CSV."""
     rows = _stored(spark, reports.vendor_exposure_report_rows(vendors.vendor_exposure(_probes(spark, root))),
                    "vendor_exposure_report")
     reports.write_vendor_exposure_report(rows, f"{run_folder(spark, 'vendor_exposure_report')}/report")
@@ -229,6 +257,7 @@ def vendor_exposure_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probes_per_vendor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probe records per vendor."""
     return vendors.probes_per_vendor(_probes(spark, root))
 
 
@@ -240,38 +269,46 @@ def device_ssid_edges_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preferred_networks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's preferred network list."""
     return graph.preferred_networks(_probes(spark, root))
 
 
 def devices_by_ssid_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each revealed name, the devices that named it."""
     return graph.devices_by_ssid(_probes(spark, root))
 
 
 def ssid_popularity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices per revealed name."""
     return graph.ssid_popularity(_probes(spark, root))
 
 
 def pnl_length_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of revealed names per exposing device."""
     return graph.pnl_length(_probes(spark, root))
 
 
 def popularity_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Names per popularity value, also written as the popularity report."""
     hist = _stored(spark, graph.popularity_histogram(_probes(spark, root)), "popularity_histogram")
     reports.write_popularity_report(hist, f"{run_folder(spark, 'popularity_histogram')}/report")
     return hist
 
 
 def pnl_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per PNL length, also written as the PNL-length report."""
     hist = _stored(spark, graph.pnl_length_histogram(_probes(spark, root)), "pnl_length_histogram")
     reports.write_pnl_length_report(hist, f"{run_folder(spark, 'pnl_length_histogram')}/report")
     return hist
 
 
 def weighted_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Device-network edges with their network's popularity."""
     return graph.weighted_edges(_probes(spark, root))
 
 
 def shared_ssid_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Device pairs sharing at least one network, with the shared names."""
     return graph.shared_ssid_pairs(_probes(spark, root))
 
 
@@ -281,6 +318,7 @@ def social_links_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_links_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of Adamic-Adar links at 0.3."""
     return graph.count_links(graph.social_links(_probes(spark, root)))
 
 
@@ -297,15 +335,18 @@ def link_report_job(spark: SparkSession, root: str) -> DataFrame:
 # Telemetry payloads and series.
 
 def counter_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """The six dashboard counter messages from the exact summary."""
     return telemetry.counter_payloads(counts.dataset_summary(_probes(spark, root)))
 
 
 def vendor_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor distribution and exposure messages for the dashboard."""
     p = _probes(spark, root)
     return telemetry.vendor_payloads(vendors.devices_per_vendor(p), vendors.exposing_per_vendor(p))
 
 
 def histogram_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard messages for every bucket of both histograms."""
     p = _probes(spark, root)
     return telemetry.histogram_payloads(graph.popularity_histogram(p), graph.pnl_length_histogram(p))
 
@@ -318,18 +359,22 @@ def telemetry_post_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def telemetry_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard posts as (entity, ts, seq, key, value) points."""
     return _series(spark, root)
 
 
 def latest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest value of each counter per dashboard entity."""
     return telemetry.latest_telemetry(_series(spark, root))
 
 
 def telemetry_averages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean value per series and one-second bucket."""
     return telemetry.telemetry_averages(_series(spark, root))
 
 
 def recent_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest 200 points per series within 30 days of the latest post."""
     return telemetry.recent_telemetry(_series(spark, root))
 
 
@@ -342,6 +387,7 @@ def select_series_job(spark: SparkSession, root: str) -> DataFrame:
 # Captures.
 
 def decode_frames_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct capture packet decoded into frame fields, or flagged."""
     return frames.decode_frames(_packets(spark, root))
 
 
@@ -351,14 +397,17 @@ def undecodable_packets_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probe_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probe-request frames of the captures with device, name and kind."""
     return frames.probe_requests(_packets(spark, root))
 
 
 def with_vendor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Captured probe requests with the registry vendor of each MAC."""
     return vendors.with_vendor(frames.probe_requests(_packets(spark, root)), _registry(spark, root))
 
 
 def capture_span_job(spark: SparkSession, root: str) -> DataFrame:
+    """First and last packet time of the captures and the span between."""
     return counts.capture_span(_packets(spark, root))
 
 
@@ -382,12 +431,14 @@ def capture_statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_graph_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Graph size and degrees per capture site, written as the graph table."""
     stats = _stored(spark, captures.graph_stats_by_dataset(_capture_probes(spark, root)), "capture_graph_stats")
     reports.write_graph_report(stats, f"{run_folder(spark, 'capture_graph_report')}/report")
     return stats
 
 
 def capture_vendor_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct captured devices per vendor, written as the vendor report."""
     with_vendor = vendors.with_vendor(frames.probe_requests(_packets(spark, root)), _registry(spark, root))
     per_vendor = _stored(spark, vendors.devices_per_vendor(with_vendor), "capture_vendors")
     reports.write_vendor_report(per_vendor, f"{run_folder(spark, 'capture_vendor_report')}/report")
@@ -395,6 +446,7 @@ def capture_vendor_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_vendor_exposure_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-vendor exposure of captured devices, written as the exposure report."""
     with_vendor = vendors.with_vendor(frames.probe_requests(_packets(spark, root)), _registry(spark, root))
     rows = _stored(spark, reports.vendor_exposure_report_rows(vendors.vendor_exposure(with_vendor)),
                    "capture_vendor_exposure")
@@ -433,6 +485,7 @@ def _stream_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_counters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live dashboard counters over the probe stream, final state after a restart."""
     folder = run_folder(spark, "live_counters")
     delivery = live.Delivery(outbox=f"{folder}/outbox")
     _drain_twice(lambda: live.live_counters(_stream_records(spark, root), f"{folder}/state",
@@ -441,6 +494,7 @@ def live_counters_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_vendor_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live devices per vendor over the probe stream."""
     folder = run_folder(spark, "live_vendor_distribution")
     delivery = live.Delivery(outbox=f"{folder}/outbox")
     _drain_twice(lambda: live.live_vendor_distribution(_stream_records(spark, root), f"{folder}/state",
@@ -450,6 +504,7 @@ def live_vendor_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_vendor_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live exposing devices per vendor over the probe stream."""
     folder = run_folder(spark, "live_vendor_exposure")
     delivery = live.Delivery(outbox=f"{folder}/outbox")
     _drain_twice(lambda: live.live_vendor_exposure(_stream_records(spark, root), f"{folder}/state",
@@ -459,6 +514,7 @@ def live_vendor_exposure_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_ssid_popularity_relay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live network popularity relayed as keyed count records."""
     folder = run_folder(spark, "live_ssid_popularity_relay")
     _drain_twice(lambda: live.live_ssid_popularity_relay(_stream_records(spark, root), f"{folder}/topic",
                                                          f"{folder}/checkpoint",
@@ -467,6 +523,7 @@ def live_ssid_popularity_relay_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_pnl_length_relay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live PNL lengths relayed as keyed count records."""
     folder = run_folder(spark, "live_pnl_length_relay")
     _drain_twice(lambda: live.live_pnl_length_relay(_stream_records(spark, root), f"{folder}/topic",
                                                     f"{folder}/checkpoint", trigger={"availableNow": True}))
@@ -474,6 +531,7 @@ def live_pnl_length_relay_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_popularity_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live popularity histogram over the probe stream."""
     folder = run_folder(spark, "live_popularity_histogram")
     delivery = live.Delivery(outbox=f"{folder}/outbox")
     _drain_twice(lambda: live.live_popularity_histogram(_stream_records(spark, root), f"{folder}/state",
@@ -483,6 +541,7 @@ def live_popularity_histogram_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_pnl_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live PNL-length histogram over the probe stream."""
     folder = run_folder(spark, "live_pnl_length_histogram")
     delivery = live.Delivery(outbox=f"{folder}/outbox")
     _drain_twice(lambda: live.live_pnl_length_histogram(_stream_records(spark, root), f"{folder}/state",
@@ -492,6 +551,7 @@ def live_pnl_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_enriched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probe stream parsed and enriched with registry vendors into an appended table."""
     folder = run_folder(spark, "stream_enriched")
     registry = _registry(spark, root)
     _drain_twice(lambda: live.stream_enriched(_stream_records(spark, root), registry, f"{folder}/table",
@@ -500,6 +560,7 @@ def stream_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sql_view_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running network popularity queried through a temporary view with SQL."""
     folder = run_folder(spark, "stream_sql_view")
     _drain_twice(lambda: live.stream_sql_view(spark, _stream_records(spark, root), "running_ssid_popularity",
                                               f"{folder}/state", f"{folder}/checkpoint",
