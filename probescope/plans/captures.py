@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField, StructType,
@@ -11,6 +10,7 @@ from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, Struc
 from probescope.functions import columns as C
 from probescope.operators import counts, vendors
 from probescope.operators.frames import probe_requests, probe_requests_and_errors
+from probescope.session import stored
 
 PROBE_TABLE_COLUMNS = ("capture_file", "packet_no", "dataset", "ts", "mac", "ssid", "kind", "vendor")
 PROBE_TABLE_SCHEMA = StructType([
@@ -68,18 +68,17 @@ def capture_to_probes(spark: SparkSession, packets: DataFrame, catalogue: DataFr
                       table: str, quarantine: str) -> DataFrame:
     """Decode once, write the probe table and the quarantine of undecodable packets.
 
-    Returns the stored table.  The decoded rows are persisted between the two
-    writes so that packets are decoded a single time.
+    Returns the stored table.  The decoded rows (probe requests and errors
+    only, without packet bytes) are written once under the checkpoint folder
+    and both outputs are cut from that copy, so packets are decoded a single
+    time and a lost executor never sends the job back to decoding.
     """
-    decoded = probe_requests_and_errors(packets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (decoded.where(F.col("error").isNotNull())
-         .select("capture_file", "packet_no", F.col("error").alias("reason"))
-         .write.mode("overwrite").parquet(quarantine))
-        good = decoded.where(F.col("error").isNull()).drop("error")
-        write_probe_table(attach_capture_details(good, catalogue, oui_vendors), table)
-    finally:
-        decoded.unpersist()
+    decoded = stored(probe_requests_and_errors(packets), "decoded_captures")
+    (decoded.where(F.col("error").isNotNull())
+     .select("capture_file", "packet_no", F.col("error").alias("reason"))
+     .write.mode("overwrite").parquet(quarantine))
+    good = decoded.where(F.col("error").isNull()).drop("error")
+    write_probe_table(attach_capture_details(good, catalogue, oui_vendors), table)
     return read_probe_table(spark, table)
 
 

@@ -65,3 +65,13 @@ def test_quoted_lines_keep_commas(spark):
     want = {r["kafka_offset"]: r.asDict() for r in tricky.collect()}
     got = {r["kafka_offset"]: r.asDict() for r in back.collect()}
     assert got == want
+
+
+def test_field_helper_is_byte_exact(spark):
+    from probescope.functions.columns import field, field_count
+    df = spark.createDataFrame([(bytearray(b"a,b\xe9,,d"),), (bytearray(b"x"),)], "v binary")
+    line = F.col("v").cast("string")
+    rows = df.select(field_count(line).alias("n"), F.hex(field(line, 2).cast("binary")).alias("f2"),
+                     field(line, 3).alias("f3"), field(line, 5).alias("f5")).collect()
+    assert (rows[0]["n"], rows[0]["f2"], rows[0]["f3"], rows[0]["f5"]) == (4, "62E9", "", None)
+    assert (rows[1]["n"], rows[1]["f2"]) == (1, None)
