@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probescope.operators import counts, frames, graph, probes, telemetry, vendors
-from probescope.plans import captures, reports
+from probescope.plans import captures, probe_table, reports
 from probescope.session import run_folder, stored
 from probescope.sinks import changelog
 from probescope.sinks.telemetry import post_payloads
@@ -82,6 +82,13 @@ def parse_probe_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return _probes(spark, root)
 
 
+def probe_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The probe topics parsed once into a date-partitioned table, read back."""
+    path = f"{run_folder(spark, 'probe_table')}/probes"
+    probe_table.store_probe_lines(_records(spark, root), path)
+    return probe_table.probes_of(probe_table.read_probe_table(spark, path))
+
+
 def malformed_probe_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Probe records that cannot serve as probes, written to their own quarantine table."""
     return _stored(spark, probes.malformed_probe_lines(_records(spark, root)), "malformed_probe_lines")

@@ -48,6 +48,7 @@ ORACLE_SQL: dict[str, str] = {
 
 TEXT_ORACLE_SQL: dict[str, str] = {
     "parse_probe_lines": probes.PARSE_PROBE_LINES_SQL,
+    "probe_table": probes.PARSE_PROBE_LINES_SQL,
     "directed_probes": probes.DIRECTED_PROBES_SQL,
     "valid_probes": probes.VALID_PROBES_SQL,
     "probe_multiplicity": probes.PROBE_MULTIPLICITY_SQL,

@@ -75,3 +75,17 @@ def test_field_helper_is_byte_exact(spark):
                      field(line, 3).alias("f3"), field(line, 5).alias("f5")).collect()
     assert (rows[0]["n"], rows[0]["f2"], rows[0]["f3"], rows[0]["f5"]) == (4, "62E9", "", None)
     assert (rows[1]["n"], rows[1]["f2"]) == (1, None)
+
+
+def test_stored_probe_table_feeds_the_operators(spark, tables_root, tmp_path):
+    from probescope.operators import counts
+    from probescope.plans import probe_table
+    from probescope.sources.tables import read_table
+    records = read_table(spark, tables_root, "probe_messages")
+    path = str(tmp_path / "probes")
+    probe_table.store_probe_lines(records, path)
+    probe_table.store_probe_lines(records, path)
+    stored = probe_table.probes_of(probe_table.read_probe_table(spark, path))
+    parsed = P.parse_probe_lines(records)
+    assert stored.count() == parsed.count()
+    assert counts.dataset_summary(stored).first() == counts.dataset_summary(parsed).first()
