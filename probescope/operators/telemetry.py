@@ -186,3 +186,28 @@ SELECT_SERIES_SQL = f"""SELECT * FROM ({TELEMETRY_SERIES_SQL})
 WHERE regexp_full_match(entity, 'board-.*-counters')
   AND key IN ('dispositivosTabela', 'pnlsTabela', 'probestotalTabela', 'probesdiretoTabela',
               'probesbroadTabela', 'numSSIDsTabela')"""
+
+
+def payloads_sql(summary_sql: str, devices_sql: str, exposing_sql: str, popularity_sql: str,
+                 pnl_sql: str) -> tuple[str, str, str]:
+    """DuckDB statements of the counter, vendor and histogram payloads, from statements of their inputs."""
+    counter = f"""SELECT k AS key, json_object(k, n)::VARCHAR AS payload FROM (
+    SELECT unnest(['dispositivosTabela', 'pnlsTabela', 'probestotalTabela', 'probesdiretoTabela',
+                   'probesbroadTabela', 'numSSIDsTabela']) AS k,
+           unnest([devices, pnls, probes, directed, broadcast, ssids]) AS n
+    FROM ({summary_sql}))"""
+    vendor = f"""SELECT 'DistFor' AS suffix, vendor, json_object(vendor || 'DistFor', devices)::VARCHAR AS payload
+FROM ({devices_sql})
+UNION ALL
+SELECT 'ExpMar' AS suffix, vendor, json_object(vendor || 'ExpMar', exposed)::VARCHAR AS payload
+FROM ({exposing_sql})"""
+    histogram = f"""SELECT 'popularity' AS histogram, devices AS bucket,
+       json_object(CAST(devices AS VARCHAR) || 'PopSSID', ssids, 'numSSIDPopularidadeSSID', ssids,
+                   'numDispositivoPopularidadeSSID', devices)::VARCHAR AS payload
+FROM ({popularity_sql})
+UNION ALL
+SELECT 'pnl_length' AS histogram, length AS bucket,
+       json_object(CAST(length AS VARCHAR) || 'tamPNL', devices, 'tamanhoPNL', length,
+                   'numDispositivoTamanhoPNL', devices)::VARCHAR AS payload
+FROM ({pnl_sql})"""
+    return counter, vendor, histogram

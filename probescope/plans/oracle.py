@@ -12,7 +12,14 @@ from probescope.operators import counts, graph, probes, telemetry, vendors
 from probescope.plans import reports
 from probescope.sources.registry import READ_VENDOR_TABLE_SQL
 
+# DuckDB statements of the dashboard payloads, built on the statements of their inputs.
+COUNTER_PAYLOADS_SQL, VENDOR_PAYLOADS_SQL, HISTOGRAM_PAYLOADS_SQL = telemetry.payloads_sql(
+    counts.DATASET_SUMMARY_SQL, vendors.DEVICES_PER_VENDOR_SQL, vendors.EXPOSING_PER_VENDOR_SQL,
+    graph.POPULARITY_HISTOGRAM_SQL, graph.PNL_LENGTH_HISTOGRAM_SQL)
+
 ORACLE_SQL: dict[str, str] = {
+    "counter_payloads": COUNTER_PAYLOADS_SQL,
+    "histogram_payloads": HISTOGRAM_PAYLOADS_SQL,
     "malformed_probe_lines": probes.MALFORMED_PROBE_LINES_SQL,
     "subscribe_topics": probes.SUBSCRIBE_TOPICS_SQL,
     "first_probes": probes.FIRST_PROBES_SQL,
@@ -62,4 +69,5 @@ TEXT_ORACLE_SQL: dict[str, str] = {
     "devices_by_ssid": graph.DEVICES_BY_SSID_SQL,
     "shared_ssid_pairs": graph.SHARED_SSID_PAIRS_SQL,
     "social_links": graph.SOCIAL_LINKS_SQL,
+    "vendor_payloads": VENDOR_PAYLOADS_SQL,
 }
