@@ -293,3 +293,12 @@ FROM w a JOIN w b ON a.ssid_x = b.ssid_x AND a.mac_x::BLOB < b.mac_x::BLOB
 WHERE a.popularity >= 2
 GROUP BY a.mac_x, b.mac_x
 HAVING sum(1.0 / log2(a.popularity)) >= 0.3"""
+
+# A names array holding a name that is not valid UTF-8 is null as a whole, the way
+# undecodable names compare elsewhere.
+LINK_REPORT_SQL = f"""SELECT mac_a || ',' || mac_b AS combination,
+       CASE WHEN list_bool_or(list_transform(common, lambda c: c.ssid IS NULL)) THEN NULL
+            ELSE to_json(list_transform(common, lambda c: c.ssid))::VARCHAR END AS common_ssids,
+       to_json(list_transform(common, lambda c: c.popularity))::VARCHAR AS ssids_popularity,
+       printf('%.3f', round_even(score, 3)) AS adamic_adar_index
+FROM ({SOCIAL_LINKS_SQL})"""

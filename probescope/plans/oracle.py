@@ -70,4 +70,5 @@ TEXT_ORACLE_SQL: dict[str, str] = {
     "shared_ssid_pairs": graph.SHARED_SSID_PAIRS_SQL,
     "social_links": graph.SOCIAL_LINKS_SQL,
     "vendor_payloads": VENDOR_PAYLOADS_SQL,
+    "link_report": graph.LINK_REPORT_SQL,
 }
