@@ -89,3 +89,15 @@ def test_stored_probe_table_feeds_the_operators(spark, tables_root, tmp_path):
     parsed = P.parse_probe_lines(records)
     assert stored.count() == parsed.count()
     assert counts.dataset_summary(stored).first() == counts.dataset_summary(parsed).first()
+
+
+def test_kafka_and_http_settings_without_a_broker(spark):
+    import pytest
+    from probescope.sinks.telemetry import _Connection
+    from probescope.sources.broker import read_kafka
+    with pytest.raises(ValueError):
+        read_kafka(spark, "broker.invalid:9092", "subscribeAll", "probe-lines")
+    # The address is made up; nothing is contacted until a payload is posted.
+    conn = _Connection("https://dashboard.invalid:8443/api/v1/made-up-token/telemetry", 5.0)
+    assert (conn.https, conn.host, conn.path) == (True, "dashboard.invalid:8443", "/api/v1/made-up-token/telemetry")
+    conn.close()
