@@ -33,5 +33,4 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema=No
 def newest_batch(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest batch written under ``path``."""
     log = spark.read.parquet(path)
-    last = log.agg(F.max("batch_id").alias("_last"))
-    return log.join(F.broadcast(last), log["batch_id"] == last["_last"]).drop("batch_id", "_last")
+    return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar()).drop("batch_id")
