@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
+from probescope.operators.ordering import before_each_bucket
 from probescope.sources.broker import probe_records
 
 PROBE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "ts", "mac", "ssid", "vendor", "kind")
@@ -198,20 +199,19 @@ def probe_gaps(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     has a null gap and tied timestamps give 0.  A single global window would
     pull every probe through one task, so probes are split into event-time
     buckets of ``bucket_seconds``: within a bucket ``lag`` gives the gap, and
-    the first probe of a bucket takes the latest timestamp of the nearest
-    earlier non-empty bucket, looked up in the small per-bucket table.
+    the first probe of a bucket takes the latest timestamp of all earlier
+    buckets, a prefix maximum over the small per-bucket table.
     """
     order = ["ts", "topic", "kafka_partition", "kafka_offset"]
     bucket_us = int(bucket_seconds) * 1_000_000
     timed = (probes.where(F.col("ts").isNotNull())
              .select(*RECORD_KEY, "ts")
              .withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_us)).cast("bigint")))
-    # One row per non-empty bucket: the latest ts of the bucket before it.  This
+    # One row per non-empty bucket: the latest ts of all earlier buckets.  This
     # branch reads only the timestamps and aggregates them map-side, so its
     # shuffle carries one row per bucket and task.
-    bounds = (timed.groupBy("_bucket").agg(F.max("ts").alias("_last"))
-              .withColumn("_before", F.lag("_last").over(Window.orderBy("_bucket")))
-              .select("_bucket", "_before"))
+    lasts = timed.groupBy("_bucket").agg(F.max("ts").alias("_last"))
+    bounds = before_each_bucket(lasts, "_bucket", "_last", "max", "_before")
     within = Window.partitionBy("_bucket").orderBy(*order)
     timed = timed.withColumn("_prev", F.lag("ts").over(within))
     gaps = (timed.join(bounds, "_bucket")

@@ -10,6 +10,7 @@ from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, Struc
 from probescope.functions import columns as C
 from probescope.operators import counts, vendors
 from probescope.operators.frames import probe_requests, probe_requests_and_errors
+from probescope.operators.ordering import before_each_bucket
 from probescope.session import stored
 
 PROBE_TABLE_COLUMNS = ("capture_file", "packet_no", "dataset", "ts", "mac", "ssid", "kind", "vendor")
@@ -118,8 +119,8 @@ def replay_lines(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
 
     The order is ``(ts, capture_file, packet_no)``.  Numbering is distributed:
     rows are grouped into event-time buckets, each bucket numbers its own
-    rows, and a bucket's offset is the number of rows in earlier buckets,
-    taken from the small per-bucket count table.
+    rows, and a bucket's offset is the number of rows in earlier buckets, a
+    prefix sum over the small per-bucket count table.
     """
     name = (F.when(F.col("kind") == C.MISSING, F.lit(C.MISSING_MARKER).cast("binary"))
             .when(F.col("kind") == C.BROADCAST, F.lit(C.BROADCAST_MARKER).cast("binary"))
@@ -136,9 +137,6 @@ def replay_lines(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     within = Window.partitionBy("_bucket").orderBy("ts", "capture_file", "packet_no")
     rows = rows.withColumn("_n", F.row_number().over(within))
     sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket")
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = rows.join(offsets.select("_bucket", "_offset"), "_bucket")
+    offsets = before_each_bucket(sizes, "_bucket", "_size", "sum", "_offset")
+    numbered = rows.join(offsets, "_bucket")
     return numbered.select((F.col("_offset") + F.col("_n")).cast("bigint").alias("seq"), "value")

@@ -119,3 +119,18 @@ def test_gaps_match_a_global_window(spark, tables_root):
                     (F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))).alias("gap_us")))
     got = P.probe_gaps(df, bucket_seconds=60)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_prefix_over_buckets_matches_a_running_window(spark):
+    from pyspark.sql import Window
+    from probescope.operators.ordering import before_each_bucket
+    rows = [(b, v) for b, v in [(-5, 3), (0, 7), (1, 2), (2, 9), (9, 1), (10, 4), (4100, 5), (9000, 6)]]
+    table = spark.createDataFrame(rows, "b bigint, v bigint")
+    earlier = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    for how, agg in (("max", F.max), ("sum", F.sum)):
+        want = {r["b"]: r["w"] for r in table.select("b", agg("v").over(earlier).alias("w")).collect()}
+        if how == "sum":
+            want = {k: (v or 0) for k, v in want.items()}
+        for fan_out in (1, 3, 4096):
+            got = {r["b"]: r["x"] for r in before_each_bucket(table, "b", "v", how, "x", fan_out).collect()}
+            assert got == want, (how, fan_out)
