@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from probescope.llm import fingerprints, quality_model, repetition
+from probescope.llm import (archives, contamination, fingerprints, licenses, packing, quality_model, repetition, sharding,
+                            token_files)
 from probescope.sources.tables import table_path
 
 
@@ -12,6 +16,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _vocabulary() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def repetition_job(spark: SparkSession, root: str) -> DataFrame:
     """Repetition figures of every document, with the verdict of the quality rules."""
     return repetition.repetition_coverage(_table(spark, root, "documents")).drop("line_share", "ngram_share")
@@ -26,3 +35,34 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates that it belongs to."""
     return fingerprints.near_duplicates(_table(spark, root, "documents"))
+
+
+def leaked_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return contamination.leaked_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def archives_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the archives of all pages say about each page, after writing them."""
+    return archives.archive_and_read(_table(spark, root, "pages"))
+
+
+def token_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files, after writing them."""
+    return token_files.tokens_by_document(_table(spark, root, "documents"), _vocabulary())
+
+
+def packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Place and checksum of every piece of every document in the training sequences."""
+    pieces = packing.pack(_table(spark, root, "documents"), _vocabulary())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def licenses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names."""
+    return licenses.license_notices(_table(spark, root, "documents"))
+
+
+def shards_job(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document in a shuffled corpus."""
+    return sharding.document_places(_table(spark, root, "documents"))
