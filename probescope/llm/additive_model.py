@@ -105,7 +105,7 @@ class AdditiveModel:
         """Keep the pairs of features that explain most of what the single features have left so far."""
         gains = {(a, b): self._pair_step(coarse[a], coarse[b], margin, labels)[0]
                  for a in range(len(coarse)) for b in range(a)}
-        chosen = sorted(gains, key=gains.get)[-self.n_pairs:]
+        chosen = sorted(gains, key=gains.get, reverse=True)[:self.n_pairs]
         self.pairs = {pair: np.zeros((self.n_pair_bins, self.n_pair_bins)) for pair in chosen if gains[pair] > 0}
 
     def _pair_step(self, a: np.ndarray, b: np.ndarray, margin: np.ndarray,

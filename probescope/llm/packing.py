@@ -29,7 +29,7 @@ from probescope.llm.tokens import ID_BYTES, encoder
 
 CAPACITY = 1024
 SMALLEST_CUT = 16
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 200
 _FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 

@@ -54,7 +54,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     sample = texts.join(F.broadcast(known), "_id").dropDuplicates(["_id"])  # at most sample_rows ids are broadcast
     schema = StructType([StructField("features", ArrayType(DoubleType()))])
     rows = per_text(sample, ["_id", "_label"], "_text", schema, lambda texts: [(describe(t),) for t in texts]).orderBy("_id").collect()
-    features = np.array([r.features for r in rows], float).reshape(len(rows), -1)
+    features = np.array([r.features for r in rows], float).reshape(len(rows), len(describe(None)))
     return AdditiveModel().fit(features, np.array([r._label for r in rows], float))
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from probescope.llm import storage
@@ -27,7 +27,7 @@ from probescope.session import run_folder, stored
 MAGIC = b"WMTOKENS"
 #: A shard is closed once it holds so many tokens; documents are never cut.
 SHARD_TOKENS = 4_000_000
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 200
 
 
 def write_shard(folder: str, documents: pa.Table, ids: bytes) -> str:
@@ -67,28 +67,29 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, id_column: str =
               .select(F.spark_partition_id().alias("part"), "_id", "_text"))
     schema = StructType([StructField("part", LongType()), StructField("shard", LongType()),
                          StructField("file", StringType()), StructField("n_tokens", LongType())])
+    name_type = to_arrow_type(docs.schema[id_column].dataType)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, waiting, tables, size, part, shard = encoder(tokenizer).encode, [], [], 0, None, 0
+        encode, names, ids, size, part, shard = encoder(tokenizer).encode, [], [], 0, None, 0
 
         def close() -> pa.RecordBatch:
-            name = write_shard(folder, pa.Table.from_batches(tables), b"".join(waiting))
-            return pa.RecordBatch.from_pylist([{"part": part, "shard": shard, "file": name, "n_tokens": size}],
-                                              to_arrow_schema(schema))
+            lengths = pa.array([len(i) // ID_BYTES for i in ids], pa.int64())
+            table = pa.table({"id": pa.array(names, name_type), "n_tokens": lengths})
+            row = {"part": part, "shard": shard, "file": write_shard(folder, table, b"".join(ids)), "n_tokens": size}
+            return pa.RecordBatch.from_pylist([row], to_arrow_schema(schema))
 
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 rows = batch.slice(at, _TEXTS_AT_ONCE)
                 part = rows.column(0)[0].as_py()
-                ids = encode(rows.column(2).to_pylist())
-                lengths = pa.array([len(i) // ID_BYTES for i in ids], pa.int64())
-                tables.append(pa.RecordBatch.from_arrays([rows.column(1), lengths], ["id", "n_tokens"]))
-                waiting += ids
-                size += sum(lengths.to_pylist())
-                if size >= shard_tokens:
-                    yield close()
-                    waiting, tables, size, shard = [], [], 0, shard + 1
-        if tables:
+                for name, own in zip(rows.column(1).to_pylist(), encode(rows.column(2).to_pylist())):
+                    names.append(name)
+                    ids.append(own)
+                    size += len(own) // ID_BYTES
+                    if size >= shard_tokens:
+                        yield close()
+                        names, ids, size, shard = [], [], 0, shard + 1
+        if ids:
             yield close()
 
     return stored(inputs.mapInArrow(run, schema), "token-shards")
