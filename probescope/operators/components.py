@@ -19,11 +19,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     never gathered in one task.  Links with a null end are left out, and a
     link from a node to itself only names the node.
     """
-    links = links.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node is not null and other is not null")
-    nodes = links.where("node = other").select("node", "other")
-    links = stored(links.where("node <> other")
-                   .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct(),
-                   "links")
+    links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+    links = stored(links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(), "links")
+    nodes = links.where("node = other")
+    links = links.where("node <> other")
     mark = _mark(links)
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
