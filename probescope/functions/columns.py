@@ -71,7 +71,7 @@ def timestamp_to_epoch_text(ts: Column) -> Column:
     us = F.unix_micros(ts)
     magnitude = F.abs(us)
     text = F.concat(
-        (magnitude / _MICROS_PER_SECOND).cast("bigint").cast("string"),
+        F.call_function("div", magnitude, F.lit(_MICROS_PER_SECOND)).cast("string"),
         F.lit("."),
         F.lpad((magnitude % _MICROS_PER_SECOND).cast("string"), 6, "0"),
     )
@@ -106,11 +106,6 @@ def oui(mac: Column) -> Column:
     return F.upper(F.substring(mac, 1, 6))
 
 
-def mac_text(raw: Column) -> Column:
-    """Six MAC bytes as 12 lower-case hex digits without separators."""
-    return F.lower(F.hex(raw))
-
-
 def share(part: Column, whole: Column) -> Column:
     """Percentage ``100 * part / whole`` as a double; null when ``whole`` is 0."""
     return F.try_divide(part.cast("double") * 100.0, whole.cast("double"))

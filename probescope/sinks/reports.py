@@ -35,6 +35,8 @@ def write_report(df: DataFrame, path: str, header: Sequence[str] | None = None,
     (out.write.mode("overwrite")
      .option("header", True)
      .option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False)  # names keep their spaces and carriage returns
+     .option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"')  # double embedded quotes (RFC 4180) instead of backslash-escaping them
      .csv(path))
 
@@ -42,13 +44,3 @@ def write_report(df: DataFrame, path: str, header: Sequence[str] | None = None,
 def sort_report(df: DataFrame, by: str) -> DataFrame:
     """Sort report rows by a column numerically (``10`` after ``9``), whatever its type."""
     return df.orderBy(F.col(by).cast("long"))
-
-
-def write_console(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
-    """Print a batch result, as the interactive scripts did."""
-    df.show(n, truncate=truncate)
-
-
-def write_rows(df: DataFrame, fn) -> None:
-    """Call ``fn(row)`` on every row, on the executors."""
-    df.foreach(fn)
