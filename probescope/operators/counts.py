@@ -167,11 +167,18 @@ def graph_stats(probes: DataFrame, label: str = "all") -> DataFrame:
 # ``approx_count_distinct`` at the same precision is the same kind of sketch
 # but an order of magnitude slower to aggregate.
 
+# Spark's sketches have at most 2^21 buckets.
+LARGEST_SKETCH = 21
+
+
 def sketch_lg_k(rsd: float) -> int:
     """Smallest sketch size (log2 of buckets) whose relative standard error is at most ``rsd``."""
     if not 0 < rsd < 1:
         raise ValueError("rsd must be between 0 and 1")
-    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    size = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    if size > LARGEST_SKETCH:
+        raise ValueError(f"a sketch can't reach rsd {rsd}; the least is {1.04 / 2 ** (LARGEST_SKETCH / 2):.5f}")
+    return size
 
 
 def approx_distinct(value: Column, rsd: float = DEFAULT_RSD) -> Column:

@@ -82,13 +82,15 @@ def histogram_payloads(popularity_hist: DataFrame, pnl_length_hist: DataFrame) -
 def telemetry_series(messages: DataFrame) -> DataFrame:
     """Posted messages to ``(entity, ts, seq, key, value)`` points.
 
-    A payload that is not a JSON object (null, truncated, an array) or is
-    empty gives no rows.  A value is the number, or a string holding a decimal
+    A payload that is not one valid JSON object (null, truncated, an array,
+    followed by other text, in single quotes) or is empty gives no rows.  A value is the number, or a string holding a decimal
     number; anything else is null.  Retried posts keep their own rows.
     """
-    parsed = messages.select("entity", "ts", F.col("msg_id").alias("seq"),
-                             F.from_json("payload", "map<string,string>").alias("m"))
-    points = parsed.select("entity", "ts", "seq", F.explode("m").alias("key", "raw"))
+    # Spark reads the first value of a text and ignores the rest; as an array's only element it must be all there is.
+    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = messages.select("entity", "ts", F.col("msg_id").alias("seq"), objects.alias("m")).where(F.size("m") == 1)
+    points = parsed.select("entity", "ts", "seq", F.explode(F.col("m")[0]).alias("key", "raw"))
     decimal = F.col("raw").rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
     return points.select("entity", "ts", F.col("seq").cast("bigint").alias("seq"), "key",
                          F.when(decimal, F.col("raw").try_cast("double")).alias("value"))
@@ -118,8 +120,8 @@ def telemetry_averages(series: DataFrame, start=None, end=None, interval: str =
 def recent_telemetry(series: DataFrame, as_of=None, days: int = 30, limit: int = 200) -> DataFrame:
     """The newest ``limit`` points per series in ``(as_of - days, as_of]``, ranked from 1.
 
-    ``as_of`` defaults to the latest ts in the table, taken by a scalar
-    subquery.  The ``rank <= limit`` filter over ``row_number`` is planned as
+    ``as_of`` is a time or a column, by default the latest ts of the points,
+    taken by a scalar subquery.  The ``rank <= limit`` filter over ``row_number`` is planned as
     a per-task group limit before the shuffle, so a series with a large share
     of all points sends at most ``limit`` rows per task.
     """
@@ -176,7 +178,7 @@ SELECT entity, key, make_timestamp(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT)
        avg(value) AS avg
 FROM s WHERE value IS NOT NULL GROUP BY entity, key, bucket"""
 
-RECENT_TELEMETRY_SQL = f"""WITH s AS ({TELEMETRY_SERIES_SQL}), b AS (SELECT max(ts) AS as_of FROM s)
+RECENT_TELEMETRY_SQL = f"""WITH s AS ({TELEMETRY_SERIES_SQL}), b AS (SELECT max(ts) AS as_of FROM telemetry_messages)
 SELECT entity, key, rank, ts, seq, value FROM (
     SELECT s.*, row_number() OVER (PARTITION BY entity, key ORDER BY ts DESC, seq DESC) AS rank
     FROM s, b WHERE s.ts <= b.as_of AND s.ts > b.as_of - INTERVAL 30 DAY)

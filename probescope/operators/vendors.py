@@ -8,32 +8,16 @@ from pyspark.sql import functions as F
 from probescope.functions import columns as C
 from probescope.operators.probes import PROBE_ROWS_CTE, vendor_or_unknown
 
-# Largest registry that is broadcast to every task.  The OUI space is 2^24
-# values, and real registries hold tens of thousands of lines; a registry
-# beyond this size is joined by shuffle instead.
-MAX_BROADCAST_VENDORS = 2_000_000
 
-
-def vendor_table_is_small(oui_vendors: DataFrame, max_rows: int = MAX_BROADCAST_VENDORS) -> bool:
-    """Size check before broadcasting the vendor table (counts at most ``max_rows + 1`` rows)."""
-    return oui_vendors.limit(max_rows + 1).count() <= max_rows
-
-
-def with_vendor(df: DataFrame, oui_vendors: DataFrame, mac: str = "mac", out: str = "vendor",
-                broadcast: bool | None = None) -> DataFrame:
+def with_vendor(df: DataFrame, oui_vendors: DataFrame, mac: str = "mac", out: str = "vendor") -> DataFrame:
     """Add the registry vendor of each row's MAC; a miss (or a null MAC) gives ``Unknown``.
 
     The key is the upper-cased first six characters of the MAC, compared
     exactly with the registry's OUI text.  A left join never adds or removes
-    rows because the registry has one row per OUI.  The registry is broadcast
-    when it passes the size check (or when ``broadcast`` says so); otherwise
-    the join shuffles and adaptive execution splits a hot OUI.
+    rows because the registry has one row per OUI.  Spark broadcasts the
+    registry while it is small, and shuffles otherwise.
     """
-    if broadcast is None:
-        broadcast = vendor_table_is_small(oui_vendors)
     table = oui_vendors.select(F.col("oui").alias("_oui"), F.col("vendor").alias("_vendor"))
-    if broadcast:
-        table = F.broadcast(table)
     joined = df.join(table, C.oui(F.col(mac)) == F.col("_oui"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_vendor"), F.lit(C.UNKNOWN_VENDOR))).drop("_oui", "_vendor")
 

@@ -10,43 +10,28 @@ CAPTURE_FILES = "capture_files"
 OUI_REGISTRY_LINES = "oui_registry_lines"
 TELEMETRY_MESSAGES = "telemetry_messages"
 DOCUMENTS = "documents"
+CAPTURE_BLOBS = "capture_blobs"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root``.
-
-    A Parquet row group is the smallest unit a scan task reads, so a small
-    table written as one row group is scanned by one task however many
-    cores there are.  With ``spread``, a table with fewer scan splits than
-    the cluster's default parallelism is dealt round-robin over that many
-    partitions before any per-row work; a large table, with at least as many
-    splits as cores, is read as it is and never shuffled here.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    if spread:
-        try:
-            parallelism = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            return df  # a session without RDD access (Spark Connect): read as it is
-        if splits < parallelism:
-            df = df.repartition(parallelism)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``root``."""
+    return spark.read.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a stored table as a file stream, one file per micro-batch by default.
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored table as a file stream; each micro-batch takes all waiting files unless limited.
 
     ``root/name.parquet`` may be a single file or a folder of part files; new
     files landing in the folder are picked up by later micro-batches.
     """
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         # The file source watches folders: watch the table's folder for this one name.
         folder, _, file_name = path.rpartition("/")
