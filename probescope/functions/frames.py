@@ -15,6 +15,8 @@ from byte 36 for probe responses (5) and beacons (8).
 
 from __future__ import annotations
 
+import itertools
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -154,33 +156,34 @@ def probe_or_error_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     return _probe_rows(batches, with_errors=True)
 
 
-def pcap_packets(path: str, content: bytes):
-    """Split a pcap file's bytes into ``(packet_no, ts_micros, data)`` records.
+# First four bytes of a capture file: its byte order, and what its fractions of a second count.
+CAPTURE_FORMATS = {
+    b"\xd4\xc3\xb2\xa1": ("little", "microseconds"),
+    b"\xa1\xb2\xc3\xd4": ("big", "microseconds"),
+    b"\x4d\x3c\xb2\xa1": ("little", "nanoseconds"),
+    b"\xa1\xb2\x3c\x4d": ("big", "nanoseconds"),
+}
+CAPTURE_HEADER_BYTES = 24
+_PACKETS_AT_ONCE = 4096
 
-    Handles both byte orders and microsecond or nanosecond timestamps; a
-    record cut short at the end of the file ends the capture.
+
+def pcap_packets(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """A capture file's records as ``(packet_no, ts_micros, data)``.
+
+    A record cut short at the end of the file ends the capture; a file that is
+    too short for a header or of another format has none.
     """
-    if len(content) < 24:
+    if len(content) < CAPTURE_HEADER_BYTES or content[:4] not in CAPTURE_FORMATS:
         return
-    magic = content[:4]
-    if magic in (b"\xd4\xc3\xb2\xa1", b"\x4d\x3c\xb2\xa1"):
-        order = "little"
-    elif magic in (b"\xa1\xb2\xc3\xd4", b"\xa1\xb2\x3c\x4d"):
-        order = "big"
-    else:
-        return
-    nanos = magic in (b"\x4d\x3c\xb2\xa1", b"\xa1\xb2\x3c\x4d")
-    pos, number = 24, 0
-    while pos + 16 <= len(content):
-        secs = int.from_bytes(content[pos:pos + 4], order)
-        frac = int.from_bytes(content[pos + 4:pos + 8], order)
-        incl = int.from_bytes(content[pos + 8:pos + 12], order)
-        pos += 16
-        if pos + incl > len(content):
+    order, fractions = CAPTURE_FORMATS[content[:4]]
+    record = struct.Struct("<IIII" if order == "little" else ">IIII")
+    pos, number = CAPTURE_HEADER_BYTES, 0
+    while pos + record.size <= len(content):
+        seconds, fraction, kept, _ = record.unpack_from(content, pos)
+        pos += record.size + kept
+        if pos > len(content):
             return
-        micros = secs * 1_000_000 + (frac // 1000 if nanos else frac)
-        yield number, micros, content[pos:pos + incl]
-        pos += incl
+        yield number, seconds * 1_000_000 + (fraction // 1000 if fractions == "nanoseconds" else fraction), content[pos - kept:pos]
         number += 1
 
 
@@ -194,16 +197,10 @@ PACKET_DDL = "capture_file string, packet_no bigint, ts timestamp, data binary"
 
 
 def pcap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: ``binaryFile`` rows ``(path, content)`` to packet rows."""
+    """``mapInArrow`` body: rows ``(name, content)`` of capture files to packet rows, a few thousand at a time."""
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            name = path.rsplit("/", 1)[-1]
-            rows = list(pcap_packets(path, content or b""))
-            if not rows:
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(rows), pa.string()),
-                 pa.array([r[0] for r in rows], pa.int64()),
-                 pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
-                 pa.array([r[2] for r in rows], pa.binary())],
-                schema=PACKET_SCHEMA)
+        for name, content in zip(batch.column(0), batch.column(1)):
+            packets = pcap_packets(content.as_py() or b"")
+            while rows := list(itertools.islice(packets, _PACKETS_AT_ONCE)):
+                columns = [[name.as_py()] * len(rows), *map(list, zip(*rows))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PACKET_SCHEMA)], schema=PACKET_SCHEMA)

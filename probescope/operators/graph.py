@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
+from probescope.operators.components import connected_components
 from probescope.operators.probes import PROBE_ROWS_CTE
 from probescope.session import stored
 
@@ -50,6 +51,25 @@ def devices_by_ssid(probes: DataFrame) -> DataFrame:
     return edges.groupBy("ssid").agg(F.sort_array(F.collect_list("mac")).alias("macs"))
 
 
+def devices_by_ssid_pages(probes: DataFrame, page_size: int = 100) -> DataFrame:
+    """``devices_by_ssid`` in pages of ``page_size`` devices, numbered from 0, however popular the network.
+
+    Devices are dealt into ranges of (name, device), and each range numbers its
+    own; what a name has in earlier ranges is then added.  So neither ranking
+    nor paging puts a popular network into one task.
+    """
+    ranges = (device_ssid_edges(probes).repartitionByRange("ssid", "mac").sortWithinPartitions("ssid", "mac")
+              .select("ssid", "mac", F.spark_partition_id().alias("_range")))
+    ranges = stored(ranges, "ssid_ranges")  # Spark might draw the ranges anew when a task is repeated
+    sizes = ranges.groupBy("ssid", "_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("ssid").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(sizes.select("ssid", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")), "ssid_offsets")
+    within = F.row_number().over(Window.partitionBy("ssid", "_range").orderBy("mac"))
+    numbered = ranges.withColumn("_n", within).join(offsets, ["ssid", "_range"])
+    page = F.call_function("div", F.col("_before") + F.col("_n") - 1, F.lit(page_size))
+    return numbered.groupBy("ssid", page.alias("page")).agg(F.sort_array(F.collect_list("mac")).alias("macs"))
+
+
 def ssid_popularity(probes: DataFrame) -> DataFrame:
     """Distinct devices per directed name."""
     return popularity_of_edges(device_ssid_edges(probes)).withColumnRenamed("popularity", "devices")
@@ -105,9 +125,10 @@ def weighted_edges_of(edges: DataFrame) -> DataFrame:
 
     Popularity is aggregated (partially, map side) and joined back rather
     than counted with a window, which would put every edge of a popular name
-    in one task; adaptive execution splits the skewed join partition.
+    in one task.  It is stored first: adaptive execution splits a popular
+    name's join partition only if neither side is still an aggregate by name.
     """
-    return edges.join(popularity_of_edges(edges), "ssid").select("mac", "ssid", "popularity")
+    return edges.join(stored(popularity_of_edges(edges), "popularity"), "ssid").select("mac", "ssid", "popularity")
 
 
 def stored_edges(probes: DataFrame) -> DataFrame:
@@ -214,6 +235,20 @@ def social_links(probes: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     return social_links_of(stored_edges(probes), threshold, block_rows)
 
 
+def social_groups(links: DataFrame) -> DataFrame:
+    """Circles of devices that chains of links join: ``(mac, group_id, group_size, links)``.
+
+    ``group_id`` is the smallest MAC of the circle and ``links`` the device's
+    own number of links; devices without links are absent.
+    """
+    own = (links.select(F.explode(F.array("mac_a", "mac_b")).alias("mac")).groupBy("mac")
+           .agg(F.count(F.lit(1)).alias("links")))
+    members = stored(connected_components(links, "mac_a", "mac_b")
+                     .select(F.col("node").alias("mac"), F.col("component").alias("group_id")), "social_groups")
+    sizes = stored(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_sizes")
+    return members.join(sizes, "group_id").join(own, "mac").select("mac", "group_id", "group_size", "links")
+
+
 def count_links(links: DataFrame) -> DataFrame:
     """Number of links, one row."""
     return links.agg(F.count(F.lit(1)).cast("bigint").alias("n"))

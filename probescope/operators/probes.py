@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
 from probescope.operators.ordering import before_each_bucket
+from probescope.session import stored
 from probescope.sources.broker import probe_records
 
 PROBE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "ts", "mac", "ssid", "vendor", "kind")
@@ -196,28 +197,25 @@ def probe_gaps(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     """Microseconds since the previous probe of any device, in event-time order.
 
     Order is ``(ts, topic, kafka_partition, kafka_offset)``; the first probe
-    has a null gap and tied timestamps give 0.  A single global window would
-    pull every probe through one task, so probes are split into event-time
-    buckets of ``bucket_seconds``: within a bucket ``lag`` gives the gap, and
-    the first probe of a bucket takes the latest timestamp of all earlier
-    buckets, a prefix maximum over the small per-bucket table.
+    has a null gap.  Only the first record of each distinct timestamp can have
+    a gap other than 0, so gaps are taken between distinct timestamps, however
+    many probes share one, and joined back on the record's key.  Distinct
+    timestamps are split into buckets of ``bucket_seconds``: within a bucket
+    ``lag`` gives the gap, and a bucket's first timestamp follows the latest of
+    all earlier buckets, a prefix maximum over the small per-bucket table.
     """
-    order = ["ts", "topic", "kafka_partition", "kafka_offset"]
-    bucket_us = int(bucket_seconds) * 1_000_000
-    timed = (probes.where(F.col("ts").isNotNull())
-             .select(*RECORD_KEY, "ts")
-             .withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_us)).cast("bigint")))
-    # One row per non-empty bucket: the latest ts of all earlier buckets.  This
-    # branch reads only the timestamps and aggregates them map-side, so its
-    # shuffle carries one row per bucket and task.
-    lasts = timed.groupBy("_bucket").agg(F.max("ts").alias("_last"))
+    timed = probes.where(F.col("ts").isNotNull()).select(*RECORD_KEY, "ts")
+    times = stored(timed.groupBy("ts").agg(F.min(F.struct(*RECORD_KEY)).alias("_first"))
+                   .withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(int(bucket_seconds) * 1_000_000))), "times")
+    lasts = times.groupBy("_bucket").agg(F.max("ts").alias("_last"))
     bounds = before_each_bucket(lasts, "_bucket", "_last", "max", "_before")
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    timed = timed.withColumn("_prev", F.lag("ts").over(within))
-    gaps = (timed.join(bounds, "_bucket")
-            .withColumn("_prev", F.coalesce("_prev", "_before")))
-    return gaps.select(*RECORD_KEY, "ts",
-                       (F.unix_micros("ts") - F.unix_micros("_prev")).alias("gap_us"))
+    previous = F.coalesce(F.lag("ts").over(Window.partitionBy("_bucket").orderBy("ts")), F.col("_before"))
+    firsts = (times.join(bounds, "_bucket")
+              .select("_first.*", F.lit(True).alias("_is_first"), (F.unix_micros("ts") - F.unix_micros(previous)).alias("_gap")))
+    # A record delivered again with the same key is no first record.
+    copy = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy("ts"))
+    gap = F.when(F.col("_is_first") & (copy == 1), F.col("_gap")).otherwise(F.lit(0))
+    return timed.join(firsts, list(RECORD_KEY), "left").select(*RECORD_KEY, "ts", gap.alias("gap_us"))
 
 
 # DuckDB statement of the probe rows, used to test the parser and the queries

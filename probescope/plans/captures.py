@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField, StructType,
@@ -22,23 +25,14 @@ PROBE_TABLE_SCHEMA = StructType([
     StructField("ssid", BinaryType()),
     StructField("kind", StringType()),
     StructField("vendor", StringType()),
-    StructField("capture_date", DateType()),
     StructField("capture_file", StringType()),
+    StructField("run", StringType()),
+    StructField("capture_date", DateType()),
 ])
-# A catalogue with more files than this is joined by shuffle instead of broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def _catalogue_datasets(catalogue: DataFrame) -> DataFrame:
-    table = catalogue.select("capture_file", "dataset")
-    if table.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        table = F.broadcast(table)
-    return table
-
 
 def attach_capture_details(probes: DataFrame, catalogue: DataFrame, oui_vendors: DataFrame) -> DataFrame:
     """Add the site (``dataset``, null for an uncatalogued file) and the registry vendor."""
-    with_site = probes.join(_catalogue_datasets(catalogue), "capture_file", "left")
+    with_site = probes.join(catalogue.select("capture_file", "dataset"), "capture_file", "left")
     return vendors.with_vendor(with_site, oui_vendors).select(*PROBE_TABLE_COLUMNS)
 
 
@@ -47,22 +41,27 @@ def capture_probes(packets: DataFrame, catalogue: DataFrame, oui_vendors: DataFr
     return attach_capture_details(probe_requests(packets), catalogue, oui_vendors)
 
 
-def write_probe_table(probes: DataFrame, path: str) -> None:
-    """Store probes partitioned by capture date and file.
+def write_probe_table(probes: DataFrame, files: DataFrame, path: str) -> None:
+    """Add the probes of ``files`` to the table at ``path``, in place of what it held for them.
 
-    Dynamic partition overwrite replaces exactly the (date, file) partitions
-    being written, so rerunning over the same files replaces their rows.
+    Each run appends its rows, partitioned by date, under a name of its own,
+    and then lists its files with that name.  Readers take a file's rows from
+    the newest run that lists it, so rows whose date moved leave nothing behind,
+    nor does a file that has no probes any more; a run that failed is never seen.
     """
-    (probes.withColumn("capture_date", F.to_date("ts"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("capture_date", "capture_file")
-     .parquet(path))
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    (probes.withColumn("capture_date", F.to_date("ts")).withColumn("run", F.lit(run))
+     .hint("rebalance", F.col("capture_date"))  # a few well-filled files for each date
+     .write.mode("append").partitionBy("capture_date").parquet(f"{path}/probes"))
+    (files.select("capture_file").distinct().withColumn("run", F.lit(run))
+     .write.mode("append").parquet(f"{path}/runs"))
 
 
 def read_probe_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored probe table back with its declared column types."""
-    return spark.read.schema(PROBE_TABLE_SCHEMA).parquet(path).select(*PROBE_TABLE_COLUMNS)
+    newest = spark.read.parquet(f"{path}/runs").groupBy("capture_file").agg(F.max("run").alias("run"))
+    rows = spark.read.schema(PROBE_TABLE_SCHEMA).parquet(f"{path}/probes")
+    return rows.join(newest, ["capture_file", "run"]).select(*PROBE_TABLE_COLUMNS)
 
 
 def capture_to_probes(spark: SparkSession, packets: DataFrame, catalogue: DataFrame, oui_vendors: DataFrame,
@@ -79,7 +78,7 @@ def capture_to_probes(spark: SparkSession, packets: DataFrame, catalogue: DataFr
      .select("capture_file", "packet_no", F.col("error").alias("reason"))
      .write.mode("overwrite").parquet(quarantine))
     good = decoded.where(F.col("error").isNull()).drop("error")
-    write_probe_table(attach_capture_details(good, catalogue, oui_vendors), table)
+    write_probe_table(attach_capture_details(good, catalogue, oui_vendors), packets, table)
     return read_probe_table(spark, table)
 
 
@@ -114,13 +113,14 @@ def write_histograms_by_dataset(histogram: DataFrame, bucket: str, header, path:
      .write.mode("overwrite").partitionBy("dataset").option("header", True).csv(path))
 
 
-def replay_lines(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+def replay_lines(probes: DataFrame) -> DataFrame:
     """Capture probes as wire lines in event-time order, numbered ``seq`` from 1.
 
-    The order is ``(ts, capture_file, packet_no)``.  Numbering is distributed:
-    rows are grouped into event-time buckets, each bucket numbers its own
-    rows, and a bucket's offset is the number of rows in earlier buckets, a
-    prefix sum over the small per-bucket count table.
+    The order is ``(ts, capture_file, packet_no)``.  Rows are dealt into ranges
+    of that order, so a moment with very many probes is spread too, and each
+    range is numbered on its own; the rows in earlier ranges are then added.
+    Numbered rows are stored, since Spark might draw the ranges anew when a
+    task is repeated.
     """
     name = (F.when(F.col("kind") == C.MISSING, F.lit(C.MISSING_MARKER).cast("binary"))
             .when(F.col("kind") == C.BROADCAST, F.lit(C.BROADCAST_MARKER).cast("binary"))
@@ -130,13 +130,30 @@ def replay_lines(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
                      F.coalesce(F.col("mac"), F.lit("")).cast("binary"), comma,
                      F.coalesce(name, F.lit("").cast("binary")), comma,
                      F.coalesce(F.col("vendor"), F.lit("")).cast("binary"))
-    bucket_us = int(bucket_seconds) * 1_000_000
-    rows = probes.select(
-        "ts", "capture_file", "packet_no", value.alias("value"),
-        F.floor(F.unix_micros("ts") / F.lit(bucket_us)).cast("bigint").alias("_bucket"))
-    within = Window.partitionBy("_bucket").orderBy("ts", "capture_file", "packet_no")
-    rows = rows.withColumn("_n", F.row_number().over(within))
-    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = before_each_bucket(sizes, "_bucket", "_size", "sum", "_offset")
-    numbered = rows.join(offsets, "_bucket")
-    return numbered.select((F.col("_offset") + F.col("_n")).cast("bigint").alias("seq"), "value")
+    order = ["ts", "capture_file", "packet_no"]
+    rows = (probes.select(*order, value.alias("value")).repartitionByRange(*order).sortWithinPartitions(*order)
+            .select("value", F.monotonically_increasing_id().alias("_place")))
+    # The place holds the partition above its lowest 33 bits and the row's position in it below.
+    rows = stored(rows.select("value", F.shiftright("_place", 33).alias("_range"),
+                              F.col("_place").bitwiseAND((1 << 33) - 1).alias("_n")), "replay_ranges")
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = before_each_bucket(sizes, "_range", "_size", "sum", "_offset")
+    return rows.join(offsets, "_range").select((F.col("_offset") + F.col("_n") + 1).cast("bigint").alias("seq"), "value")
+
+
+def device_visits(probes: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Visits of each device to each site: its probes, cut where it paused for longer than ``pause``.
+
+    One row per visit with its first and last time, the microseconds between
+    them and the number of probes.  Probes are first counted per moment, so a
+    device behind a large share of all probes reaches its window as one row
+    per distinct timestamp.
+    """
+    device = ["dataset", "mac"]
+    moments = probes.groupBy(*device, "ts").agg(F.count(F.lit(1)).alias("_probes"))
+    in_order = Window.partitionBy(*device).orderBy("ts")
+    begins = F.coalesce(F.col("ts") > F.lag("ts").over(in_order) + F.expr(f"interval {pause}"), F.lit(True))
+    visits = moments.withColumn("_begins", begins.cast("int")).withColumn("_visit", F.sum("_begins").over(in_order))
+    return (visits.groupBy(*device, "_visit")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("_probes").alias("probes"))
+            .select(*device, "first_ts", "last_ts", (F.unix_micros("last_ts") - F.unix_micros("first_ts")).alias("stay_us"), "probes"))

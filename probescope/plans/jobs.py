@@ -8,6 +8,7 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they wrote.
 Tables read:
 
 * ``probe_messages``: broker records of probe lines (and sensor heartbeats);
+* ``capture_blobs``: raw capture files, with their whole bytes;
 * ``capture_packets`` / ``capture_files``: radiotap packets and the catalogue
   of capture files with their site (``dataset``);
 * ``oui_registry_lines``: the vendor registry as numbered text lines;
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probescope.functions import columns as C
 from probescope.operators import counts, frames, graph, probes, telemetry, vendors
 from probescope.plans import captures, probe_table, reports
 from probescope.session import run_folder, stored
@@ -27,6 +29,7 @@ from probescope.sinks import changelog
 from probescope.sinks.telemetry import post_payloads
 from probescope.sources import tables
 from probescope.sources.broker import PROBE_TOPIC, subscribe_topics
+from probescope.sources.captures import packets_of_files, unreadable_files
 from probescope.sources.registry import read_vendor_table
 from probescope.streaming import live
 
@@ -285,6 +288,11 @@ def devices_by_ssid_job(spark: SparkSession, root: str) -> DataFrame:
     return graph.devices_by_ssid(_probes(spark, root))
 
 
+def devices_by_ssid_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each revealed name, the devices that named it in pages of 100."""
+    return graph.devices_by_ssid_pages(_probes(spark, root))
+
+
 def ssid_popularity_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct devices per revealed name."""
     return graph.ssid_popularity(_probes(spark, root))
@@ -329,14 +337,28 @@ def count_links_job(spark: SparkSession, root: str) -> DataFrame:
     return graph.count_links(graph.social_links(_probes(spark, root)))
 
 
+def social_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Circles of devices joined by chains of links at 0.3."""
+    return graph.social_groups(_stored(spark, graph.social_links(_probes(spark, root)), "social_links"))
+
+
+def link_report_total_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of links in the link report, which the same run writes beside it."""
+    return _link_report(spark, root)[1]
+
+
 def link_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The link report as CSV, with the total number of links written beside it."""
+    return _link_report(spark, root)[0]
+
+
+def _link_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     folder = run_folder(spark, "link_report")
     links = _stored(spark, graph.social_links(_probes(spark, root)), "social_links")
-    rows = graph.link_report_rows(links)
+    rows, total = graph.link_report_rows(links), graph.count_links(links).withColumnRenamed("n", "total_links")
     reports.write_link_report(rows, f"{folder}/report")
-    reports.write_report(graph.count_links(links), f"{folder}/total", ["Total_Links"])
-    return rows
+    reports.write_report(total, f"{folder}/total", ["Total_Links"])
+    return rows, total
 
 
 # Telemetry payloads and series.
@@ -348,14 +370,15 @@ def counter_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     """Vendor distribution and exposure messages for the dashboard."""
-    p = _probes(spark, root)
+    # Both charts count distinct devices, so the lines are parsed once into the distinct rows they need.
+    p = _stored(spark, _probes(spark, root).select("vendor", "mac", "kind").distinct(), "vendor_devices")
     return telemetry.vendor_payloads(vendors.devices_per_vendor(p), vendors.exposing_per_vendor(p))
 
 
 def histogram_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard messages for every bucket of both histograms."""
-    p = _probes(spark, root)
-    return telemetry.histogram_payloads(graph.popularity_histogram(p), graph.pnl_length_histogram(p))
+    edges = graph.stored_edges(_probes(spark, root)).withColumn("kind", F.lit(C.DIRECTED))
+    return telemetry.histogram_payloads(graph.popularity_histogram(edges), graph.pnl_length_histogram(edges))
 
 
 def telemetry_post_job(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +405,8 @@ def telemetry_averages_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     """Newest 200 points per series within 30 days of the latest post."""
-    return telemetry.recent_telemetry(_series(spark, root))
+    latest = tables.read_table(spark, root, tables.TELEMETRY_MESSAGES).agg(F.max("ts")).scalar()
+    return telemetry.recent_telemetry(_series(spark, root), as_of=latest)
 
 
 def select_series_job(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +449,18 @@ def capture_to_probes_job(spark: SparkSession, root: str) -> DataFrame:
                                       _registry(spark, root), f"{folder}/probes", f"{folder}/quarantine")
 
 
+def read_captures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Packets of all raw capture files, with a report of the unreadable ones."""
+    files = tables.read_table(spark, root, tables.CAPTURE_BLOBS)
+    reports.write_report(unreadable_files(files), f"{run_folder(spark, 'read_captures')}/unreadable", single_file=False)
+    return packets_of_files(files)
+
+
+def device_visits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of captured devices to each site, apart by pauses of more than 30 minutes."""
+    return captures.device_visits(_capture_probes(spark, root))
+
+
 def capture_statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-site statistics, with each site's two histograms written as reports."""
     folder = run_folder(spark, "capture_statistics_report")
@@ -500,6 +536,14 @@ def live_counters_job(spark: SparkSession, root: str) -> DataFrame:
     return changelog.latest_by_key(spark, f"{folder}/state", [])
 
 
+def live_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices and probes of each minute over the probe stream."""
+    folder = run_folder(spark, "live_activity")
+    _drain_twice(lambda: live.live_activity(_stream_records(spark, root), f"{folder}/state", f"{folder}/checkpoint",
+                                            trigger={"availableNow": True}))
+    return live.read_activity(spark, f"{folder}/state")
+
+
 def live_vendor_distribution_job(spark: SparkSession, root: str) -> DataFrame:
     """Live devices per vendor over the probe stream."""
     folder = run_folder(spark, "live_vendor_distribution")

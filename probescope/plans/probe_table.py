@@ -34,6 +34,7 @@ def store_probe_lines(records: DataFrame, path: str) -> None:
     """
     (parse_probe_lines(records)
      .withColumn("probe_date", F.to_date(F.col("ts")))
+     .hint("rebalance", F.col("probe_date"))  # a few well-filled files for each date
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("probe_date")

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch."""
+    return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<batch_id>``."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:

@@ -16,14 +16,36 @@ from pyspark.sql import functions as F
 from probescope.functions import frames as FR
 
 
+def packets_of_files(files: DataFrame) -> DataFrame:
+    """Packets ``(capture_file, packet_no, ts, data)`` of capture files given as ``(path, content)`` rows.
+
+    ``capture_file`` is the path as given.  Files that ``unreadable_files``
+    reports give no packets.
+    """
+    return files.select("path", "content").mapInArrow(FR.pcap_batches, FR.PACKET_DDL)
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """``(path, reason)`` of the ``(path, content)`` rows that are no capture file."""
+    formats = [F.lit(bytearray(start)) for start in FR.CAPTURE_FORMATS]
+    reason = (F.when(F.col("content").isNull(), "no content")
+              .when(F.octet_length("content") < FR.CAPTURE_HEADER_BYTES, "shorter than a file header")
+              .when(~F.substring("content", 1, 4).isin(formats), "not a known capture format"))
+    return files.select("path", reason.alias("reason")).where("reason is not null")
+
+
+def _with_file_names(files: DataFrame) -> DataFrame:
+    return files.select(F.substring_index("path", "/", -1).alias("path"), "content")
+
+
 def read_captures(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Packets ``(capture_file, packet_no, ts, data)`` of one or more pcap files.
+    """Packets of one or more stored capture files.
 
     ``capture_file`` is the file name without its folder, as the capture
     catalogue names files.
     """
     files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return files.select("path", "content").mapInArrow(FR.pcap_batches, FR.PACKET_DDL)
+    return packets_of_files(_with_file_names(files))
 
 
 def stream_captures(spark: SparkSession, folder: str, glob: str = "*.pcap",
@@ -39,8 +61,7 @@ def stream_captures(spark: SparkSession, folder: str, glob: str = "*.pcap",
               .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
-    return files.select("path", "content").mapInArrow(FR.pcap_batches, FR.PACKET_DDL)
+    return packets_of_files(_with_file_names(reader.load(folder)))
 
 
 def union_captures(*packets: DataFrame) -> DataFrame:
@@ -51,14 +72,3 @@ def union_captures(*packets: DataFrame) -> DataFrame:
     for more in packets[1:]:
         out = out.unionByName(more)
     return out
-
-
-def catalogued_packets(packets: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Packets of the files listed in the capture catalogue."""
-    names = catalogue.select("capture_file").distinct()
-    return packets.join(names, "capture_file", "left_semi")
-
-
-def capture_paths(catalogue: DataFrame, folder: str) -> DataFrame:
-    """Full paths of the catalogued files under ``folder``."""
-    return catalogue.select(F.concat(F.lit(folder.rstrip("/") + "/"), F.col("capture_file")).alias("path"))

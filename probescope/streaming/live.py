@@ -114,11 +114,19 @@ def _count_changes(key, batches, state):
     """State step: a key's running count, emitted as (key, old, new) when it grows."""
     import pandas as pd
     old = state.get[0] if state.exists else 0
-    new = old + sum(len(batch) for batch in batches)
+    new = old + int(sum(batch["n"].sum() for batch in batches))
     state.update((new,))
     yield pd.DataFrame({"_key": [key[0]], "old": [old], "new": [new]})
 
 
+def _counts_in_task(batches):
+    """Rows of one task added up per key, so that a popular key reaches its state step as a few rows."""
+    import pyarrow as pa
+    for batch in batches:
+        counted = batch.column(0).value_counts()
+        yield pa.RecordBatch.from_arrays([counted.field("values"), counted.field("counts")], ["_key", "n"])
+
+
 def count_changes_frame(pairs: DataFrame, key: str) -> DataFrame:
     """For distinct ``(key, member)`` pairs, each key whose count changed: ``(_key, old, new)``.
 
@@ -127,7 +135,7 @@ def count_changes_frame(pairs: DataFrame, key: str) -> DataFrame:
     state before it.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
-    keyed = pairs.select(F.col(key).cast("binary").alias("_key"))
+    keyed = pairs.select(F.col(key).cast("binary").alias("_key")).mapInArrow(_counts_in_task, "_key binary, n long")
     return keyed.groupBy("_key").applyInPandasWithState(
         _count_changes, "_key binary, old long, new long", "n long", "update", GroupStateTimeout.NoTimeout)
 
@@ -137,14 +145,8 @@ def count_changes_frame(pairs: DataFrame, key: str) -> DataFrame:
 def live_counters(records: DataFrame, out: str, checkpoint: str, delivery: Delivery | None = None,
                   rsd: float = counts.DEFAULT_RSD, trigger: dict | None = None) -> StreamingQuery:
     """Keep the six dashboard counters current and post them after each micro-batch."""
-    delivery = delivery or Delivery()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out, batch_id)
-        delivery.post(telemetry.counter_payloads(batch), batch_id)
-
     frame = counters_frame(parse_probe_lines(records), rsd)
-    return start_stream(frame, process, checkpoint, "update", trigger)
+    return _keyed_job(frame, out, checkpoint, telemetry.counter_payloads, delivery, trigger)
 
 
 def _keyed_job(frame: DataFrame, out: str, checkpoint: str, payloads, delivery: Delivery | None,
@@ -189,23 +191,6 @@ def publish_counts(counts: DataFrame, key: str, value: str, topic: str, checkpoi
     return _relay_job(counts, key, value, topic, checkpoint, servers, trigger)
 
 
-def console_stream(df: DataFrame, output_mode: str = "complete", trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch's result, for watching a job by hand."""
-    writer = df.writeStream.outputMode(output_mode).format("console").option("truncate", False)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def rows_stream(df: DataFrame, fn, checkpoint: str, output_mode: str = "update",
-                trigger: dict | None = None) -> StreamingQuery:
-    """Call ``fn(row)`` on every output row of every micro-batch, on the executors."""
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreach(fn)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
 def _relay_job(frame: DataFrame, key: str, value: str, topic: str, checkpoint: str,
                servers: str | None, trigger: dict | None) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -235,14 +220,14 @@ def live_pnl_length_relay(records: DataFrame, topic: str, checkpoint: str, serve
 
 
 def _previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The snapshot written by the latest batch before ``batch_id``, or no rows."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    """The snapshot that the batch before ``batch_id`` wrote; the first batch has none before it.
+
+    Every batch writes one, so a snapshot that can't be read is an error: to go
+    on without it would start the histogram from zero.
+    """
+    if batch_id == 0:
         return spark.createDataFrame([], schema)
-    earlier = log.where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).scalar()
-    return earlier.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.schema(schema).parquet(changelog.batch_path(path, batch_id - 1))
 
 
 def _histogram_job(changes: DataFrame, bucket: str, frequency: str, to_payloads, out: str, checkpoint: str,
@@ -260,6 +245,7 @@ def _histogram_job(changes: DataFrame, bucket: str, frequency: str, to_payloads,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()  # the state step must run once for each batch
         moves = batch.select(F.explode(F.array(
             F.struct(F.col("new").alias("_bucket"), F.lit(1).alias("_delta")),
             F.struct(F.col("old").alias("_bucket"), F.lit(-1).alias("_delta")))).alias("_m")).select("_m.*")
@@ -274,6 +260,7 @@ def _histogram_job(changes: DataFrame, bucket: str, frequency: str, to_payloads,
         changelog.write_batch(merged.where(F.col(frequency) > 0).repartition(1), out, batch_id)
         delivery.post(to_payloads(merged.join(delta.select(bucket), bucket, "left_semi")), batch_id)
         merged.unpersist()
+        batch.unpersist()
 
     return start_stream(changes, process, checkpoint, "update", trigger)
 
@@ -326,6 +313,26 @@ def stream_sql_view(spark: SparkSession, records: DataFrame, view: str, out: str
     return start_stream(result, process, checkpoint, "complete", trigger)
 
 
+def live_activity(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep what each device did in each minute of event time; ``read_activity`` counts the devices.
+
+    A record counts in the minute of its own time, however late it comes.
+    """
+    probes = parse_probe_lines(records).where(F.col("ts").isNotNull())
+    seen = (probes.groupBy(F.date_trunc("minute", "ts").alias("minute"), "mac")
+            .agg(F.max(F.col("kind") == C.DIRECTED).alias("exposing"),
+                 F.count_if(F.col("kind").isin(C.DIRECTED, C.BROADCAST)).alias("probes")))
+    return _keyed_job(seen, out, checkpoint, None, None, trigger)
+
+
+def read_activity(spark: SparkSession, out: str) -> DataFrame:
+    """Devices, exposing devices and probes of each minute, as ``live_activity`` has them now."""
+    seen = changelog.latest_by_key(spark, out, ["minute", "mac"])
+    return seen.groupBy("minute").agg(F.count("mac").alias("devices"),
+                                      F.count_if(F.col("exposing") & F.col("mac").isNotNull()).alias("exposing"),
+                                      F.sum("probes").alias("probes"))
+
+
 def stream_value_counts(relayed: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Count relayed count records by their value text, as a second streaming stage.

@@ -57,7 +57,7 @@ def test_graph_by_site_laws(spark, stored_probes):
 
 def test_replay_numbering_matches_a_global_ranking(spark, stored_probes):
     _, _, table = stored_probes
-    got = captures.replay_lines(table, bucket_seconds=60)
+    got = captures.replay_lines(table)
     order = Window.orderBy("ts", "capture_file", "packet_no")
     want = table.select(F.row_number().over(order).cast("bigint").alias("seq"), "ts", "mac")
     joined = got.join(want, "seq")
