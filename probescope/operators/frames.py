@@ -8,7 +8,7 @@ carries a few narrow columns instead of whole packets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
@@ -33,6 +33,16 @@ def undecodable_packets(packets: DataFrame) -> DataFrame:
             .select("capture_file", "packet_no", F.col("error").alias("reason")))
 
 
+def _may_be_probe_request() -> Column:
+    """Whether the frame's first byte is that of a probe request, so that Spark drops other frames before decoding.
+
+    The frame follows the radiotap header, whose length is in its third and
+    fourth bytes, the low one first.
+    """
+    header = F.conv(F.hex(F.concat(F.substring("data", 4, 1), F.substring("data", 3, 1))), 16, 10).cast("int")
+    return F.hex(F.substring("data", header + 1, F.lit(1))).isin("40", "41", "42", "43")
+
+
 def probe_requests(packets: DataFrame) -> DataFrame:
     """Probe-request frames with their device, first-element name and kind.
 
@@ -41,7 +51,7 @@ def probe_requests(packets: DataFrame) -> DataFrame:
     name, ``broadcast`` for an empty or whitespace-only name (space, tab, LF,
     VT, FF, CR; NUL is not whitespace), else ``directed``.
     """
-    narrow = packets.select("capture_file", "packet_no", "ts", "data")
+    narrow = packets.select("capture_file", "packet_no", "ts", "data").where(_may_be_probe_request())
     probes = narrow.mapInArrow(FR.probe_request_batches, FR.PROBE_DDL).dropDuplicates(PACKET_KEY)
     return probes.select("capture_file", "packet_no", "ts", "mac", "ssid",
                          C.frame_probe_kind(F.col("ssid")).alias("kind"))

@@ -69,8 +69,18 @@ def stored(df, name: str):
     Cuts the lineage of a result that later steps read several times: they
     read the written files instead of recomputing the plan, and a lost
     executor costs a re-read rather than a recomputation from the source.
+    The files go when the application ends.
     """
     spark = df.sparkSession
-    path = f"{run_folder(spark, name)}/table"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = run_folder(spark, name)
+    df.write.parquet(f"{folder}/table")
+    _delete_at_end(spark, folder)
+    return spark.read.parquet(f"{folder}/table")
+
+
+def _delete_at_end(spark: SparkSession, folder: str) -> None:
+    """Have the file system remove ``folder``, which this run made, when the application ends."""
+    if getattr(spark, "_jvm", None) is None:
+        return  # a remote session can't reach the file system; the cluster's own cleaning applies
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
