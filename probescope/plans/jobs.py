@@ -616,7 +616,7 @@ def stream_sql_view_job(spark: SparkSession, root: str) -> DataFrame:
     _drain_twice(lambda: live.stream_sql_view(spark, _stream_records(spark, root), "running_ssid_popularity",
                                               f"{folder}/state", f"{folder}/checkpoint",
                                               trigger={"availableNow": True}))
-    return changelog.newest_batch(spark, f"{folder}/state")
+    return changelog.latest_by_key(spark, f"{folder}/state", ["ssid"])
 
 
 def stream_value_counts_job(spark: SparkSession, root: str) -> DataFrame:

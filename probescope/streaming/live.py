@@ -298,11 +298,12 @@ def stream_enriched(records: DataFrame, oui_vendors: DataFrame, table: str, chec
 
 
 def stream_sql_view(spark: SparkSession, records: DataFrame, view: str, out: str, checkpoint: str,
-                    sql: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                    sql: str | None = None, trigger: dict | None = None, output_mode: str = "update") -> StreamingQuery:
     """Register the running SSID popularity as view ``view`` and run SQL over it.
 
-    The query result (``SELECT * FROM <view>`` by default) is kept as a
-    snapshot per micro-batch.
+    Each micro-batch writes the rows of the query's result (``SELECT * FROM
+    <view>`` by default) that it changed.  Queries that sort need
+    ``output_mode="complete"``, which writes the whole result every time.
     """
     ssid_popularity_frame(parse_probe_lines(records)).createOrReplaceTempView(view)
     result = spark.sql(sql or f"SELECT * FROM {view}")
@@ -310,7 +311,7 @@ def stream_sql_view(spark: SparkSession, records: DataFrame, view: str, out: str
     def process(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, out, batch_id)
 
-    return start_stream(result, process, checkpoint, "complete", trigger)
+    return start_stream(result, process, checkpoint, output_mode, trigger)
 
 
 def live_activity(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

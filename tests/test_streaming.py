@@ -131,5 +131,5 @@ def test_stream_sql_view(spark, feed, landed_all, tmp_path):
     out = str(tmp_path / "out")
     restart_with_third_file(feed, landed_all, lambda s: live.stream_sql_view(
         spark, s, "running_popularity_test", out, str(tmp_path / "c"), trigger=ONCE))
-    assert rows(changelog.newest_batch(spark, out), "ssid", "devices") == \
+    assert rows(changelog.latest_by_key(spark, out, ["ssid"]), "ssid", "devices") == \
         rows(graph.ssid_popularity(feed[2]), "ssid", "devices")
