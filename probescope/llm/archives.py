@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from probescope.llm import storage
+from probescope.llm.arrow import spread
 from probescope.session import run_folder, stored
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -201,7 +202,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*records), to_arrow_schema(RECORDS))],
                                                  schema=to_arrow_schema(RECORDS))
 
-    return archives.select("file").repartition(F.col("file")).mapInArrow(run, RECORDS)
+    return spread(archives.select("file"), "file").mapInArrow(run, RECORDS)
 
 
 def archive_and_read(pages: DataFrame) -> DataFrame:

@@ -33,11 +33,6 @@ def _domain(n_rows: int) -> tuple[int, int]:
     return side, max(1, -(-n_rows // side))
 
 
-def _quotient(number: Column, divisor: int) -> Column:
-    """Whole-number division, exact where a plain division would round."""
-    return ((number - number % divisor) / divisor).cast("bigint")
-
-
 def permuted(number: Column, n_rows: int, seed: int = 0) -> Column:
     """The place of row ``number`` (from 0) among ``n_rows``, in an order that ``seed`` picks."""
     height, width = _domain(n_rows)
@@ -48,7 +43,7 @@ def permuted(number: Column, n_rows: int, seed: int = 0) -> Column:
             return F.struct(halves["right"].alias("left"),
                             F.pmod(halves["left"] + F.pmod(F.xxhash64(halves["right"], turn, F.lit(seed)), size), size).alias("right"))
 
-        start = F.struct(_quotient(x, width).alias("left"), (x % width).alias("right"))
+        start = F.struct(F.call_function("div", x, F.lit(width)).alias("left"), (x % width).alias("right"))
         return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, mix, lambda h: h["left"] * width + h["right"])
 
     outside = height * width - n_rows  # a walk can't visit more places than lie outside
@@ -80,7 +75,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
             .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
             .withColumn("_place", place)
             .select(*columns, (F.col("_place") % n_shards).cast("int").alias("shard"),
-                    _quotient(F.col("_place"), n_shards).alias("slot")))
+                    F.call_function("div", F.col("_place"), F.lit(n_shards)).alias("slot")))
 
 
 def document_places(docs: DataFrame, n_shards: int = 24, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
