@@ -22,6 +22,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 # Share of a text's word characters that repeated n-grams may cover, by n-gram length.
 NGRAM_LIMITS = {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
+# Length of the windows whose repeats are counted in words.
+WINDOW = 3
 MAX_LINE_SHARE = 0.30
 MAX_SYMBOLS_PER_WORD = 0.10
 MIN_WORDS = 50
@@ -93,12 +95,12 @@ def measure(text: str | None) -> Repetition:
         if n_words <= length:
             break
         grams = grams[:-1] * _MULTIPLIER + hashes[length - 1:]
-        if length < 3 or length not in NGRAM_LIMITS and length != 3:
+        if length != WINDOW and length not in NGRAM_LIMITS:
             continue
         shared, later = _repeats(grams)
         if not later.any():
             break  # a repeated longer n-gram would hold a repeated shorter one
-        if length == 3:
+        if length == WINDOW:
             n_repeat_words = int(_covered(shared, length, n_words).sum())
         if length in NGRAM_LIMITS:
             share = float(lengths[_covered(later, length, n_words)].sum() / word_chars)
