@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -145,15 +145,11 @@ def device_visits(probes: DataFrame, pause: str = "30 minutes") -> DataFrame:
     """Visits of each device to each site: its probes, cut where it paused for longer than ``pause``.
 
     One row per visit with its first and last time, the microseconds between
-    them and the number of probes.  Probes are first counted per moment, so a
-    device behind a large share of all probes reaches its window as one row
-    per distinct timestamp.
+    them and the number of probes.  With the recommended session settings,
+    Spark merges a device's visits within each task before it shuffles them.
     """
-    device = ["dataset", "mac"]
-    moments = probes.groupBy(*device, "ts").agg(F.count(F.lit(1)).alias("_probes"))
-    in_order = Window.partitionBy(*device).orderBy("ts")
-    begins = F.coalesce(F.col("ts") > F.lag("ts").over(in_order) + F.expr(f"interval {pause}"), F.lit(True))
-    visits = moments.withColumn("_begins", begins.cast("int")).withColumn("_visit", F.sum("_begins").over(in_order))
-    return (visits.groupBy(*device, "_visit")
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("_probes").alias("probes"))
-            .select(*device, "first_ts", "last_ts", (F.unix_micros("last_ts") - F.unix_micros("first_ts")).alias("stay_us"), "probes"))
+    # Windows that touch are merged, so a probe exactly one pause later still belongs to the visit.
+    return (probes.groupBy("dataset", "mac", F.session_window("ts", pause))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("probes"))
+            .select("dataset", "mac", "first_ts", "last_ts",
+                    (F.unix_micros("last_ts") - F.unix_micros("first_ts")).alias("stay_us"), "probes"))

@@ -19,7 +19,7 @@ START = datetime(2026, 3, 7, 23, 0, tzinfo=timezone.utc)
 
 
 def test_visits_end_after_a_pause(spark):
-    minutes = {("mall", "a"): [0, 30, 60.001, 200, 200, 230.5], ("mall", "b"): [5], (None, "a"): [10, 41], ("hall", "a"): [90]}
+    minutes = {("mall", "a"): [0, 30, 60.0001, 200, 200, 230.5], ("mall", "b"): [5, 34.9999, 64.9998], (None, "a"): [10, 41], ("hall", "a"): [90]}
     rows = [(site, mac, START + timedelta(minutes=m)) for (site, mac), own in minutes.items() for m in own]
     random.Random(1).shuffle(rows)
     found = device_visits(spark.createDataFrame(rows, "dataset string, mac string, ts timestamp")).collect()
@@ -29,8 +29,14 @@ def test_visits_end_after_a_pause(spark):
 
     start = START.replace(tzinfo=None) if found[0].first_ts.tzinfo is None else START
     assert sorted(str((r.dataset, r.mac, round((r.first_ts - start).total_seconds()), r.stay_us, r.probes)) for r in found) == sorted([
-        visit("mall", "a", 0, 30, 2), visit("mall", "a", 60.001, 60.001, 1), visit("mall", "a", 200, 200, 2), visit("mall", "a", 230.5, 230.5, 1),
-        visit("mall", "b", 5, 5, 1), visit(None, "a", 10, 10, 1), visit(None, "a", 41, 41, 1), visit("hall", "a", 90, 90, 1)])
+        visit("mall", "a", 0, 30, 2), visit("mall", "a", 60.0001, 60.0001, 1), visit("mall", "a", 200, 200, 2), visit("mall", "a", 230.5, 230.5, 1),
+        visit("mall", "b", 5, 64.9998, 3), visit(None, "a", 10, 10, 1), visit(None, "a", 41, 41, 1), visit("hall", "a", 90, 90, 1)])
+
+
+def test_exact_pause_continues_a_visit(spark):
+    rows = [("on", 0), ("on", 1_800_000_000), ("off", 0), ("off", 1_800_000_001)]
+    probes = spark.createDataFrame(rows, "mac string, us bigint").selectExpr("'mall' as dataset", "mac", "timestamp_micros(us) as ts")
+    assert Counter(r.mac for r in device_visits(probes).collect()) == {"on": 1, "off": 2}
 
 
 def test_circles(spark):
