@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from probescope.llm import storage
+from probescope.llm.arrow import spread
 from probescope.llm.tokens import ID_BYTES, encoder
 from probescope.llm.wavelet import WaveletMatrix
 from probescope.session import run_folder, stored
@@ -123,7 +124,7 @@ def read_documents(shards: DataFrame, id_field: StructField) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow_schema)],
                                                  schema=arrow_schema)
 
-    return placed.repartition(F.col("file")).mapInArrow(run, schema)
+    return spread(placed, "file").mapInArrow(run, schema)
 
 
 def tokens_by_document(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -2,53 +2,58 @@
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 0
 ID_BYTES = 4
-_INNER_SPACE = re.compile(r"\s \s")
-_CACHE_PIECES = 600_000
+#: White space as the vocabulary's rules know it.
+_SPACE = r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(rf"{_SPACE}{{2}}(?:{_SPACE}|\Z)")
+_PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE}).)+|{_SPACE}+\Z", re.DOTALL)
+_KEPT_PIECES = 600_000
 _loaded: dict[str, Encoder] = {}
 
 
+class _Ids(dict):
+    """Ids of the pieces met so far; a new piece is encoded when it is first asked for."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _KEPT_PIECES:
+            self.clear()
+        ids = self[piece] = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        return ids
+
+
 class Encoder:
     """Encodes texts with a byte-level vocabulary, each different piece once.
 
     Such a vocabulary never joins a word to the white space after it, so a text
-    may be cut before any single space and its pieces encoded on their own.
-    Words repeat, and their ids are kept.  Where a space stands inside longer
-    white space, which is encoded as a run, the whole text is one piece.
+    may be cut before any white space and its pieces encoded on their own.
+    Words repeat, and their ids are kept.  Cutting at every space and line end
+    is fastest, but long white space is encoded as a run and must stay whole.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
-        self._ids: dict[str, bytes] = {}
+        self._ids = _Ids(path)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text followed by the end id; a null text counts as empty."""
-        return [self._encode(text or "") + END_ID.to_bytes(ID_BYTES, "little") for text in texts]
-
-    def _encode(self, text: str) -> bytes:
-        if _INNER_SPACE.search(text):
-            return self._pieces([text])[0]
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        missing = list({p for p in pieces if p not in self._ids})
-        if missing:
-            if len(self._ids) > _CACHE_PIECES:
-                self._ids.clear()
-                missing = list(set(pieces))
-            self._ids.update(zip(missing, self._pieces(missing)))
-        return b"".join(map(self._ids.__getitem__, pieces))
-
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        end = END_ID.to_bytes(ID_BYTES, "little")
+        return [b"".join(map(self._ids.__getitem__, self._pieces(text or ""))) + end for text in texts]
+
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        if "\0" in text or _LONG_SPACE.search(text):
+            return _PIECE.findall(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 def encoder(path: str) -> Encoder:

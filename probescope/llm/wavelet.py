@@ -65,11 +65,11 @@ class WaveletMatrix:
         codes = (np.cumsum(seen) - 1).astype(np.uint16 if len(alphabet) <= 1 << 16 else np.uint32)[ids]
         planes, zeros = [], []
         for level in reversed(range(max(0, len(alphabet) - 1).bit_length())):
-            bits = (codes & codes.dtype.type(1 << level)).view(codes.dtype) != 0
+            bits = codes & codes.dtype.type(1 << level) != 0
             planes.append(BitPlane(np.packbits(bits, bitorder="little"), len(codes)))
-            low = codes[~bits]
+            low, high = np.flatnonzero(~bits), np.flatnonzero(bits)  # positions index several times faster than masks
             zeros.append(len(low))
-            codes = np.concatenate([low, codes[bits]])
+            codes = np.concatenate([codes[low], codes[high]])
         return cls(len(ids), alphabet, planes, zeros)
 
     def __getitem__(self, at: int) -> int:
@@ -111,7 +111,8 @@ class WaveletMatrix:
         codes = np.zeros(self.length, np.uint16 if len(self.alphabet) <= 1 << 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             bits, above = plane.unpacked(), np.empty_like(codes)
-            above[~bits], above[bits] = codes[:zeros], codes[zeros:] | codes.dtype.type(1 << level)
+            above[np.flatnonzero(~bits)] = codes[:zeros]
+            above[np.flatnonzero(bits)] = codes[zeros:] | codes.dtype.type(1 << level)
             codes = above
         return self.alphabet.astype("<u4")[codes]
 
