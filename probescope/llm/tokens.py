@@ -13,22 +13,31 @@ ID_BYTES = 4
 _SPACE = r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LONG_SPACE = re.compile(rf"{_SPACE}{{2}}(?:{_SPACE}|\Z)")
 _PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE}).)+|{_SPACE}+\Z", re.DOTALL)
-_KEPT_PIECES = 600_000
+_KEPT_PIECES = 400_000
 _loaded: dict[str, Encoder] = {}
 
 
 class _Ids(dict):
-    """Ids of the pieces met so far; a new piece is encoded when it is first asked for."""
+    """Ids of the pieces met lately; a new piece is encoded when it is first asked for.
+
+    A full table becomes the older one and a new one is begun.  Words in use
+    move on from the older table, and rare ones go with it.
+    """
 
     def __init__(self, path: str):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _KEPT_PIECES:
+            self._older = dict(self)
             self.clear()
-        ids = self[piece] = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
         return ids
 
 
