@@ -11,7 +11,7 @@ END_ID = 0
 ID_BYTES = 4
 #: White space as the vocabulary's rules know it.
 _SPACE = r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_LONG_SPACE = re.compile(rf"{_SPACE}{{2}}(?:{_SPACE}|\Z)")
+_LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")  # also holds characters that the vocabulary takes for marks
 _PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE}).)+|{_SPACE}+\Z", re.DOTALL)
 _KEPT_PIECES = 400_000
 _loaded: dict[str, Encoder] = {}
