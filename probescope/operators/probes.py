@@ -204,9 +204,11 @@ def probe_gaps(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     ``lag`` gives the gap, and a bucket's first timestamp follows the latest of
     all earlier buckets, a prefix maximum over the small per-bucket table.
     """
-    timed = probes.where(F.col("ts").isNotNull()).select(*RECORD_KEY, "ts")
+    # Keys and times only, read twice below: stored so that the lines aren't parsed again.
+    timed = stored(probes.where(F.col("ts").isNotNull()).select(*RECORD_KEY, "ts"), "timed_probes")
+    bucket = F.floor(F.unix_micros("ts") / F.lit(int(bucket_seconds) * 1_000_000))
     times = stored(timed.groupBy("ts").agg(F.min(F.struct(*RECORD_KEY)).alias("_first"))
-                   .withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(int(bucket_seconds) * 1_000_000))), "times")
+                   .withColumn("_bucket", bucket), "times")
     lasts = times.groupBy("_bucket").agg(F.max("ts").alias("_last"))
     bounds = before_each_bucket(lasts, "_bucket", "_last", "max", "_before")
     previous = F.coalesce(F.lag("ts").over(Window.partitionBy("_bucket").orderBy("ts")), F.col("_before"))
