@@ -41,6 +41,8 @@ NOTICES = {
     "all rights reserved": "reserved",
 }
 LETTERS_PER_ERROR = 12
+#: Bytes of the longest letter in UTF-8.
+LONGEST_LETTER = 4
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
@@ -55,7 +57,7 @@ class Notice:
 
     def windows(self, text: bytes) -> Iterator[tuple[int, int]]:
         """Parts of ``text`` that may hold the notice, in order and apart from each other."""
-        slack, spans = self.errors + 1, []
+        slack, spans = LONGEST_LETTER * self.errors + 1, []  # every error may add a letter; a space stands on either side
         for seed, offset in self.seeds:
             at = text.find(seed)
             while at >= 0:
@@ -90,9 +92,11 @@ def notices(text: bytes) -> Iterator[tuple[Found, float]]:
         counted = words = 0
         for start, stop in notice.windows(text):
             # A window may begin or end inside a letter of several bytes; what is left of it can't belong to a notice.
-            part = text[start:stop].decode("utf-8", "replace")
+            while text[start] & 0xC0 == 0x80:
+                start += 1
+            part = text[start:stop].decode("utf-8", "ignore")
             for match in notice.pattern.finditer(part):
-                at = start + len(text[start:stop][:len(part[:match.start()].encode())])
+                at = start + len(part[:match.start()].encode())
                 words += text.count(b" ", counted, at)
                 counted = at
                 errors = sum(match.fuzzy_counts)

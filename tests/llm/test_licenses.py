@@ -37,6 +37,21 @@ def test_notices_with_errors(text, label, first_word, errors):
     assert [(f["label"], f["first_word"], f["errors"]) for f in found] == [(label, first_word, errors)]
 
 
+@pytest.mark.parametrize("text, label, first_word, errors", [
+    ("the “GNU General Public License” says", "gpl", 1, 2),
+    ("© 2020. All rights reserved…", "reserved", 2, 1),
+    ("see “the Mozilla Public License”", "mpl", 2, 1),
+    ("x \U0001f600All rights reserved", "reserved", 1, 1),
+    ("one \U0001f600\U0001f600\U0001f600 all rights reservd", "reserved", 2, 1),
+    ("one ééé all rights reservd", "reserved", 2, 1),
+    ("one aéé all rights reservd", "reserved", 2, 1),
+])
+def test_notices_beside_letters_of_several_bytes(text, label, first_word, errors):
+    *_, labels, score, found = scan(text)
+    assert labels == label and 0.9 < score < 1
+    assert [(f["label"], f["first_word"], f["errors"]) for f in found] == [(label, first_word, errors)]
+
+
 def test_too_many_errors_are_no_notice():
     assert scan("mozzilla pubic lizense and all writes deserved")[5:] == ("", 0.0, [])
 
