@@ -30,7 +30,9 @@ NOTICES = {
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "apache license": "apache",
     "licensed under the apache license": "apache",
+    "mit license": "mit",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms": "bsd",
@@ -47,13 +49,19 @@ _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 
 class Notice:
-    """A phrase to be found with up to one error in every twelve letters."""
+    """A phrase to be found with up to one error in every twelve letters.
+
+    A shorter phrase may have one error too, but not in the letters of its
+    first word: "it license" and "omit license" don't name a licence.
+    """
 
     def __init__(self, phrase: str, label: str):
-        self.phrase, self.label, self.errors = phrase, label, len(phrase) // LETTERS_PER_ERROR
+        self.phrase, self.label, self.errors = phrase, label, max(1, len(phrase) // LETTERS_PER_ERROR)
+        whole = rf"(?=\W*{phrase.split()[0]}\b)" if len(phrase) < LETTERS_PER_ERROR else ""
         cuts = [len(phrase) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [(phrase[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rf"(?e)(?<= )(?:{regex.escape(phrase, literal_spaces=True)}){{e<={self.errors}}}(?= )")
+        words = regex.escape(phrase, literal_spaces=True)
+        self.pattern = regex.compile(rf"(?e)(?<= ){whole}(?:{words}){{e<={self.errors}}}(?= )")
 
     def windows(self, text: bytes) -> Iterator[tuple[int, int]]:
         """Parts of ``text`` that may hold the notice, in order and apart from each other."""
@@ -141,9 +149,9 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``n_base`` counts the places of the exact phrases, ``first_word`` and
     ``last_word`` the smallest and largest number of the word where one begins
     (from 0; null without any), ``base_labels`` their licences.  ``labels``
-    adds those of the notices found with errors, which ``notices`` lists;
-    ``score`` is 1 for an exact phrase, else the likeness of the closest
-    notice, else 0.  Null texts count as empty; repeated rows are scanned one
-    by one; an empty table gives an empty result.
+    adds those of the notices found with errors, which ``notices`` lists, also
+    where one is part of another; ``score`` is 1 for an exact phrase, else the
+    likeness of the closest notice, else 0.  Null texts count as empty;
+    repeated rows are scanned one by one; an empty table gives an empty result.
     """
     return per_text(docs, [id_column], text_column, SCHEMA, lambda texts: map(scan, texts))

@@ -30,6 +30,9 @@ def test_exact_phrases(text):
     ("é é mozila public license é", "mpl", 2, 1),
     ("Permission is hereby granted, free of charge, to any persn obtaining a coppy of", "mit", 0, 2),
     ("x redistribution and use in sources and binary forms", "bsd", 1, 1),
+    ("available under the Apache Licence 2.0", "apache", 3, 1),
+    ("this project uses the MIT Licence", "mit", 4, 1),
+    ("the “MIT License, and", "mit", 1, 1),
 ])
 def test_notices_with_errors(text, label, first_word, errors):
     *_, labels, score, found = scan(text)
@@ -52,6 +55,11 @@ def test_notices_beside_letters_of_several_bytes(text, label, first_word, errors
     assert [(f["label"], f["first_word"], f["errors"]) for f in found] == [(label, first_word, errors)]
 
 
+@pytest.mark.parametrize("text", ["an IT license", "omit license headers", "emit license", "a fit license", "mité license"])
+def test_other_words_are_no_short_notice(text):
+    assert scan(text)[5:] == ("", 0.0, [])
+
+
 def test_too_many_errors_are_no_notice():
     assert scan("mozzilla pubic lizense and all writes deserved")[5:] == ("", 0.0, [])
 
