@@ -190,6 +190,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def keep_first_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest id, and those without an id."""
-    copies = near_duplicates(docs, id_column, text_column).where(f"`{id_column}` <> component_id").select(id_column)
-    return docs.join(stored(copies.distinct(), "copies"), id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates, that with the smallest id.
+
+    Ids may repeat or be missing: of several rows with the smallest id, one
+    stays, and a row without an id stays only if its whole group has none.
+    """
+    # Rows are numbered to tell them apart, and stored so that each keeps its number whenever it is read.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    own_id = F.col("doc").getField(id_column)
+    order = F.struct(own_id.isNull().alias("without_id"), own_id.alias("id"), "row")
+    groups = near_duplicates(rows.select(order.alias("order"), F.col("doc").getField(text_column).alias("text")), "order", "text")
+    copies = stored(groups.where("order.row <> component_id.row").select("order.row"), "copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

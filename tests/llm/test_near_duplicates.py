@@ -70,5 +70,15 @@ def test_groups_on_odd_rows(documents, odd_rows):
     kept = keep_first_of_each(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert 20 in ids and 21 not in ids and ids.count(None) == 3
+    assert 20 in ids and 21 not in ids and ids.count(None) == 1
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_stays(documents):
+    """Rows that repeat, lack an id, or share one with another text."""
+    texts = [prose(300, start) for start in range(5)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[0] + " end"), (None, texts[0]), (None, texts[1]), (None, texts[1]),
+            (2, texts[2]), (3, texts[2]), (3, texts[3]), (None, texts[4]), (4, texts[4])]
+    kept = keep_first_of_each(documents(rows)).collect()
+    groups = sorted((next(i for i, t in enumerate(texts) if r.text.startswith(t)), r.doc_id) for r in kept)
+    assert groups == [(0, 1), (1, None), (2, 2), (3, 3), (4, 4)]
