@@ -88,6 +88,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
 
 def keep_clean(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs``, with all columns, but for those that hold a benchmark item; rows without an id stay."""
-    leaked = stored(leaked_items(docs, items, id_column, text_column).select(id_column).distinct(), "leaked")
-    return docs.join(leaked, id_column, "left_anti").select(docs.columns)
+    """``docs``, with all columns, but for those that hold a benchmark item.
+
+    Rows that share an id are judged as one document, rows without an id by their text.
+    """
+    name = F.concat(F.lit("id "), F.col(id_column).cast("string"))
+    keyed = docs.select("*", F.coalesce(name, F.concat(F.lit("text "), F.sha2(text_column, 256))).alias("_key"))
+    leaked = stored(leaked_items(keyed, items, "_key", text_column).select("_key").distinct(), "leaked")
+    return keyed.join(leaked, "_key", "left_anti").select(docs.columns)

@@ -49,6 +49,15 @@ def test_leaks(spark, documents, odd_rows, share):
         assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(i) for i, _ in rows if i not in leaked)
 
 
+def test_documents_without_an_id_are_searched(spark, documents):
+    item = prose(40, 3)
+    words = item.split()
+    rows = [(None, prose(50) + " " + item), (None, item), (None, prose(50)), (None, None), (None, ""), (1, item), (2, prose(50)),
+            (3, " ".join(words[:22])), (3, " ".join(words[18:]))]
+    kept = keep_clean(documents(rows), spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert sorted(str((r.doc_id, r.text)) for r in kept) == sorted(str(r) for r in [*rows[2:5], rows[6]])
+
+
 def test_empty_tables(spark, documents):
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert leaked_items(documents([(1, prose(20))]), nothing).count() == 0
