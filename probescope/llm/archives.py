@@ -39,6 +39,10 @@ MIN_SHARED_BYTES = 1000
 DICTIONARY_BYTES = 64 << 10
 #: Text of the first records that a dictionary is trained on.
 SAMPLE_BYTES = 2 << 20
+#: What one record adds to that at most, so that a long page doesn't stand for all.
+RECORD_SAMPLE_BYTES = 128 << 10
+#: Longer texts are cut into samples of this length, since training needs several.
+PIECE_BYTES = 8 << 10
 #: Payload after which a task goes on in a new archive.
 ARCHIVE_BYTES = 256 << 20
 
@@ -88,9 +92,10 @@ def format_record(page_id: int | None, url: str | None, payload: bytes, refers_t
 
 
 def train(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary for records like these; None if they are too few or too short for one."""
+    """A dictionary for records like these; None if they hold too little text for one."""
+    samples = [record[at:at + PIECE_BYTES] for record in records for at in range(0, min(len(record), RECORD_SAMPLE_BYTES), PIECE_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples)
     except zstandard.ZstdError:
         return None
 
@@ -100,7 +105,7 @@ def write_archive(folder: str, records: Iterator[bytes]) -> str:
     first, size = [], 0
     for record in records:
         first.append(record)
-        size += len(record)
+        size += min(len(record), RECORD_SAMPLE_BYTES)
         if size >= SAMPLE_BYTES:
             break
     dictionary = train(first)

@@ -48,6 +48,20 @@ def test_dictionary_helps_and_few_records_do_without(scratch):
     assert [r.page_id for r, _ in archives.read_archive(name)] == [0]
 
 
+@pytest.mark.parametrize("n_short", [0, 500])
+def test_long_first_page_leaves_a_dictionary(scratch, n_short):
+    """Pages made up for the test; the first alone is as long as all that a dictionary is trained on."""
+    rows = "".join(f"<tr><td class='name'>{i * i}</td></tr>" for i in range(70_000)).encode()
+    pages = [rows] + [b"<html><head><title>short page</title></head>%d</html>" % i for i in range(n_short)]
+    assert len(rows) >= archives.SAMPLE_BYTES
+    name = archives.write_archive(scratch, (archives.format_record(i, "u", page, None, False, "d") for i, page in enumerate(pages)))
+    with storage.read(name) as file:
+        assert int.from_bytes(file.read(4), "little") == archives.DICTIONARY_FRAME
+        dictionary = file.read(int.from_bytes(file.read(4), "little"))
+    assert (b"short page" in dictionary) == (n_short > 0)
+    assert [payload for _, payload in archives.read_archive(name)] == pages
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert archives.read_archives(archives.write_archives(pages, scratch)).count() == 0
