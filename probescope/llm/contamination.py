@@ -16,6 +16,8 @@ and shuffles once they are not.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +27,19 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
 
+def _words(text: str) -> Column:
+    """Runs of letters, marks and digits in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def _shingles(texts: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """``(key, shingle)``: the hash of every run of ``width`` words; a shorter text is one shingle.
 
-    Words are runs of letters, marks and digits in lower case.  Texts without
-    any drop out by an empty first word rather than by a null, for which Spark
-    would cut every text twice.
+    Texts without words drop out by an empty first word rather than by a null,
+    for which Spark would cut every text twice.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    return (texts.select(key, words.alias("words"))
+    return (texts.select(key, _words(text).alias("words"))
             .select(key, "words", F.explode_outer(starts).alias("at"))
             .select(key, F.xxhash64(*[F.get("words", F.col("at") + i) for i in range(width)]).alias("shingle"),
                     F.coalesce(F.get("words", "at"), F.lit("")).alias("first"))
@@ -64,10 +69,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
     ``size`` counts the item's different shingles and ``shared`` those found in
     the document.  Items with equal texts are all reported, also without an
-    id.  A text of fewer than five words is one shingle, so it only matches
-    texts with just these words; texts without words match nothing.  Rows
-    that share a document id are taken as one document, and rows without one
-    are not reported.  An empty table on either side gives an empty result.
+    id.  An item of fewer than five words is one shingle, held by every
+    document with these words in a row; texts without words match nothing.
+    Rows that share a document id are taken as one document, and rows without
+    one are not reported.  An empty table on either side gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("_text")).where("_doc is not null")
     named = items.select(F.col(item_id_column).alias("_id"), F.col(item_text_column).alias("_text"))
@@ -76,10 +81,18 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     wanted = stored(wanted.withColumn("size", F.count("*").over(Window.partitionBy("item"))), "item-shingles")
     sketches = stored(_sketches(wanted, min_containment), "item-sketches")
 
-    candidates = stored(_shingles(texts, "_doc", "_text", shingle_words).join(sketches, "shingle")
+    # Documents are also cut into shingles as long as each shorter item, if there are any.
+    n_words = named.select(F.size(_words("_text")).alias("n_words"))
+    shorter = n_words.where(F.col("n_words").between(1, shingle_words - 1)).distinct().collect()
+    widths = [shingle_words, *(row.n_words for row in shorter)]
+
+    def cut(documents: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, [_shingles(documents, "_doc", "_text", width) for width in widths])
+
+    candidates = stored(cut(texts).join(sketches, "shingle")
                         .select("_doc", "item").distinct(), "leak-candidates")
     suspects = texts.join(candidates.select("_doc").distinct(), "_doc", "left_semi")
-    held = (_shingles(suspects, "_doc", "_text", shingle_words).join(wanted, "shingle").join(candidates, ["_doc", "item"])
+    held = (cut(suspects).join(wanted, "shingle").join(candidates, ["_doc", "item"])
             .groupBy("_doc", "item", "size").agg(F.countDistinct("shingle").alias("shared")))
     return (held.where(F.col("shared") >= _needed(F.col("size"), min_containment))
             .join(named.select("item", "_id"), "item")

@@ -16,11 +16,12 @@ def shingles(text, width=5):
 
 
 def slow_leaks(rows, items, share):
-    """Shingles of rows with one id count together."""
+    """Shingles of rows with one id count together; they are as long as those of the item."""
     held = {}
     for i, text in rows:
         if i is not None:
-            held.setdefault(i, set()).update(shingles(text))
+            for width in range(1, 6):
+                held.setdefault(i, set()).update(shingles(text, width))
     return {(i, item) for i, own in held.items() for item, text in items
             if shingles(text) and len(own & shingles(text)) >= share * len(shingles(text)) - 1e-9}
 
@@ -29,18 +30,22 @@ def slow_leaks(rows, items, share):
 def test_leaks(spark, documents, odd_rows, share):
     item = prose(40, 3)
     words = item.split()
-    items = [(1, item), (2, item), (None, prose(30, 5)), (3, None), (4, ""), (5, "one"), (6, "two words"), (7, prose(9, 8)), (1, prose(17, 2))]
+    items = [(1, item), (2, item), (None, prose(30, 5)), (3, None), (4, ""), (5, "one"), (6, "two words"), (7, prose(9, 8)), (1, prose(17, 2)),
+             (8, "Which four words, here?"), (9, "一个问题。三个词")]
     rows = odd_rows + [
         (20, prose(900) + " " + item.upper().replace(" ", ", ") + " " + prose(900, 4)),
         (21, prose(50) + " " + " ".join(words[:34]) + " " + prose(50, 4)),
         (22, prose(50) + " " + " ".join(words[:22]) + " " + prose(50, 4)),
         (23, " ".join(words[:20] + ["changed"] + words[21:])),
         (24, "x " + prose(30, 5)), (25, "Two  WORDS!"), (26, "two words more"), (27, prose(17, 2)), (28, prose(9, 8)),
+        (29, prose(60) + " which four words here " + prose(60, 2)), (30, "which four other words here " + prose(9)),
+        (31, "前文，一个问题，三个词，后文，" + prose(9)),
     ]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     docs = documents(rows)
     found = leaked_items(docs, benchmark, min_containment=share).collect()
     assert {(r.doc_id, r.item_id) for r in found} == slow_leaks(rows, items, share)
+    assert {(26, 6), (29, 8), (31, 9)} <= {(r.doc_id, r.item_id) for r in found} and 30 not in {r.doc_id for r in found}
     assert all(r.containment == r.shared / r.size >= share - 1e-9 for r in found)
     if share == 0.8:
         leaked = {r.doc_id for r in found}
