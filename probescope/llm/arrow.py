@@ -46,6 +46,6 @@ def rows_where(docs: DataFrame, text_column: str, accept: Callable[[list[str | N
     return docs.mapInArrow(run, docs.schema)
 
 
-def spread(rows: DataFrame, column: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Few rows that each stand for much work, dealt over all shuffle partitions rather than merged by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probescope.llm import (archives, contamination, fingerprints, licenses, packing, quality_model, repetition, sharding,
-                            token_files)
+from probescope.llm import (archives, centroids, contamination, divergence, embedding_duplicates, fingerprints, licenses,
+                            packing, quality_model, repetition, sharding, token_files)
 from probescope.sources.tables import table_path
 
 
@@ -66,3 +66,18 @@ def licenses_job(spark: SparkSession, root: str) -> DataFrame:
 def shards_job(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document in a shuffled corpus."""
     return sharding.document_places(_table(spark, root, "documents"))
+
+
+def duplicate_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of links of every embedding and the group of near duplicates that it belongs to."""
+    return embedding_duplicates.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def divergence_job(spark: SparkSession, root: str) -> DataFrame:
+    """How every source differs from the others of its language, and the words that it favours."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding, with the distances to the centroids."""
+    return centroids.cluster_vectors(_table(spark, root, "embeddings"))
