@@ -102,7 +102,7 @@ def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     totals = (parts.select("cluster", "rows", F.posexplode("sums").alias("dimension", "sum"))
               .groupBy("cluster", "dimension").agg(F.sum(F.col("sum").cast("decimal(38,0)")).alias("sum"), F.sum("rows").alias("rows")))
     moved = centroids.copy()
-    for r in totals.where("rows > 0").toLocalIterator():  # one row for each component of each centroid
+    for r in totals.where("rows > 0").collect():  # one row for each component of each centroid
         moved[r.cluster, r.dimension] = int(r.sum) // r.rows
     return moved
 
