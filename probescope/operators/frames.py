@@ -15,6 +15,10 @@ from probescope.functions import columns as C
 from probescope.functions import frames as FR
 
 PACKET_KEY = ["capture_file", "packet_no"]
+# First bytes of a frame by kind; the lowest two bits hold the protocol version.
+_PROBE_REQUEST = ("40", "41", "42", "43")
+_BEACON = ("80", "81", "82", "83")
+_NETWORK_NAME = 0  # id of the element that holds the name
 
 
 def decode_frames(packets: DataFrame) -> DataFrame:
@@ -33,14 +37,14 @@ def undecodable_packets(packets: DataFrame) -> DataFrame:
             .select("capture_file", "packet_no", F.col("error").alias("reason")))
 
 
-def _may_be_probe_request() -> Column:
-    """Whether the frame's first byte is that of a probe request, so that Spark drops other frames before decoding.
+def _may_be(*first_bytes: str) -> Column:
+    """Whether the frame's first byte is one of these (in hex), so that Spark drops other frames before decoding.
 
     The frame follows the radiotap header, whose length is in its third and
     fourth bytes, the low one first.
     """
     header = F.conv(F.hex(F.concat(F.substring("data", 4, 1), F.substring("data", 3, 1))), 16, 10).cast("int")
-    return F.hex(F.substring("data", header + 1, F.lit(1))).isin("40", "41", "42", "43")
+    return F.hex(F.substring("data", header + 1, F.lit(1))).isin(*first_bytes)
 
 
 def probe_requests(packets: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def probe_requests(packets: DataFrame) -> DataFrame:
     name, ``broadcast`` for an empty or whitespace-only name (space, tab, LF,
     VT, FF, CR; NUL is not whitespace), else ``directed``.
     """
-    narrow = packets.select("capture_file", "packet_no", "ts", "data").where(_may_be_probe_request())
+    narrow = packets.select("capture_file", "packet_no", "ts", "data").where(_may_be(*_PROBE_REQUEST))
     probes = narrow.mapInArrow(FR.probe_request_batches, FR.PROBE_DDL).dropDuplicates(PACKET_KEY)
     return probes.select("capture_file", "packet_no", "ts", "mac", "ssid",
                          C.frame_probe_kind(F.col("ssid")).alias("kind"))
@@ -66,3 +70,15 @@ def probe_requests_and_errors(packets: DataFrame) -> DataFrame:
     narrow = packets.select("capture_file", "packet_no", "ts", "data")
     rows = narrow.mapInArrow(FR.probe_or_error_batches, FR.PROBE_OR_ERROR_DDL).dropDuplicates(PACKET_KEY)
     return rows.withColumn("kind", F.when(F.col("error").isNull(), C.frame_probe_kind(F.col("ssid"))))
+
+
+def beacons(packets: DataFrame) -> DataFrame:
+    """``(capture_file, packet_no, src, ssid)`` of the beacons that announce a network by name.
+
+    The name is that of the first name element, as raw bytes; beacons without
+    one, or whose name is empty or white space, hide their network.
+    """
+    frames = decode_frames(packets.where(_may_be(*_BEACON))).where("frame_type = 0 and subtype = 8")
+    name = F.get(F.filter("ies", lambda e: e["id"] == _NETWORK_NAME), F.lit(0))["info"]
+    return (frames.select("capture_file", "packet_no", "src", name.alias("ssid"))
+            .where(C.frame_probe_kind(F.col("ssid")) == C.DIRECTED))

@@ -12,9 +12,14 @@ before the group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from probescope.operators.joins import join_with_nulls
+from probescope.session import stored
+
 FAN_OUT = 4096
 
 
@@ -41,3 +46,20 @@ def before_each_bucket(table: DataFrame, bucket: str, value: str, how: str, out:
     else:
         result = F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_prior"), F.lit(0))
     return joined.select(bucket, result.alias(out))
+
+
+def running_total(rows: DataFrame, groups: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+    """``rows`` with ``out``, the sum of ``value`` over the rows of the same group up to each row, itself included.
+
+    ``order`` must be unique within a group.  Rows are dealt into ranges, each
+    range adds up its own, and what a group has in earlier ranges is added, so
+    a group may hold any share of the rows.  Ranges are stored, since Spark
+    might draw them anew when a task is repeated.
+    """
+    ranges = stored(rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()), "ordered_ranges")
+    totals = ranges.groupBy(*groups, "_range").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*groups, "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy(*groups, "_range").orderBy(order))
+    return (join_with_nulls(ranges.withColumn("_within", within), before, [*groups, "_range"])
+            .withColumn(out, F.col("_within") + F.col("_before")).drop("_within", "_before", "_range"))
