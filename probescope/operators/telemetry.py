@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
+from probescope.operators.ordering import running_total
 
 # Counter keys of the dashboard summary table, in the order of the summary row.
 COUNTER_KEYS = (
@@ -148,6 +149,24 @@ def select_series_matching(series: DataFrame, entity_pattern: str, keys: Sequenc
     return series.where(F.col("entity").rlike(f"^(?:{entity_pattern})$") & F.col("key").isin(list(keys)))
 
 
+def probes_at_post(messages: DataFrame, probes: DataFrame) -> DataFrame:
+    """``(msg_id, entity, ts, probes, posted)``: for each post, the true number of probes up to its time and the total it gave.
+
+    Directed and broadcast probes count by their own time.  Posts and probes
+    are merged into one time line, counted by moment, and added up along it.
+    """
+    counted = (probes.where(F.col("kind").isin(C.DIRECTED, C.BROADCAST) & F.col("ts").isNotNull())
+               .groupBy("ts").agg(F.count("*").alias("n")))
+    asked = messages.select("ts", F.lit(0).cast("bigint").alias("n")).where(F.col("ts").isNotNull())
+    moments = counted.unionByName(asked.distinct()).groupBy("ts").agg(F.sum("n").alias("n"))
+    known = running_total(moments, [], "ts", "n", "probes").select("ts", "probes")
+    total_key = dict((column, key) for key, column in COUNTER_KEYS)["probes"]
+    posted = (telemetry_series(messages).where(F.col("key") == total_key)
+              .groupBy(F.col("seq").alias("msg_id")).agg(F.max("value").alias("posted")))
+    return (messages.select("msg_id", "entity", "ts").join(known, "ts", "left").join(posted, "msg_id", "left")
+            .select("msg_id", "entity", "ts", F.coalesce("probes", F.lit(0)).alias("probes"), "posted"))
+
+
 # DuckDB statements of the telemetry reads.
 TELEMETRY_SERIES_SQL = r"""
 SELECT m.entity, m.ts, CAST(m.msg_id AS BIGINT) AS seq, j.key,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
-from probescope.operators import counts, frames, graph, probes, telemetry, vendors
+from probescope.operators import counts, density, frames, graph, probes, sites, telemetry, vendors
 from probescope.plans import captures, probe_table, reports
 from probescope.session import run_folder, stored
 from probescope.sinks import changelog
@@ -31,7 +31,7 @@ from probescope.sources import tables
 from probescope.sources.broker import PROBE_TOPIC, subscribe_topics
 from probescope.sources.captures import packets_of_files, unreadable_files
 from probescope.sources.registry import read_vendor_table
-from probescope.streaming import live
+from probescope.streaming import live, sensors
 
 # Dashboard boards whose series ``select_series_job`` picks: every counter
 # board (``board-<site>-counters``), with the six counter keys.
@@ -361,6 +361,16 @@ def _link_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return rows, total
 
 
+def network_cores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Core number of every device and network of the device-network graph."""
+    return density.network_cores(_probes(spark, root))
+
+
+def network_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of networks that at least 0.2 % of the devices, and three of them, know together."""
+    return density.network_sets(_probes(spark, root))
+
+
 # Telemetry payloads and series.
 
 def counter_payloads_job(spark: SparkSession, root: str) -> DataFrame:
@@ -415,6 +425,11 @@ def select_series_job(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.select_series_matching(_series(spark, root), COUNTER_BOARDS, keys)
 
 
+def probes_at_post_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each dashboard post, the true number of probes up to its time beside the total that it gave."""
+    return telemetry.probes_at_post(tables.read_table(spark, root, tables.TELEMETRY_MESSAGES), _probes(spark, root))
+
+
 # Captures.
 
 def decode_frames_job(spark: SparkSession, root: str) -> DataFrame:
@@ -461,6 +476,48 @@ def device_visits_job(spark: SparkSession, root: str) -> DataFrame:
     return captures.device_visits(_capture_probes(spark, root))
 
 
+def _visits(spark: SparkSession, root: str) -> DataFrame:
+    """The visits, decoded once for the steps that read them several times."""
+    return _stored(spark, device_visits_job(spark, root), "device_visits")
+
+
+def site_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices present at each site from each moment at which their number changes."""
+    return sites.site_occupancy(_visits(spark, root))
+
+
+def site_footfall_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices, arrivals and the busiest moment of each site and hour, written as a report."""
+    hours = _stored(spark, sites.site_footfall(_visits(spark, root)), "site_footfall")
+    reports.write_footfall_report(hours, f"{run_folder(spark, 'site_footfall_report')}/report")
+    return hours
+
+
+def device_companions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of devices that were at a site together on three occasions or more."""
+    return sites.device_companions(_visits(spark, root))
+
+
+def site_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of devices from each site to each other one."""
+    return sites.site_flows(device_visits_job(spark, root))
+
+
+def returning_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices seen at two sites or on two days, from one stored sketch for each site and day."""
+    return sites.returning_devices(_stored(spark, sites.device_sketches(_capture_probes(spark, root)), "device_sketches"))
+
+
+def stay_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Median and upper quantiles of visit length by day and week, from one stored sketch for each site and day."""
+    return sites.stay_quantiles(_stored(spark, sites.stay_sketches(device_visits_job(spark, root)), "stay_sketches"))
+
+
+def networks_on_air_job(spark: SparkSession, root: str) -> DataFrame:
+    """Network names announced at each site, with the devices there that ask for them."""
+    return sites.networks_on_air(_packets(spark, root), _catalogue(spark, root), _capture_probes(spark, root))
+
+
 def capture_statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-site statistics, with each site's two histograms written as reports."""
     folder = run_folder(spark, "capture_statistics_report")
@@ -631,3 +688,28 @@ def stream_value_counts_job(spark: SparkSession, root: str) -> DataFrame:
     _drain_twice(lambda: live.stream_value_counts(relayed, f"{folder}/state", f"{folder}/checkpoint",
                                                   trigger={"availableNow": True}))
     return changelog.latest_by_key(spark, f"{folder}/state", ["value"])
+
+
+def live_silent_sensors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of more than ten minutes in which a sensor sent nothing, over the record stream."""
+    folder = run_folder(spark, "live_silent_sensors")
+    _drain_twice(lambda: sensors.live_sensor_activity(_stream_records(spark, root), f"{folder}/state", f"{folder}/checkpoint",
+                                                      trigger={"availableNow": True}))
+    return sensors.read_silences(spark, f"{folder}/state")
+
+
+def live_unmatched_heartbeats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Heartbeats of sensors that delivered no probe in the same minute, over two streams."""
+    folder = run_folder(spark, "live_unmatched_heartbeats")
+    for start, name in [(sensors.store_heartbeats, "heartbeats"), (sensors.store_probe_minutes, "probe_minutes")]:
+        _drain_twice(lambda: start(_stream_records(spark, root), f"{folder}/{name}", f"{folder}/{name}_checkpoint",
+                                   trigger={"availableNow": True}))
+    return sensors.unmatched_heartbeats(spark.read.parquet(f"{folder}/heartbeats"), spark.read.parquet(f"{folder}/probe_minutes"))
+
+
+def live_redeliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probe records that repeat one of the last ten minutes, set apart from the clean records as they arrive."""
+    folder = run_folder(spark, "live_redeliveries")
+    _drain_twice(lambda: sensors.live_redeliveries(_stream_records(spark, root), f"{folder}/redelivered", f"{folder}/clean",
+                                                   f"{folder}/state", f"{folder}/checkpoint", trigger={"availableNow": True}))
+    return spark.read.parquet(f"{folder}/redelivered").select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "delay_us")

@@ -20,6 +20,7 @@ VENDOR_HEADER = ("Vendors", "Number_of_Devices")
 VENDOR_EXPOSURE_HEADER = ("Vendors", "Exposeds", "Number_of_Devices", "Percent")
 POPULARITY_HEADER = ("Number_of_Devices", "Number_of_SSIDs")
 PNL_LENGTH_HEADER = ("Length_of_the_PNL", "Number_of_Devices")
+FOOTFALL_HEADER = ("Dataset", "Hour", "Devices", "Arrivals", "Peak", "Peak_at")
 LINK_HEADER = ("Combination", "Common_SSIDs", "SSIDs_Popularity", "Adamic-Adar_Index")
 
 
@@ -77,6 +78,11 @@ def write_pnl_length_report(histogram: DataFrame, path: str) -> None:
     write_report(histogram.select("length", "devices"), path, PNL_LENGTH_HEADER, order_by=["length"])
 
 
+def write_footfall_report(hours: DataFrame, path: str) -> None:
+    """One row for each site and hour, in that order."""
+    write_report(hours, path, FOOTFALL_HEADER, order_by=["dataset", "hour"])
+
+
 def write_link_report(report_rows: DataFrame, path: str) -> None:
     """The link report, written by every task in parallel (it grows with the pairs)."""
     write_report(report_rows, path, LINK_HEADER, single_file=False)
