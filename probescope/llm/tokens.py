@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -13,31 +14,37 @@ ID_BYTES = 4
 _SPACE = r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")  # also holds characters that the vocabulary takes for marks
 _PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE}).)+|{_SPACE}+\Z", re.DOTALL)
-_KEPT_PIECES = 400_000
+#: A piece of which the vocabulary's rules make words of letters, numbers and marks, each with the space before it.
+_PLAIN = re.compile(r"[ \n]?[!-&(-~À-ÖØ-öø-ɏ]+")
+_WORD = re.compile(r"\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-/:-@[-`{-~]+)")
+#: The vocabulary writes bytes as characters: visible ones of Latin-1 as they are, the others as those from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+_MARKER = "<|"  # begins the markers that stand for an id of their own, even within a word
+_KEPT = 300_000
 _loaded: dict[str, Encoder] = {}
 
 
 class _Ids(dict):
-    """Ids of the pieces met lately; a new piece is encoded when it is first asked for.
+    """Ids of the texts met lately; those of a new one are found when it is first asked for.
 
-    A full table becomes the older one and a new one is begun.  Words in use
+    A full table becomes the older one and a new one is begun.  Texts in use
     move on from the older table, and rare ones go with it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
+        self._find = find
         self._older: dict[str, bytes] = {}
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _KEPT_PIECES:
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= _KEPT:
             self._older = dict(self)
             self.clear()
-        ids = self._older.get(piece)
+        ids = self._older.get(text)
         if ids is None:
-            ids = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        self[piece] = ids
+            ids = self._find(text)
+        self[text] = ids
         return ids
 
 
@@ -46,12 +53,29 @@ class Encoder:
 
     Such a vocabulary never joins a word to the white space after it, so a text
     may be cut before any white space and its pieces encoded on their own.
-    Words repeat, and their ids are kept.  Cutting at every space and line end
-    is fastest, but long white space is encoded as a run and must stay whole.
+    Pieces repeat, and their ids are kept.  Most new ones join known words and
+    marks in a new way, so these are kept too.  Cutting at every space and line
+    end is fastest, but long white space is encoded as a run and must stay whole.
     """
 
     def __init__(self, path: str):
-        self._ids = _Ids(path)
+        self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._words = _Ids(self._word)
+        self._ids = _Ids(self._by_words)
+
+    def _plainly(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of one word by the vocabulary's model, which spares the tokenizer's search for words."""
+        written = word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
+
+    def _by_words(self, piece: str) -> bytes:
+        if not _PLAIN.fullmatch(piece) or _MARKER in piece:
+            return self._plainly(piece)
+        return b"".join(map(self._words.__getitem__, _WORD.findall(piece)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text followed by the end id; a null text counts as empty."""

@@ -19,7 +19,6 @@ from tests.llm.conftest import prose
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     library = Tokenizer.from_file(tokenizer)
-    library.encode_special_tokens = True
 
     def ids(text):
         return np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
@@ -29,8 +28,9 @@ def plain(tokenizer):
 def test_encoding_by_pieces_changes_nothing(tokenizer, plain):
     """Random mixes of white space, marks and words, made up for the test."""
     picks = random.Random(5)
-    parts = ["a", "bc", " ", " ", " ", "\n", "\t", "'s", "'", "1", "é", "\xa0", "　", "\r", "\x1c", "!", "\x85", "<|endoftext|>", "\0"]
-    texts = ["".join(picks.choices(parts, k=picks.randrange(14))) for _ in range(5000)] + [None, prose(500)]
+    parts = ["a", "bc", " ", " ", " ", "\n", "\t", "'s", "'", "1", "é", "\xa0", "　", "\r", "\x1c", "!", "\x85", "<|endoftext|>", "\0",
+             "é", "B", "22", "<|", "|>", "_", "¼", "µ", "ǃ", "ß", "."]
+    texts = ["".join(picks.choices(parts, k=picks.randrange(14))) for _ in range(8000)] + [None, prose(500)]
     assert Encoder(tokenizer).encode(texts) == [plain(t) for t in texts]
 
 
