@@ -101,11 +101,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
 
 def keep_clean(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs``, with all columns, but for those that hold a benchmark item.
+    """``docs``, with all columns, but for those that hold a benchmark item of five words or more.
 
-    Rows that share an id are judged as one document, rows without an id by their text.
+    Shorter items, such as "Yes", stand in many texts that have nothing to do
+    with the benchmark; ``leaked_items`` reports them.  Rows that share an id
+    are judged as one document, rows without an id by their text.
     """
     name = F.concat(F.lit("id "), F.col(id_column).cast("string"))
-    keyed = docs.select("*", F.coalesce(name, F.concat(F.lit("text "), F.sha2(text_column, 256))).alias("_key"))
-    leaked = stored(leaked_items(keyed, items, "_key", text_column).select("_key").distinct(), "leaked")
-    return keyed.join(leaked, "_key", "left_anti").select(docs.columns)
+    key = F.coalesce(name, F.concat(F.lit("text "), F.sha2(text_column, 256)), F.lit("no text"))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    long = items.where(F.size(_words("text")) >= SHINGLE_WORDS)
+    texts = keyed.select("key", F.col("doc").getField(text_column).alias("text"))
+    leaked = stored(leaked_items(texts, long, "key", "text").select("key").distinct(), "leaked")
+    return keyed.join(leaked, "key", "left_anti").select("doc.*")

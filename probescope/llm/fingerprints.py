@@ -164,6 +164,12 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, blo
     return dealt.mapInArrow(run, StructType([StructField("a", LongType()), StructField("b", LongType())]))
 
 
+def _with_smallest_id(rooted: DataFrame) -> DataFrame:
+    """``rooted`` with the smallest id of its component; stored first, so that Spark can split a large component's join."""
+    smallest = stored(rooted.groupBy("component").agg(F.min("first").alias("component_id")), "smallest-ids")
+    return rooted.join(smallest, "component")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                     block: int = BLOCK) -> DataFrame:
@@ -182,8 +188,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     components = connected_components(linked_fingerprints(distinct, max_distance, block), "a", "b")
     rooted = stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                     .withColumn("component", F.coalesce("component", "fingerprint")), "components")
-    smallest = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(rooted.join(smallest, "component").select("fingerprint", "component_id"), "named-components")
+    named = stored(_with_smallest_id(rooted).select("fingerprint", "component_id"), "named-components")
     return (prints.join(named, "fingerprint")
             .select(F.col("_id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))

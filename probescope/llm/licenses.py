@@ -40,6 +40,7 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
+    "licensed under cc by nd": "cc-by-nd",
     "all rights reserved": "reserved",
 }
 LETTERS_PER_ERROR = 12
@@ -52,7 +53,8 @@ class Notice:
     """A phrase to be found with up to one error in every twelve letters.
 
     A shorter phrase may have one error too, but not in the letters of its
-    first word: "it license" and "omit license" don't name a licence.
+    first word: "it license" and "omit license" don't name a licence.  A code of
+    two letters at the end tells one licence from another and must be exact.
     """
 
     def __init__(self, phrase: str, label: str):
@@ -61,7 +63,8 @@ class Notice:
         cuts = [len(phrase) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [(phrase[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
         words = regex.escape(phrase, literal_spaces=True)
-        self.pattern = regex.compile(rf"(?e)(?<= ){whole}(?:{words}){{e<={self.errors}}}(?= )")
+        code = rf"(?<= {phrase[-2:]})" if phrase[-3] == " " else ""
+        self.pattern = regex.compile(rf"(?e)(?<= ){whole}(?:{words}){{e<={self.errors}}}{code}(?= )")
 
     def windows(self, text: bytes) -> Iterator[tuple[int, int]]:
         """Parts of ``text`` that may hold the notice, in order and apart from each other."""

@@ -13,4 +13,5 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Join on ``keys``, where a null equals a null: captures without a site are a site of their own."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys])
-    return left.join(renamed, same, how).drop(*[f"_right_{key}" for key in keys])
+    joined = left.join(renamed, same, how)
+    return joined.drop(*[f"_right_{key}" for key in keys])

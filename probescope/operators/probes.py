@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
-from probescope.operators.ordering import before_each_bucket
 from probescope.session import stored
 from probescope.sources.broker import probe_records
 
@@ -193,31 +192,23 @@ def first_probes(probes: DataFrame, n: int = 20) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def probe_gaps(probes: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+def probe_gaps(probes: DataFrame) -> DataFrame:
     """Microseconds since the previous probe of any device, in event-time order.
 
     Order is ``(ts, topic, kafka_partition, kafka_offset)``; the first probe
-    has a null gap.  Only the first record of each distinct timestamp can have
-    a gap other than 0, so gaps are taken between distinct timestamps, however
-    many probes share one, and joined back on the record's key.  Distinct
-    timestamps are split into buckets of ``bucket_seconds``: within a bucket
-    ``lag`` gives the gap, and a bucket's first timestamp follows the latest of
-    all earlier buckets, a prefix maximum over the small per-bucket table.
+    has a null gap.  Probes are dealt into ranges of that order, so a moment
+    with very many probes is spread too.  Gaps are taken within each range,
+    and its first probe follows the last one of the range before.
     """
-    # Keys and times only, read twice below: stored so that the lines aren't parsed again.
-    timed = stored(probes.where(F.col("ts").isNotNull()).select(*RECORD_KEY, "ts"), "timed_probes")
-    bucket = F.floor(F.unix_micros("ts") / F.lit(int(bucket_seconds) * 1_000_000))
-    times = stored(timed.groupBy("ts").agg(F.min(F.struct(*RECORD_KEY)).alias("_first"))
-                   .withColumn("_bucket", bucket), "times")
-    lasts = times.groupBy("_bucket").agg(F.max("ts").alias("_last"))
-    bounds = before_each_bucket(lasts, "_bucket", "_last", "max", "_before")
-    previous = F.coalesce(F.lag("ts").over(Window.partitionBy("_bucket").orderBy("ts")), F.col("_before"))
-    firsts = (times.join(bounds, "_bucket")
-              .select("_first.*", F.lit(True).alias("_is_first"), (F.unix_micros("ts") - F.unix_micros(previous)).alias("_gap")))
-    # A record delivered again with the same key is no first record.
-    copy = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy("ts"))
-    gap = F.when(F.col("_is_first") & (copy == 1), F.col("_gap")).otherwise(F.lit(0))
-    return timed.join(firsts, list(RECORD_KEY), "left").select(*RECORD_KEY, "ts", gap.alias("gap_us"))
+    order = ["ts", *RECORD_KEY]
+    ranges = (probes.where(F.col("ts").isNotNull()).select(*order).repartitionByRange(*order)
+              .withColumn("_range", F.spark_partition_id()))
+    ranges = stored(ranges, "time_ranges")  # Spark might draw the ranges anew when a task is repeated
+    lasts = ranges.groupBy("_range").agg(F.max("ts").alias("_last"))
+    before = lasts.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_before"))  # a row for each range
+    previous = F.coalesce(F.lag("ts").over(Window.partitionBy("_range").orderBy(*order)), F.col("_before"))
+    gap = (F.unix_micros("ts") - F.unix_micros(previous)).alias("gap_us")
+    return ranges.join(before, "_range").select(*RECORD_KEY, "ts", gap)
 
 
 # DuckDB statement of the probe rows, used to test the parser and the queries

@@ -87,10 +87,13 @@ def telemetry_series(messages: DataFrame) -> DataFrame:
     followed by other text, in single quotes) or is empty gives no rows.  A value is the number, or a string holding a decimal
     number; anything else is null.  Retried posts keep their own rows.
     """
-    # Spark reads the first value of a text and ignores the rest; as an array's only element it must be all there is.
-    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>",
-                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = messages.select("entity", "ts", F.col("msg_id").alias("seq"), objects.alias("m")).where(F.size("m") == 1)
+    # Spark reads the first value of a text and ignores the rest.  A payload is all there is if it is the only element of
+    # an array and also the only member of an object: text that closes one of them early breaks the other.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", strict)
+    members = F.from_json(F.concat(F.lit('{"v":'), "payload", F.lit("}")), "map<string,map<string,string>>", strict)
+    parsed = (messages.select("entity", "ts", F.col("msg_id").alias("seq"), objects.alias("m"), F.size(members).alias("_members"))
+              .where((F.size("m") == 1) & (F.col("_members") == 1)))
     points = parsed.select("entity", "ts", "seq", F.explode(F.col("m")[0]).alias("key", "raw"))
     decimal = F.col("raw").rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
     return points.select("entity", "ts", F.col("seq").cast("bigint").alias("seq"), "key",

@@ -65,9 +65,12 @@ def read_probe_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def capture_to_probes(spark: SparkSession, packets: DataFrame, catalogue: DataFrame, oui_vendors: DataFrame,
-                      table: str, quarantine: str) -> DataFrame:
+                      table: str, quarantine: str, files: DataFrame | None = None) -> DataFrame:
     """Decode once, write the probe table and the quarantine of undecodable packets.
 
+    ``files`` (``capture_file``) names the files that were read, by default
+    those with packets.  What the table held for them is replaced, also for a
+    file that holds no packets any more.
     Returns the stored table.  The decoded rows (probe requests and errors
     only, without packet bytes) are written once under the checkpoint folder
     and both outputs are cut from that copy, so packets are decoded a single
@@ -78,7 +81,7 @@ def capture_to_probes(spark: SparkSession, packets: DataFrame, catalogue: DataFr
      .select("capture_file", "packet_no", F.col("error").alias("reason"))
      .write.mode("overwrite").parquet(quarantine))
     good = decoded.where(F.col("error").isNull()).drop("error")
-    write_probe_table(attach_capture_details(good, catalogue, oui_vendors), packets, table)
+    write_probe_table(attach_capture_details(good, catalogue, oui_vendors), packets if files is None else files, table)
     return read_probe_table(spark, table)
 
 

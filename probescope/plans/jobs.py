@@ -460,8 +460,10 @@ def capture_span_job(spark: SparkSession, root: str) -> DataFrame:
 def capture_to_probes_job(spark: SparkSession, root: str) -> DataFrame:
     """Decode the captures into the stored probe table (and the quarantine)."""
     folder = run_folder(spark, "capture_to_probes")
-    return captures.capture_to_probes(spark, _packets(spark, root), _catalogue(spark, root),
-                                      _registry(spark, root), f"{folder}/probes", f"{folder}/quarantine")
+    packets, catalogue = _packets(spark, root), _catalogue(spark, root)
+    files = packets.select("capture_file").union(catalogue.select("capture_file"))
+    return captures.capture_to_probes(spark, packets, catalogue, _registry(spark, root), f"{folder}/probes",
+                                      f"{folder}/quarantine", files)
 
 
 def read_captures_job(spark: SparkSession, root: str) -> DataFrame:

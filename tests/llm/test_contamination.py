@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from probescope.llm.contamination import keep_clean, leaked_items
 from tests.llm.conftest import prose
@@ -48,7 +49,8 @@ def test_leaks(spark, documents, odd_rows, share):
     assert {(26, 6), (29, 8), (31, 9)} <= {(r.doc_id, r.item_id) for r in found} and 30 not in {r.doc_id for r in found}
     assert all(r.containment == r.shared / r.size >= share - 1e-9 for r in found)
     if share == 0.8:
-        leaked = {r.doc_id for r in found}
+        long = [(i, text) for i, text in items if len(re.findall(r"[^\W_]+", text or "")) >= 5]
+        leaked = {i for i, _ in slow_leaks(rows, long, share)}
         kept = keep_clean(docs, benchmark)
         assert kept.columns == docs.columns
         assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(i) for i, _ in rows if i not in leaked)
@@ -68,3 +70,11 @@ def test_empty_tables(spark, documents):
     assert leaked_items(documents([(1, prose(20))]), nothing).count() == 0
     assert leaked_items(documents([]), spark.createDataFrame([(1, "a b")], nothing.schema)).count() == 0
     assert keep_clean(documents([(1, "a"), (None, None)]), nothing).count() == 2
+
+
+def test_short_items_drop_nothing(spark, documents):
+    docs = documents([(1, "Yes, of course"), (2, "no"), (3, "oh yes")]).withColumn("_key", F.lit("own")).withColumn("key", F.lit("own"))
+    benchmark = spark.createDataFrame([(1, "Yes")], "item_id bigint, text string")
+    assert leaked_items(docs, benchmark).count() == 2
+    kept = keep_clean(docs, benchmark)
+    assert kept.columns == docs.columns and kept.count() == 3

@@ -69,3 +69,9 @@ def test_odd_rows(documents, odd_rows):
     found = license_notices(documents(rows)).collect()
     assert sorted(str(tuple(r)[:6]) for r in found) == sorted(str((i, *counted(t))) for i, t in rows)
     assert license_notices(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("code", ["nc", "sa", "nd"])
+def test_short_codes_are_exact(code):
+    for text in (f"Licensed under CC BY-{code.upper()} 4.0", f"licenced under cc by {code}"):
+        assert scan(text)[5] == f"cc-by,cc-by-{code}"

@@ -82,3 +82,21 @@ def test_one_row_of_each_group_stays(documents):
     kept = keep_first_of_each(documents(rows)).collect()
     groups = sorted((next(i for i, t in enumerate(texts) if r.text.startswith(t)), r.doc_id) for r in kept)
     assert groups == [(0, 1), (1, None), (2, 2), (3, 3), (4, 4)]
+
+
+def test_a_large_component_is_split_over_tasks(spark):
+    """With thresholds low enough for a small table, the final plan shows a split join."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        rooted = spark.range(60_000).selectExpr("xxhash64(id) as fingerprint", "id as first", "if(id % 10 < 8, 7, id) as component")
+        joined = fingerprints._with_smallest_id(rooted.repartition(8))
+        assert sum(r.component_id == 0 for r in joined.collect()) == 48_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -117,7 +117,7 @@ def test_gaps_match_a_global_window(spark, tables_root):
     want = (df.where(F.col("ts").isNotNull())
             .select("topic", "kafka_partition", "kafka_offset", "ts",
                     (F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))).alias("gap_us")))
-    got = P.probe_gaps(df, bucket_seconds=60)
+    got = P.probe_gaps(df)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 

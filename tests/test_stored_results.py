@@ -14,8 +14,11 @@ from probescope.functions import columns as C
 from probescope.operators.counts import sketch_lg_k
 from probescope.operators.graph import weighted_edges_of
 from probescope.operators.telemetry import telemetry_series
-from probescope.plans import captures, reports
+from probescope.operators.probes import parse_probe_lines
+from probescope.plans import captures, jobs, probe_table, reports
+from probescope.sinks.broker import publish_probes
 from probescope.sources.captures import packets_of_files, unreadable_files
+from tests.conftest import records
 from tests.test_captures import CASES
 
 
@@ -57,6 +60,11 @@ def test_capture_table_replaces_a_file(spark, scratch):
     assert run([("a", 0, start, "named"), ("a", 1, start, "named"), ("b", 0, start, "named")]) == [("a", 0, start), ("a", 1, start), ("b", 0, start)]
     assert run([("a", 0, later, "named"), ("a", 1, start, "named")]) == [("a", 0, later), ("a", 1, start), ("b", 0, start)]
     assert run([("b", 0, start, "beacon")]) == [("a", 0, later), ("a", 1, start)]
+    assert run([("b", 0, start, "named")]) == [("a", 0, later), ("a", 1, start), ("b", 0, start)]
+    read = spark.createDataFrame([("a",), ("c",)], "capture_file string")  # both files were read and hold no packets
+    none = spark.createDataFrame([], schema)
+    left = captures.capture_to_probes(spark, none, catalogue, registry, f"{scratch}/table", f"{scratch}/bad", read).collect()
+    assert [(r.capture_file, r.packet_no) for r in left] == [("b", 0)]
 
 
 def test_reports_keep_names_whole(spark, scratch):
@@ -70,7 +78,8 @@ def test_reports_keep_names_whole(spark, scratch):
 
 
 def test_only_one_valid_json_object_gives_points(spark):
-    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', "[]", "", None, '{"a":', "3", "{}"]
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', "[]", "", None, '{"a":', "3", "{}",
+           '{"a":1}] x', '{"a":1}],[{"b":2}', '{"a":1}} x', '{"a":1},"w":{"b":2}', '{"a":1}]}', '{"a":1}]//']
     good = ['{"a":1}', ' {"a":"2.5"} ', '{"b":"x"}', '{"c":null}']
     messages = spark.createDataFrame([(i, "e", datetime(2026, 1, 1), p) for i, p in enumerate(bad + good)],
                                      "msg_id bigint, entity string, ts timestamp, payload string")
@@ -106,3 +115,33 @@ def test_a_popular_network_is_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_probe_table_keeps_what_earlier_loads_stored(spark, scratch):
+    """Late records of a stored day, a record loaded again, and records without a time."""
+    day, path = 86_400, f"{scratch}/probes"
+    first = [f"{20_000 * day + i}.0,a,x" for i in range(4)] + [f"{20_001 * day}.0,b,y", "nan,c,z", "nan,d,z"]
+
+    def stored_lines():
+        return sorted((r.kafka_offset, r.mac) for r in probe_table.probes_of(probe_table.read_probe_table(spark, path)).collect())
+
+    for _ in range(2):
+        probe_table.store_probe_lines(records(spark, first), path)
+        assert stored_lines() == sorted((i, line.split(",")[1]) for i, line in enumerate(first))
+    later = [f"{20_000 * day + 9}.0,late,x", f"{20_002 * day}.0,new,x", "nan,e,z"]
+    probe_table.store_probe_lines(records(spark, later, start_offset=100), path)
+    assert stored_lines() == sorted([(i, line.split(",")[1]) for i, line in enumerate(first)] + [(100, "late"), (101, "new"), (102, "e")])
+
+
+def test_published_probes_can_be_parsed_again(spark, scratch):
+    lines = ["1.500000,aabbcc000001,home,Acme", "2.000000,aabbcc000002,BROADCAST,Bolt", "3.000000,aabbcc000003,None,Core"]
+    publish_probes(parse_probe_lines(records(spark, lines)), None, f"{scratch}/topic")
+    sent = spark.read.parquet(f"{scratch}/topic").collect()
+    assert sorted(bytes(r.value).decode() for r in sent) == lines and all(r.key is None for r in sent)
+
+
+def test_jobs_deliver_counters_and_count_links(spark, tables_root):
+    posted = jobs.telemetry_post_job(spark, tables_root).collect()
+    assert sorted(map(tuple, posted)) == sorted(map(tuple, jobs.counter_payloads_job(spark, tables_root).collect()))
+    total = jobs.link_report_total_job(spark, tables_root).collect()
+    assert [r.total_links for r in total] == [jobs.social_links_job(spark, tables_root).count()]
