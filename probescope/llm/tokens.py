@@ -14,14 +14,14 @@ ID_BYTES = 4
 _SPACE = r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")  # also holds characters that the vocabulary takes for marks
 _PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE}).)+|{_SPACE}+\Z", re.DOTALL)
-#: A piece of which the vocabulary's rules make words of letters, numbers and marks, each with the space before it.
-_PLAIN = re.compile(r"[ \n]?[!-&(-~À-ÖØ-öø-ɏ]+")
-_WORD = re.compile(r"\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-/:-@[-`{-~]+)")
+#: Words of letters, numbers or marks, each with the space before it, as the vocabulary's rules make them.
+_WORD = re.compile(r"\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-&(-/:-@[-`{-~]+)")
+#: What these rules don't cover: markers, apostrophes, other characters, and white space that no word follows at once.
+_ODD = re.compile(r"<\||[^\n -&(-~À-ÖØ-öø-ɏ]|[ \n](?:[ \n]|\Z)")
 #: The vocabulary writes bytes as characters: visible ones of Latin-1 as they are, the others as those from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
-_MARKER = "<|"  # begins the markers that stand for an id of their own, even within a word
-_KEPT = 300_000
+_KEPT = 500_000
 _loaded: dict[str, Encoder] = {}
 
 
@@ -61,22 +61,18 @@ class Encoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._words = _Ids(self._word)
-        self._ids = _Ids(self._by_words)
-
-    def _plainly(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of one word by the vocabulary's model, which spares the tokenizer's search for words."""
-        written = word.encode().decode("latin-1").translate(_BYTES)
+        self._ids = _Ids(self._find)
+
+    def _find(self, piece: str) -> bytes:
+        """Ids of a new piece: those of its words, or of a single word by the vocabulary's model."""
+        if _ODD.search(piece):
+            return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        words = _WORD.findall(piece)
+        if len(words) > 1:
+            return b"".join(map(self._ids.__getitem__, words))
+        written = piece.encode().decode("latin-1").translate(_BYTES)
         return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
 
-    def _by_words(self, piece: str) -> bytes:
-        if not _PLAIN.fullmatch(piece) or _MARKER in piece:
-            return self._plainly(piece)
-        return b"".join(map(self._words.__getitem__, _WORD.findall(piece)))
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text followed by the end id; a null text counts as empty."""
         end = END_ID.to_bytes(ID_BYTES, "little")
