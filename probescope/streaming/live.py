@@ -13,10 +13,9 @@ Output goes through ``foreachBatch``:
   rows to a change log (one folder per batch id, rewritten on replay), from
   which the current state is the latest row per key;
 * histograms are aggregates of an aggregate, which a single streaming
-  aggregation cannot express; a keyed state step turns each batch into the
-  keys whose count changed, with old and new count, and each batch moves
-  those keys between buckets of the previous histogram, so old snapshots
-  are never added up and emptied buckets disappear;
+  aggregation cannot express; the running counts of the keys are logged, each
+  batch looks up the old counts of the keys that it changed, and moves those
+  keys between buckets of the previous histogram, so emptied buckets disappear;
 * dashboard payloads of each batch are posted (or written to an outbox).
 """
 
@@ -110,52 +109,22 @@ def pnl_length_frame(probes: DataFrame) -> DataFrame:
     return _edges(probes).groupBy("mac").agg(F.count(F.lit(1)).cast("bigint").alias("length"))
 
 
-def _count_changes(key, batches, state):
-    """State step: a key's running count, emitted as (key, old, new) when it grows."""
-    import pandas as pd
-    old = state.get[0] if state.exists else 0
-    new = old + int(sum(batch["n"].sum() for batch in batches))
-    state.update((new,))
-    yield pd.DataFrame({"_key": [key[0]], "old": [old], "new": [new]})
-
-
-def _counts_in_task(batches):
-    """Rows of one task added up per key, so that a popular key reaches its state step as a few rows."""
-    import pyarrow as pa
-    for batch in batches:
-        counted = batch.column(0).value_counts()
-        yield pa.RecordBatch.from_arrays([counted.field("values"), counted.field("counts")], ["_key", "n"])
-
-
-def count_changes_frame(pairs: DataFrame, key: str) -> DataFrame:
-    """For distinct ``(key, member)`` pairs, each key whose count changed: ``(_key, old, new)``.
-
-    Keys travel as bytes, so names that are not valid UTF-8 keep their bytes.
-    The state per key is one number; the distinct pairs live in the dedup
-    state before it.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    keyed = pairs.select(F.col(key).cast("binary").alias("_key")).mapInArrow(_counts_in_task, "_key binary, n long")
-    return keyed.groupBy("_key").applyInPandasWithState(
-        _count_changes, "_key binary, old long, new long", "n long", "update", GroupStateTimeout.NoTimeout)
-
-
 # Jobs.
 
 def live_counters(records: DataFrame, out: str, checkpoint: str, delivery: Delivery | None = None,
                   rsd: float = counts.DEFAULT_RSD, trigger: dict | None = None) -> StreamingQuery:
     """Keep the six dashboard counters current and post them after each micro-batch."""
     frame = counters_frame(parse_probe_lines(records), rsd)
-    return _keyed_job(frame, out, checkpoint, telemetry.counter_payloads, delivery, trigger)
+    return _keyed_job(frame, [], out, checkpoint, telemetry.counter_payloads, delivery, trigger)
 
 
-def _keyed_job(frame: DataFrame, out: str, checkpoint: str, payloads, delivery: Delivery | None,
+def _keyed_job(frame: DataFrame, keys: list[str], out: str, checkpoint: str, payloads, delivery: Delivery | None,
                trigger: dict | None) -> StreamingQuery:
     delivery = delivery or Delivery()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        changelog.write_batch(batch, out, batch_id)
+        changelog.write_batch(batch, out, batch_id, keys)
         if payloads is not None:
             delivery.post(payloads(batch), batch_id)
         batch.unpersist()
@@ -171,7 +140,7 @@ def live_vendor_distribution(records: DataFrame, out: str, checkpoint: str,
     def payloads(batch: DataFrame) -> DataFrame:
         return telemetry.vendor_payloads_of(batch, telemetry.DISTRIBUTION_SUFFIX, "devices")
 
-    return _keyed_job(frame, out, checkpoint, payloads, delivery, trigger)
+    return _keyed_job(frame, ["vendor"], out, checkpoint, payloads, delivery, trigger)
 
 
 def live_vendor_exposure(records: DataFrame, out: str, checkpoint: str,
@@ -182,7 +151,7 @@ def live_vendor_exposure(records: DataFrame, out: str, checkpoint: str,
     def payloads(batch: DataFrame) -> DataFrame:
         return telemetry.vendor_payloads_of(batch, telemetry.EXPOSURE_SUFFIX, "exposed")
 
-    return _keyed_job(frame, out, checkpoint, payloads, delivery, trigger)
+    return _keyed_job(frame, ["vendor"], out, checkpoint, payloads, delivery, trigger)
 
 
 def publish_counts(counts: DataFrame, key: str, value: str, topic: str, checkpoint: str,
@@ -200,7 +169,7 @@ def _relay_job(frame: DataFrame, key: str, value: str, topic: str, checkpoint: s
             from probescope.sinks.broker import as_records, write_records
             write_records(as_records(records, "key", "value"), servers, topic)
         else:
-            changelog.write_batch(records, topic, batch_id)
+            changelog.write_batch(records, topic, batch_id, ["key"])
 
     return start_stream(frame, process, checkpoint, "update", trigger)
 
@@ -230,25 +199,27 @@ def _previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: st
     return spark.read.schema(schema).parquet(changelog.batch_path(path, batch_id - 1))
 
 
-def _histogram_job(changes: DataFrame, bucket: str, frequency: str, to_payloads, out: str, checkpoint: str,
+def _histogram_job(running: DataFrame, key: str, bucket: str, frequency: str, to_payloads, out: str, checkpoint: str,
                    delivery: Delivery | None, trigger: dict | None) -> StreamingQuery:
-    """Keep a histogram of per-key counts from each batch's (old, new) count changes.
+    """Keep a histogram of the running counts ``(key, bucket)``.
 
     A key whose count moves from ``old`` to ``new`` takes one from bucket
     ``old`` and adds one to bucket ``new``; those deltas are added to the
-    previous snapshot, so a batch costs time in proportion to the keys it
-    changed.  Buckets that reach zero are dropped from the snapshot and
-    posted with a zero so that a latest-value dashboard clears them.
+    previous snapshot.  Old counts come from the log of counts beside ``out``.
+    Buckets that reach zero are dropped from the snapshot and posted with a
+    zero so that a latest-value dashboard clears them.
     """
     delivery = delivery or Delivery()
     schema = f"{bucket} bigint, {frequency} bigint"
+    counts_log = f"{out.rstrip('/')}.counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()  # the state step must run once for each batch
-        moves = batch.select(F.explode(F.array(
-            F.struct(F.col("new").alias("_bucket"), F.lit(1).alias("_delta")),
-            F.struct(F.col("old").alias("_bucket"), F.lit(-1).alias("_delta")))).alias("_m")).select("_m.*")
+        batch.persist()
+        known = changelog.latest_by_key(spark, counts_log, [key], last=batch_id - 1) if batch_id else batch.limit(0)
+        changes = batch.join(known.select(key, F.col(bucket).alias("_old")), key, "left")
+        moves = changes.select(F.inline(F.array(F.struct(F.col(bucket).alias("_bucket"), F.lit(1).alias("_delta")),
+                                                F.struct(F.col("_old").alias("_bucket"), F.lit(-1).alias("_delta")))))
         delta = (moves.where(F.col("_bucket") > 0)
                  .groupBy(F.col("_bucket").alias(bucket)).agg(F.sum("_delta").alias("_delta")))
         previous = _previous_snapshot(spark, out, batch_id, schema)
@@ -259,26 +230,25 @@ def _histogram_job(changes: DataFrame, bucket: str, frequency: str, to_payloads,
                   .persist())
         changelog.write_batch(merged.where(F.col(frequency) > 0).repartition(1), out, batch_id)
         delivery.post(to_payloads(merged.join(delta.select(bucket), bucket, "left_semi")), batch_id)
+        changelog.write_batch(batch, counts_log, batch_id, [key])
         merged.unpersist()
         batch.unpersist()
 
-    return start_stream(changes, process, checkpoint, "update", trigger)
+    return start_stream(running, process, checkpoint, "update", trigger)
 
 
 def live_popularity_histogram(records: DataFrame, out: str, checkpoint: str,
                               delivery: Delivery | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Popularity histogram kept current from each batch's changes in network popularity."""
-    edges = _edges(parse_probe_lines(records))
-    return _histogram_job(count_changes_frame(edges, "ssid"), "devices", "ssids", telemetry.popularity_payloads,
-                          out, checkpoint, delivery, trigger)
+    running = ssid_popularity_frame(parse_probe_lines(records))
+    return _histogram_job(running, "ssid", "devices", "ssids", telemetry.popularity_payloads, out, checkpoint, delivery, trigger)
 
 
 def live_pnl_length_histogram(records: DataFrame, out: str, checkpoint: str,
                               delivery: Delivery | None = None, trigger: dict | None = None) -> StreamingQuery:
     """PNL-length histogram kept current from each batch's changes in list length."""
-    edges = _edges(parse_probe_lines(records))
-    return _histogram_job(count_changes_frame(edges, "mac"), "length", "devices", telemetry.pnl_length_payloads,
-                          out, checkpoint, delivery, trigger)
+    running = pnl_length_frame(parse_probe_lines(records))
+    return _histogram_job(running, "mac", "length", "devices", telemetry.pnl_length_payloads, out, checkpoint, delivery, trigger)
 
 
 def stream_enriched(records: DataFrame, oui_vendors: DataFrame, table: str, checkpoint: str,
@@ -298,18 +268,21 @@ def stream_enriched(records: DataFrame, oui_vendors: DataFrame, table: str, chec
 
 
 def stream_sql_view(spark: SparkSession, records: DataFrame, view: str, out: str, checkpoint: str,
-                    sql: str | None = None, trigger: dict | None = None, output_mode: str = "update") -> StreamingQuery:
+                    sql: str | None = None, trigger: dict | None = None, output_mode: str = "update",
+                    keys: list[str] | None = None) -> StreamingQuery:
     """Register the running SSID popularity as view ``view`` and run SQL over it.
 
     Each micro-batch writes the rows of the query's result (``SELECT * FROM
     <view>`` by default) that it changed.  Queries that sort need
     ``output_mode="complete"``, which writes the whole result every time.
+    ``keys`` names the columns that identify a row of another query's result;
+    without them no snapshots are written.
     """
     ssid_popularity_frame(parse_probe_lines(records)).createOrReplaceTempView(view)
     result = spark.sql(sql or f"SELECT * FROM {view}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out, batch_id)
+        changelog.write_batch(batch, out, batch_id, keys if sql else ["ssid"])
 
     return start_stream(result, process, checkpoint, output_mode, trigger)
 
@@ -323,7 +296,7 @@ def live_activity(records: DataFrame, out: str, checkpoint: str, trigger: dict |
     seen = (probes.groupBy(F.date_trunc("minute", "ts").alias("minute"), "mac")
             .agg(F.max(F.col("kind") == C.DIRECTED).alias("exposing"),
                  F.count_if(F.col("kind").isin(C.DIRECTED, C.BROADCAST)).alias("probes")))
-    return _keyed_job(seen, out, checkpoint, None, None, trigger)
+    return _keyed_job(seen, ["minute", "mac"], out, checkpoint, None, None, trigger)
 
 
 def read_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -345,7 +318,7 @@ def stream_value_counts(relayed: DataFrame, out: str, checkpoint: str,
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out, batch_id)
+        changelog.write_batch(batch, out, batch_id, ["value"])
 
     return start_stream(frame, process, checkpoint, "update", trigger)
 

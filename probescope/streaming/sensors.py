@@ -36,7 +36,11 @@ def live_sensor_activity(records: DataFrame, out: str, checkpoint: str, silence_
     """
     active = (records.groupBy("kafka_partition", _slot("kafka_ts", silence_seconds).alias("slot"))
               .agg(F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts")))
-    return start_stream(active, lambda batch, batch_id: changelog.write_batch(batch, out, batch_id), checkpoint, "update", trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(batch, out, batch_id, ["kafka_partition", "slot"])
+
+    return start_stream(active, process, checkpoint, "update", trigger)
 
 
 def read_silences(spark: SparkSession, out: str, silence_seconds: int = 600) -> DataFrame:
