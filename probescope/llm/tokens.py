@@ -19,8 +19,11 @@ _WORD = re.compile(r"\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-&(-/:-@[-`{-~]+)
 #: What these rules don't cover: markers, apostrophes, other characters, and white space that no word follows at once.
 _ODD = re.compile(r"<\||[^\n -&(-~À-ÖØ-öø-ɏ]|[ \n](?:[ \n]|\Z)")
 #: The vocabulary writes bytes as characters: visible ones of Latin-1 as they are, the others as those from 256 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = sorted({*range(256)} - _VISIBLE)
+_BYTES = "".join(chr(byte if byte in _VISIBLE else 256 + _OTHERS.index(byte)) for byte in range(256))
+#: Marks pieces that no space precedes.
+_BARE = "\0"
 _KEPT = 500_000
 _loaded: dict[str, Encoder] = {}
 
@@ -56,6 +59,8 @@ class Encoder:
     Pieces repeat, and their ids are kept.  Most new ones join known words and
     marks in a new way, so these are kept too.  Cutting at every space and line
     end is fastest, but long white space is encoded as a run and must stay whole.
+
+    Most pieces follow a space, which is left out of their keys.
     """
 
     def __init__(self, path: str):
@@ -63,13 +68,15 @@ class Encoder:
         self._model = self._tokenizer.model
         self._ids = _Ids(self._find)
 
-    def _find(self, piece: str) -> bytes:
+    def _find(self, key: str) -> bytes:
         """Ids of a new piece: those of its words, or of a single word by the vocabulary's model."""
-        if _ODD.search(piece):
-            return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        words = _WORD.findall(piece)
-        if len(words) > 1:
-            return b"".join(map(self._ids.__getitem__, words))
+        piece = key[1:] if key.startswith(_BARE) else key if key.startswith("\n") else " " + key
+        if not (key.isascii() and key.isalpha()):
+            if _ODD.search(piece):
+                return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            words = _WORD.findall(piece)
+            if len(words) > 1:
+                return b"".join([self._ids[w[1:] if w[0] == " " else w if w == "\n" else _BARE + w] for w in words])
         written = piece.encode().decode("latin-1").translate(_BYTES)
         return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
 
@@ -80,9 +87,10 @@ class Encoder:
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if "\0" in text or _LONG_SPACE.search(text):
-            return _PIECE.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        """Keys of the pieces of a text."""
+        if _BARE in text or _LONG_SPACE.search(text):
+            return [_BARE + piece for piece in _PIECE.findall(text)]
+        return (_BARE + text.replace("\n", " \n")).split(" ")
 
 
 def encoder(path: str) -> Encoder:
