@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -144,15 +144,23 @@ def replay_lines(probes: DataFrame) -> DataFrame:
     return rows.join(offsets, "_range").select((F.col("_offset") + F.col("_n") + 1).cast("bigint").alias("seq"), "value")
 
 
-def device_visits(probes: DataFrame, pause: str = "30 minutes") -> DataFrame:
-    """Visits of each device to each site: its probes, cut where it paused for longer than ``pause``.
+def device_visits(probes: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """Visits of each device to each site: its probes, cut where it paused for longer than ``pause_seconds``.
 
     One row per visit with its first and last time, the microseconds between
-    them and the number of probes.  With the recommended session settings,
-    Spark merges a device's visits within each task before it shuffles them.
+    them and the number of probes; probes without a time belong to no visit.
+    Probes in one stretch of that length always belong together, so each
+    stretch shrinks to one row before a device's stretches are put in order,
+    however many probes it sent.
     """
-    # Windows that touch are merged, so a probe exactly one pause later still belongs to the visit.
-    return (probes.groupBy("dataset", "mac", F.session_window("ts", pause))
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("probes"))
+    pause = F.lit(pause_seconds * 1_000_000)
+    us = F.unix_micros("ts")
+    stretches = (probes.where(F.col("ts").isNotNull()).groupBy("dataset", "mac", (us - F.pmod(us, pause)).alias("_stretch"))
+                 .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("probes")))
+    in_order = Window.partitionBy("dataset", "mac").orderBy("_stretch")
+    away = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
+    return (stretches.withColumn("_begins", F.when(away > pause, 1).otherwise(0))
+            .withColumn("_visit", F.sum("_begins").over(in_order)).groupBy("dataset", "mac", "_visit")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("probes").alias("probes"))
             .select("dataset", "mac", "first_ts", "last_ts",
                     (F.unix_micros("last_ts") - F.unix_micros("first_ts")).alias("stay_us"), "probes"))

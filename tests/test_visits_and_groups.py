@@ -39,6 +39,22 @@ def test_exact_pause_continues_a_visit(spark):
     assert Counter(r.mac for r in device_visits(probes).collect()) == {"on": 1, "off": 2}
 
 
+def test_visits_of_a_device_that_sends_most_probes(spark):
+    picks = random.Random(4)
+    sent = {"busy": sorted(picks.randrange(-40_000, 40_000) * 250_000 for _ in range(3000)),
+            "calm": sorted(picks.randrange(-40_000, 40_000) * 250_000 for _ in range(90))}
+    rows = [(mac, us) for mac, own in sent.items() for us in own] + [("calm", None)]
+    picks.shuffle(rows)
+    probes = spark.createDataFrame(rows, "mac string, us bigint").selectExpr("'mall' as dataset", "mac", "timestamp_micros(us) as ts")
+    expected = []
+    for mac, own in sent.items():
+        starts = [0] + [i for i in range(1, len(own)) if own[i] - own[i - 1] > 60_000_000] + [len(own)]
+        expected += [(mac, own[a], own[b - 1] - own[a], b - a) for a, b in zip(starts, starts[1:])]
+    found = device_visits(probes, pause_seconds=60).selectExpr("mac", "unix_micros(first_ts)", "stay_us", "probes").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert len({mac for mac, *_ in expected}) == 2 and len(expected) > 20
+
+
 def test_circles(spark):
     links = [("a", "b"), ("b", "c"), ("d", "e"), ("c", "f"), ("a", "f")]
     found = {r.mac: (r.group_id, r.group_size, r.links) for r in
