@@ -69,6 +69,14 @@ def test_shared_pairs_equal_brute_force(spark, real_edges):
     assert got == {k: (len(v), v) for k, v in pairs.items()}
 
 
+def test_shared_pairs_are_not_shuffled(spark):
+    """Pairs grow with the square of a name's devices; only edges may go through a shuffle."""
+    pairs = graph.shared_ssid_pairs_of(edge_frame(spark, [(f"d{i}", n) for i in range(9) for n in ("x", "y")]))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]
+    assert {(r["n_common"], *r["common"]) for r in pairs.collect()} == {(2, "x", "y")} and pairs.count() == 36
+
+
 def test_threshold_edges(spark):
     # Made-up devices: one name of popularity 10 passes, one of 11 fails, two of 11 pass.
     edges = [(f"d{i:02d}", "ten") for i in range(10)]
