@@ -8,7 +8,11 @@ without a site (null ``dataset``) are a site of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probescope.functions import columns as C
@@ -17,9 +21,10 @@ from probescope.operators.joins import join_with_nulls
 from probescope.operators.ordering import running_total
 from probescope.session import stored
 
-_MICROS_PER_SECOND = 1_000_000
-#: Visits that begin in one time bucket of a site and are paired in one group; busier buckets are split.
-BLOCK_VISITS = 1024
+#: Visits of a site's devices in one block, about; each two blocks are compared in one group.
+BLOCK_VISITS = 16_384
+#: Visits that are compared with a block at once, about.
+VISITS_AT_ONCE = 512
 #: Sketch sizes: distinct devices within about 0.8 % of those compared, ranks of stays within 0.4 %.
 THETA_LOG_ENTRIES = 14
 KLL_ENTRIES = 800
@@ -66,7 +71,54 @@ def site_footfall(visits: DataFrame) -> DataFrame:
 
 # Company.
 
-def device_companions(visits: DataFrame, min_occasions: int = 3, bucket_seconds: int = 900) -> DataFrame:
+def _during(begins: np.ndarray, ends: np.ndarray, moments: np.ndarray, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each span with each of the sorted ``moments`` in it, as positions; ``side`` "right" leaves out a span's own beginning."""
+    start = np.searchsorted(moments, begins, side)
+    counts = np.maximum(np.searchsorted(moments, ends, "right") - start, 0)
+    spans = np.repeat(np.arange(len(begins)), counts)
+    return spans, np.arange(len(spans)) + np.repeat(start - np.cumsum(counts) + counts, counts)
+
+
+def _distinct(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The number of different values of each group from 0 to ``size - 1``."""
+    order = np.lexsort((values, groups))
+    groups, values = groups[order], values[order]
+    new = np.ones(len(groups), bool)
+    new[1:] = (groups[1:] != groups[:-1]) | (values[1:] != values[:-1])
+    return np.bincount(groups[new], minlength=size)
+
+
+def _companions(table: pa.Table, min_occasions: int, at_once: int) -> Iterator[pa.Table]:
+    """Companions between two blocks of a site's visits, or within one block."""
+    macs = table["mac"].combine_chunks().dictionary_encode()
+    device, first, last, block = macs.indices.to_numpy(), *(table[c].to_numpy() for c in ("first", "last", "block"))
+    i, j = table["i"][0].as_py(), table["j"][0].as_py()
+    ours, theirs = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    ours, theirs = ours[np.argsort(device[ours], kind="stable")], theirs[np.argsort(first[theirs])]
+    # A few devices at a time, each with all its visits, so that a crowd doesn't fill the memory.
+    starts = np.flatnonzero(np.diff(device[ours], prepend=-1))
+    cuts = starts[np.flatnonzero(np.diff(starts // at_once, prepend=-1))]
+    for some in np.split(ours, cuts[1:]):
+        some = some[np.argsort(first[some])]
+        # Of two coinciding visits, the later one begins during the earlier one.
+        a, later_b = _during(first[some], last[some], first[theirs], "left")
+        b, later_a = _during(first[theirs], last[theirs], first[some], "right")
+        a, b = some[np.concatenate([a, later_a])], theirs[np.concatenate([later_b, b])]
+        if i == j:
+            once = device[a] < device[b]
+            a, b = a[once], b[once]
+        pairs, pair = np.unique(device[a].astype(np.int64) * len(macs.dictionary) + device[b], return_inverse=True)
+        together = np.zeros(len(pairs), np.int64)
+        np.add.at(together, pair, np.minimum(last[a], last[b]) - np.maximum(first[a], first[b]))
+        occasions = np.minimum(_distinct(pair, first[a], len(pairs)), _distinct(pair, first[b], len(pairs)))
+        often = occasions >= min_occasions
+        one, other = np.divmod(pairs[often], len(macs.dictionary))
+        yield pa.table({"dataset": pa.repeat(table["dataset"][0], len(one)), "mac_a": macs.dictionary.take(pa.array(one)),
+                        "mac_b": macs.dictionary.take(pa.array(other)), "occasions": occasions[often],
+                        "together_us": together[often]})
+
+
+def device_companions(visits: DataFrame, min_occasions: int = 3) -> DataFrame:
     """``(dataset, mac_a, mac_b, occasions, together_us)``: devices that were at a site together several times.
 
     Two visits coincide if they share at least one moment.  ``occasions`` is the
@@ -74,40 +126,33 @@ def device_companions(visits: DataFrame, min_occasions: int = 3, bucket_seconds:
     other, and the reverse.  A device with fewer visits than ``min_occasions``
     can have no companion and is left out at first.
 
-    Of two coinciding visits the later one begins during the earlier one.  Each
-    visit is therefore looked up once, in the time bucket in which it begins,
-    among all that are present in that bucket.  Buckets in which very many
-    visits begin are split.
+    The devices of a site are dealt into blocks, and each two blocks meet in one
+    group with all their visits.  A group so finds everything about its pairs,
+    and only visits are shuffled: coinciding ones, which grow with the square of
+    a crowd, never leave their task.
     """
     own = Window.partitionBy("dataset", "mac")  # a device has one visit for each pause at most
-    regular = visits.withColumn("_visits", F.count("*").over(own)).where(F.col("_visits") >= min_occasions)
+    regular = (visits.where(F.col("mac").isNotNull()).withColumn("_visits", F.count("*").over(own))
+               .where(F.col("_visits") >= min_occasions))
     regular = stored(regular.select("dataset", "mac", F.unix_micros("first_ts").alias("first"),
                                     F.unix_micros("last_ts").alias("last")), "regular_visits")
-    width = bucket_seconds * _MICROS_PER_SECOND
-
-    def bucket(moment: str) -> Column:
-        return F.floor(F.col(moment) / F.lit(width))
-
-    begun = regular.withColumn("bucket", bucket("first"))
-    blocks = stored(begun.groupBy("dataset", "bucket").agg(F.ceil(F.count("*") / BLOCK_VISITS).alias("blocks")), "visit_blocks")
-    later = (join_with_nulls(begun, blocks, ["dataset", "bucket"])
-             .select("dataset", "bucket", F.pmod(F.xxhash64("mac", "first"), F.col("blocks")).alias("block"),
-                     F.col("mac").alias("later_mac"), F.col("first").alias("later_first"), F.col("last").alias("later_last")))
-    present = regular.withColumn("bucket", F.explode(F.sequence(bucket("first"), bucket("last"))))
-    present = (join_with_nulls(present, blocks, ["dataset", "bucket"])
-               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))))
-    begins_during = F.col("later_first").between(F.col("first"), F.col("last"))
-    each_once = (F.col("first") < F.col("later_first")) | (F.col("mac") < F.col("later_mac"))
-    together = (join_with_nulls(present, later, ["dataset", "bucket", "block"])
-                .where(begins_during & each_once & (F.col("mac") != F.col("later_mac"))))
-    ordered = F.col("mac") < F.col("later_mac")
-    pairs = together.select("dataset", F.least("mac", "later_mac").alias("mac_a"), F.greatest("mac", "later_mac").alias("mac_b"),
-                            F.when(ordered, F.col("first")).otherwise(F.col("later_first")).alias("visit_a"),
-                            F.when(ordered, F.col("later_first")).otherwise(F.col("first")).alias("visit_b"),
-                            (F.least("last", "later_last") - F.col("later_first")).alias("us"))
-    occasions = F.least(F.size(F.collect_set("visit_a")), F.size(F.collect_set("visit_b"))).cast("bigint")
-    return (pairs.groupBy("dataset", "mac_a", "mac_b").agg(occasions.alias("occasions"), F.sum("us").alias("together_us"))
-            .where(F.col("occasions") >= min_occasions))
+    blocks = regular.groupBy("dataset").agg(F.ceil(F.count("*") / BLOCK_VISITS).alias("blocks"))
+    dealt = (join_with_nulls(regular, blocks, ["dataset"])
+             .withColumn("block", F.pmod(F.xxhash64("mac"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .select("dataset", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                     "block", "mac", "first", "last"))
+
+    at_once = VISITS_AT_ONCE
+
+    def companions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _companions(pa.Table.from_batches(batches), min_occasions, at_once):
+            yield from found.to_batches()
+
+    found = dealt.groupBy("dataset", "i", "j").applyInArrow(
+        companions, "dataset string, mac_a string, mac_b string, occasions bigint, together_us bigint")
+    return found.select("dataset", F.least("mac_a", "mac_b").alias("mac_a"), F.greatest("mac_a", "mac_b").alias("mac_b"),
+                        "occasions", "together_us")
 
 
 # Moving and coming back.
