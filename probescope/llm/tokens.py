@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_ID = 0
@@ -16,6 +20,8 @@ _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")  # also holds characters that the voc
 _PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE}).)+|{_SPACE}+\Z", re.DOTALL)
 #: Words of letters, numbers or marks, each with the space before it, as the vocabulary's rules make them.
 _WORD = re.compile(r"\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-&(-/:-@[-`{-~]+)")
+#: Keys of most pieces: a word of letters, often with one mark after it.
+_PLAIN = re.compile(r"(\0?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!,.:;?]?)")
 #: What these rules don't cover: markers, apostrophes, other characters, and white space that no word follows at once.
 _ODD = re.compile(r"<\||[^\n -&(-~À-ÖØ-öø-ɏ]|[ \n](?:[ \n]|\Z)")
 #: The vocabulary writes bytes as characters: visible ones of Latin-1 as they are, the others as those from 256 on.
@@ -25,6 +31,8 @@ _BYTES = "".join(chr(byte if byte in _VISIBLE else 256 + _OTHERS.index(byte)) fo
 #: Marks pieces that no space precedes.
 _BARE = "\0"
 _KEPT = 500_000
+#: Texts are taken together up to so many characters.
+_GROUP = 4_000_000
 _loaded: dict[str, Encoder] = {}
 
 
@@ -60,7 +68,8 @@ class Encoder:
     marks in a new way, so these are kept too.  Cutting at every space and line
     end is fastest, but long white space is encoded as a run and must stay whole.
 
-    Most pieces follow a space, which is left out of their keys.
+    Most pieces follow a space, which is left out of their keys.  Texts are
+    taken in groups, and a piece is looked up once for all its places in one.
     """
 
     def __init__(self, path: str):
@@ -70,27 +79,59 @@ class Encoder:
 
     def _find(self, key: str) -> bytes:
         """Ids of a new piece: those of its words, or of a single word by the vocabulary's model."""
+        if key.isascii() and key.isalpha():
+            return self._word(" " + key)
+        plain = _PLAIN.fullmatch(key)
+        if plain:
+            bare, word, mark = plain.groups()
+            return self._ids[bare + word] + self._ids[_BARE + mark] if mark else self._word(word if bare else " " + word)
         piece = key[1:] if key.startswith(_BARE) else key if key.startswith("\n") else " " + key
-        if not (key.isascii() and key.isalpha()):
-            if _ODD.search(piece):
-                return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-            words = _WORD.findall(piece)
-            if len(words) > 1:
-                return b"".join([self._ids[w[1:] if w[0] == " " else w if w == "\n" else _BARE + w] for w in words])
-        written = piece.encode().decode("latin-1").translate(_BYTES)
+        if _ODD.search(piece):
+            return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        words = _WORD.findall(piece)
+        if len(words) > 1:
+            return b"".join([self._ids[w[1:] if w[0] == " " else w if w == "\n" else _BARE + w] for w in words])
+        return self._word(piece)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a single word, with the space before it if there is one."""
+        written = charmap_decode(word.encode(), "strict", _BYTES)[0]
         return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text followed by the end id; a null text counts as empty."""
         end = END_ID.to_bytes(ID_BYTES, "little")
-        return [b"".join(map(self._ids.__getitem__, self._pieces(text or ""))) + end for text in texts]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Keys of the pieces of a text."""
-        if _BARE in text or _LONG_SPACE.search(text):
-            return [_BARE + piece for piece in _PIECE.findall(text)]
-        return (_BARE + text.replace("\n", " \n")).split(" ")
+        return [b"".join((ids, end)) for group in _groups(texts) for ids in self._encode_group(group)]
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes | memoryview]:
+        simple = [len(t) <= _GROUP and _BARE not in t and not _LONG_SPACE.search(t) for t in texts]
+        cut = self._cut_at_spaces([text for text, is_simple in zip(texts, simple) if is_simple])
+        for text, is_simple in zip(texts, simple):
+            yield next(cut) if is_simple else b"".join([self._ids[_BARE + piece] for piece in _PIECE.findall(text)])
+
+    def _cut_at_spaces(self, texts: list[str]) -> Iterator[memoryview]:
+        """Ids of texts without long white space, each different piece looked up once."""
+        pieces = pc.split_pattern(pa.array([_BARE + text.replace("\n", " \n") for text in texts], pa.string()), " ")
+        keys = pieces.values.dictionary_encode()
+        different = [self._ids[key] for key in keys.dictionary.to_numpy(zero_copy_only=False)]
+        _, places, ids = pa.array(different, pa.binary()).take(keys.indices).buffers()
+        stops = np.frombuffer(places, np.int32)[pieces.offsets.to_numpy()].tolist()
+        ids = memoryview(ids or b"")
+        for start, stop in zip(stops, stops[1:]):
+            yield ids[start:stop]
+
+
+def _groups(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in order, in lists of limited size."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= _GROUP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def encoder(path: str) -> Encoder:

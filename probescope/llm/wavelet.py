@@ -16,6 +16,7 @@ import numpy as np
 import zstandard
 
 _BLOCK = 64  # bytes of a plane between two entries of its directory of ones
+_AT_ONCE = 1 << 17  # ids dealt at once: few enough to stay in a processor's cache, and whole bytes of a plane
 
 
 class BitPlane:
@@ -65,11 +66,16 @@ class WaveletMatrix:
         codes = (np.cumsum(seen) - 1).astype(np.uint16 if len(alphabet) <= 1 << 16 else np.uint32)[ids]
         planes, zeros = [], []
         for level in reversed(range(max(0, len(alphabet) - 1).bit_length())):
-            bits = codes & codes.dtype.type(1 << level) != 0
-            planes.append(BitPlane(np.packbits(bits, bitorder="little"), len(codes)))
-            low, high = np.flatnonzero(~bits), np.flatnonzero(bits)  # positions index several times faster than masks
-            zeros.append(len(low))
-            codes = np.concatenate([codes[low], codes[high]])
+            packed, low, high = [], [], []
+            for at in range(0, len(codes), _AT_ONCE):
+                part = codes[at:at + _AT_ONCE]
+                bits = part & codes.dtype.type(1 << level) != 0
+                packed.append(np.packbits(bits, bitorder="little"))
+                low.append(part[np.flatnonzero(~bits)])  # positions index several times faster than masks
+                high.append(part[np.flatnonzero(bits)])
+            planes.append(BitPlane(np.concatenate(packed), len(codes)))
+            zeros.append(sum(map(len, low)))
+            codes = np.concatenate(low + high)
         return cls(len(ids), alphabet, planes, zeros)
 
     def __getitem__(self, at: int) -> int:
@@ -110,9 +116,13 @@ class WaveletMatrix:
         """All ids in order."""
         codes = np.zeros(self.length, np.uint16 if len(self.alphabet) <= 1 << 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
-            bits, above = plane.unpacked(), np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[:zeros]
-            above[np.flatnonzero(bits)] = codes[zeros:] | codes.dtype.type(1 << level)
+            above, zero, one = np.empty_like(codes), 0, zeros
+            for at in range(0, self.length, _AT_ONCE):
+                bits, part = plane.unpacked(at // 8, _AT_ONCE // 8), above[at:at + _AT_ONCE]
+                low, high = np.flatnonzero(~bits), np.flatnonzero(bits)
+                part[low] = codes[zero:zero + len(low)]
+                part[high] = codes[one:one + len(high)] | codes.dtype.type(1 << level)
+                zero, one = zero + len(low), one + len(high)
             codes = above
         return self.alphabet.astype("<u4")[codes]
 

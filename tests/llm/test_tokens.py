@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from probescope.llm import token_files
+from probescope.llm import token_files, tokens
 from probescope.llm.packing import pack
 from probescope.llm.tokens import Encoder
 from probescope.llm.wavelet import WaveletMatrix
@@ -34,6 +34,34 @@ def test_encoding_by_pieces_changes_nothing(tokenizer, plain):
     assert Encoder(tokenizer).encode(texts) == [plain(t) for t in texts]
 
 
+def test_repeated_pieces_are_looked_up_once(tokenizer, plain):
+    """However often texts repeat their words, only different ones cost a search for their ids."""
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+        def __missing__(self, key):
+            self[key] = encoder._find(key)
+            return super().__getitem__(key)
+
+    encoder = Encoder(tokenizer)
+    encoder._ids = Counted()
+    texts = ["amber basin, cedar\ndelta " + "ember fjord. " * 50 + "grove"] * 40
+    assert encoder.encode(texts) == [plain(t) for t in texts]
+    assert encoder._ids.lookups < 50
+
+
+@pytest.mark.parametrize("group", [1, 40, 5000])
+def test_grouping_of_texts_changes_nothing(tokenizer, plain, monkeypatch, group):
+    monkeypatch.setattr(tokens, "_GROUP", group)
+    texts = ["", None, "a", " ", "two  spaces", "wide   space\n\n\n", prose(30), "", "\n", "Été, déjà!", "a\0b", None]
+    for own in (texts, texts[:1], texts[5:6], []):
+        assert Encoder(tokenizer).encode(own) == [plain(t) for t in own]
+
+
 @pytest.mark.parametrize("n_ids, length", [(1, 0), (1, 1), (1, 700), (2, 700), (3, 5000), (300, 5000), (70_000, 200_000)])
 def test_wavelet_matrix(n_ids, length):
     ids = np.random.default_rng(length).integers(0, n_ids, length)
