@@ -11,6 +11,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+#: Texts that a worker holds as Python strings at a time.
+_TEXTS_AT_ONCE = 1000
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, a limited number at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(at, _TEXTS_AT_ONCE)
+
+
 def per_text(docs: DataFrame, keys: list[str], text_column: str, schema: StructType,
              measure: Callable[[list[str | None]], Iterable[tuple]]) -> DataFrame:
     """``keys`` of each row beside its fields from ``measure(texts)``, one tuple per text.
@@ -23,9 +34,7 @@ def per_text(docs: DataFrame, keys: list[str], text_column: str, schema: StructT
     arrow_schema = to_arrow_schema(out)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _parts(batches):
             fields = zip(*measure(batch.column("_text").to_pylist()))
             columns = [batch.column(i).cast(arrow_schema.field(i).type) for i in range(len(keys))]
             columns += [pa.array(list(v), arrow_schema.field(i).type) for i, v in enumerate(fields, len(keys))]
@@ -39,9 +48,8 @@ def rows_where(docs: DataFrame, text_column: str, accept: Callable[[list[str | N
     position = docs.columns.index(text_column)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(accept(batch.column(position).to_pylist()), pa.bool_()))
+        for batch in _parts(batches):
+            yield batch.filter(pa.array(accept(batch.column(position).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -6,6 +6,7 @@ import re
 from array import array
 from codecs import charmap_decode
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,26 +38,25 @@ _loaded: dict[str, Encoder] = {}
 
 
 class _Ids(dict):
-    """Ids of the texts met lately; those of a new one are found when it is first asked for.
+    """Ids of the texts met lately; those of any other are found when it is asked for.
 
-    A full table becomes the older one and a new one is begun.  Texts in use
-    move on from the older table, and rare ones go with it.
+    What is found stays only if it is put in.  A full table forgets the half
+    that was put in first; texts still in use are found once more.
     """
 
     def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
         self._find = find
-        self._older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
+        return self._find(text)
+
+    def __setitem__(self, text: str, ids: bytes) -> None:
         if len(self) >= _KEPT:
-            self._older = dict(self)
+            newer = list(islice(self.items(), len(self) - len(self) // 2, None))
             self.clear()
-        ids = self._older.get(text)
-        if ids is None:
-            ids = self._find(text)
-        self[text] = ids
-        return ids
+            self.update(newer)
+        super().__setitem__(text, ids)
 
 
 class Encoder:
@@ -64,8 +64,9 @@ class Encoder:
 
     Such a vocabulary never joins a word to the white space after it, so a text
     may be cut before any white space and its pieces encoded on their own.
-    Pieces repeat, and their ids are kept.  Most new ones join known words and
-    marks in a new way, so these are kept too.  Cutting at every space and line
+    Pieces repeat, but most different ones only join known words and marks in
+    another way.  So the ids of words and marks are kept, and pieces are joined
+    from them anew, which takes far less memory.  Cutting at every space and line
     end is fastest, but long white space is encoded as a run and must stay whole.
 
     Most pieces follow a space, which is left out of their keys.  Texts are
@@ -78,30 +79,36 @@ class Encoder:
         self._ids = _Ids(self._find)
 
     def _find(self, key: str) -> bytes:
-        """Ids of a new piece: those of its words, or of a single word by the vocabulary's model."""
+        """Ids of a piece that isn't kept: those of its words, or of a single word by the vocabulary's model."""
         if key.isascii() and key.isalpha():
-            return self._word(" " + key)
+            return self._word(key, " " + key)
         plain = _PLAIN.fullmatch(key)
         if plain:
             bare, word, mark = plain.groups()
-            return self._ids[bare + word] + self._ids[_BARE + mark] if mark else self._word(word if bare else " " + word)
+            return self._ids[bare + word] + self._ids[_BARE + mark] if mark else self._word(key, word if bare else " " + word)
         piece = key[1:] if key.startswith(_BARE) else key if key.startswith("\n") else " " + key
         if _ODD.search(piece):
-            return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            return self._keep(key, self._tokenizer.encode(piece, add_special_tokens=False).ids)
         words = _WORD.findall(piece)
         if len(words) > 1:
             return b"".join([self._ids[w[1:] if w[0] == " " else w if w == "\n" else _BARE + w] for w in words])
-        return self._word(piece)
+        return self._word(key, piece)
 
-    def _word(self, word: str) -> bytes:
+    def _word(self, key: str, word: str) -> bytes:
         """Ids of a single word, with the space before it if there is one."""
         written = charmap_decode(word.encode(), "strict", _BYTES)[0]
-        return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
+        return self._keep(key, [token.id for token in self._model.tokenize(written)])
+
+    def _keep(self, key: str, ids: list[int]) -> bytes:
+        self._ids[key] = packed = array("I", ids).tobytes()
+        return packed
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text followed by the end id; a null text counts as empty."""
         end = END_ID.to_bytes(ID_BYTES, "little")
-        return [b"".join((ids, end)) for group in _groups(texts) for ids in self._encode_group(group)]
+        found = [b"".join((ids, end)) for group in _groups(texts) for ids in self._encode_group(group)]
+        pa.default_memory_pool().release_unused()  # workers wait for further tasks and would hold it meanwhile
+        return found
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes | memoryview]:
         simple = [len(t) <= _GROUP and _BARE not in t and not _LONG_SPACE.search(t) for t in texts]

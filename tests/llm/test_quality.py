@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from probescope.llm.additive_model import AdditiveModel
+from probescope.llm.arrow import rows_where
 from probescope.llm.quality_model import describe, keep_good, quality_scores, train_quality_model
 from probescope.llm.repetition import keep_varied, measure, repetition_coverage
 from tests.llm.conftest import prose
@@ -88,3 +89,9 @@ def test_without_labels_every_document_stays(spark, documents):
     assert {r.score for r in quality_scores(docs, model).collect()} == {0.5}
     assert quality_scores(documents([]), model).count() == 0
     assert len(describe(None)) == len(describe("some words"))
+
+
+def test_workers_take_few_texts_at_a_time(documents):
+    """A large batch isn't turned into Python strings whole."""
+    docs = documents([(i, "amber basin") for i in range(2500)]).coalesce(1)
+    assert rows_where(docs, "text", lambda texts: [len(texts) <= 1000] * len(texts)).count() == 2500

@@ -54,6 +54,25 @@ def test_repeated_pieces_are_looked_up_once(tokenizer, plain):
     assert encoder._ids.lookups < 50
 
 
+def test_only_words_and_marks_are_kept(tokenizer, plain):
+    """Pieces that join known words and marks in another way take no memory of their own."""
+    encoder = Encoder(tokenizer)
+    words = ["amber", "basin", "cedar"]
+    texts = [" ".join(["so", *(word + mark for word in words for mark in ["", *",.;:!?"])]),
+             " ".join(f"{a}-{b}" for a in words for b in words)]
+    assert encoder.encode(texts) == [plain(t) for t in texts]
+    assert len(encoder._ids) < 20
+
+
+def test_a_full_table_forgets_and_finds_again(tokenizer, plain, monkeypatch):
+    monkeypatch.setattr(tokens, "_KEPT", 10)
+    encoder = Encoder(tokenizer)
+    for seed in range(20):
+        text = prose(60, seed)
+        assert encoder.encode([text, "amber, basin"]) == [plain(text), plain("amber, basin")]
+        assert len(encoder._ids) <= 10
+
+
 @pytest.mark.parametrize("group", [1, 40, 5000])
 def test_grouping_of_texts_changes_nothing(tokenizer, plain, monkeypatch, group):
     monkeypatch.setattr(tokens, "_GROUP", group)
