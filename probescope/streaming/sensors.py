@@ -97,25 +97,30 @@ def with_delay(records: DataFrame, earlier: DataFrame, within_seconds: int) -> D
     lies in the same stretch of ``within_seconds`` or in the one before, which
     passes on its newest; so records that never end repeating are compared in
     many groups.
+
+    Spark reads and shuffles the records once for both uses, as long as both
+    need the same columns.  What is passed on is partitioned like the records,
+    so that the window needs no further shuffle.
     """
-    slot = _slot("kafka_ts", within_seconds).alias("slot")
-    passed_on = (records.unionByName(earlier).groupBy(*_ALIKE, slot)
-                 .agg(F.max(F.struct("kafka_ts", "kafka_offset")).alias("newest"))
-                 .select(*_ALIKE, F.inline(F.array("newest")), (F.col("slot") + 1).alias("slot"), F.lit(False).alias("new")))
-    every = (passed_on.unionByName(earlier.select(*_RECORD, slot, F.lit(False).alias("new")))
-             .unionByName(records.select(*_RECORD, slot, F.lit(True).alias("new"))))
-    in_order = Window.partitionBy(*_ALIKE, "slot").orderBy("kafka_ts", "kafka_offset", "new")
-    delay = F.unix_micros("kafka_ts") - F.unix_micros(F.lag("kafka_ts").over(in_order))
-    return (every.withColumn("delay_us", delay).where("new")
+    in_order, groups = ["kafka_ts", "kafka_offset", "new"], [*_ALIKE, "slot"]
+    placed = (records.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+              .withColumn("slot", _slot("kafka_ts", within_seconds)).repartition(*groups))
+    passed_on = (placed.groupBy(*groups).agg(F.max(F.struct(*in_order)).alias("newest"))
+                 .select(*_ALIKE, (F.col("slot") + 1).alias("slot"), "newest.kafka_ts", "newest.kafka_offset", F.lit(False).alias("new"))
+                 .repartition(*groups))
+    before = F.lag("kafka_ts").over(Window.partitionBy(*groups).orderBy(*in_order))
+    delay = F.unix_micros("kafka_ts") - F.unix_micros(before)
+    return (placed.unionByName(passed_on).withColumn("delay_us", delay).where("new")
             .select(*_RECORD, F.when(F.col("delay_us") <= within_seconds * _MICROS_PER_SECOND, F.col("delay_us")).alias("delay_us")))
 
 
 def _still_repeatable(records: DataFrame, within_seconds: int) -> DataFrame:
     """The newest record of each kind, unless its sensor has since sent records for longer than ``within_seconds``."""
-    newest = records.groupBy(*_ALIKE).agg(F.max(F.struct("kafka_ts", "kafka_offset")).alias("newest")).select(*_ALIKE, "newest.*")
-    sensors = records.groupBy("topic", "kafka_partition").agg((F.unix_micros(F.max("kafka_ts"))).alias("now"))
+    sensors = records.groupBy("topic", "kafka_partition").agg(F.unix_micros(F.max("kafka_ts")).alias("now"))
     recent = F.unix_micros("kafka_ts") >= F.col("now") - within_seconds * _MICROS_PER_SECOND
-    return newest.join(sensors, ["topic", "kafka_partition"]).where(recent).select(*_RECORD)
+    return (records.join(F.broadcast(sensors), ["topic", "kafka_partition"]).where(recent)
+            .groupBy(*_ALIKE).agg(F.max(F.struct("kafka_ts", "kafka_offset")).alias("newest"))
+            .select(*_ALIKE, "newest.*").select(*_RECORD))
 
 
 def live_redeliveries(records: DataFrame, redelivered: str, clean: str, state: str, checkpoint: str,
@@ -129,16 +134,15 @@ def live_redeliveries(records: DataFrame, redelivered: str, clean: str, state: s
     so a batch repeated after a failure finds what it found before.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         earlier = batch.limit(0)
         if batch_id:
             earlier = batch.sparkSession.read.schema(batch.schema).parquet(f"{state}/{(batch_id - 1) % 2}")
         delayed = with_delay(batch, earlier, within_seconds).persist()
         changelog.write_batch(delayed.where("delay_us is not null"), redelivered, batch_id)
         changelog.write_batch(delayed.where("delay_us is null").drop("delay_us"), clean, batch_id)
-        _still_repeatable(batch.unionByName(earlier), within_seconds).write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+        known = delayed.drop("delay_us").unionByName(earlier)
+        _still_repeatable(known, within_seconds).write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
         delayed.unpersist()
-        batch.unpersist()
 
     probes = probe_records(records).where(F.col("value").isNotNull()).select(*_RECORD)
     return start_stream(probes, process, checkpoint, "append", trigger)

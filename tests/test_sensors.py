@@ -92,6 +92,31 @@ def test_redeliveries(spark, rows, run, tmp_path):
     assert micros(spark.read.parquet(str(tmp_path / "clean")).select(*columns), "kafka_ts") == Counter(clean)
 
 
+def test_redeliveries_of_odd_records(spark):
+    """Records without a time, key or sensor, a record that comes twice, and one that was there before."""
+    def frame(made):
+        return spark.createDataFrame([("probe-lines", sensor, offset, None if at is None else START + timedelta(microseconds=at), key, bytearray(b"1.0,a,x"))
+                                      for sensor, offset, at, key in made], SCHEMA)
+
+    found = sensors.with_delay(frame([(1, 3, 5, None), (1, 4, 10 * MINUTE + 5, None), (1, 4, 10 * MINUTE + 5, None), (1, 5, None, None),
+                                      (1, 6, None, None), (None, 1, 7, None), (None, 2, 9, None), (2, 1, 0, bytearray(b"k")), (2, 2, 25 * MINUTE, bytearray(b"k"))]),
+                               frame([(1, 2, 1, None), (1, 3, 5, None), (2, 0, -10 * MINUTE - 1, bytearray(b"k"))]), 600)
+    assert Counter((r.kafka_partition, r.kafka_offset, r.delay_us) for r in found.collect()) == Counter([
+        (1, 3, 0), (1, 4, 10 * MINUTE), (1, 4, 0), (1, 5, None), (1, 6, None), (None, 1, None), (None, 2, 2), (2, 1, None), (2, 2, None)])
+
+
+def test_redeliveries_read_records_once(spark, tmp_path):
+    """Records are read and shuffled once; what they pass on to the next stretch is the only other shuffle."""
+    spark.range(1000).selectExpr("'probe-lines' topic", "0 kafka_partition", "id kafka_offset", "timestamp_seconds(id * 9) kafka_ts",
+                                 "cast(null as binary) key", "cast(cast(id % 50 as string) as binary) value").write.parquet(str(tmp_path / "records"))
+    stored = spark.read.parquet(str(tmp_path / "records"))
+    found = sensors.with_delay(stored, stored.limit(0), 600)
+    assert Counter(r.delay_us for r in found.collect()) == {None: 50, 450_000_000: 950}
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+    assert plan.count("+- Exchange hashpartitioning") == 2
+
+
 def test_probes_at_post(spark):
     """Posts before, at and between the times of probes, retried ones, and payloads without a total."""
     times = [5, 5, 5, 7, 9.5, 1, 20] + [12] * 30
